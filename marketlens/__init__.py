@@ -11,3 +11,12 @@ projections into the Parquet scans and the work spreads over the cluster.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship the package's functions to Python workers by value, so grouped pandas
+# functions and p-value helpers run on executors without installing the
+# package there.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

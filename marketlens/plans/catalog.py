@@ -59,7 +59,8 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _memo(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+def memo(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+    """Build a derived frame of ``data_dir`` once per session and reuse it."""
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), name)
     with _LOCK:
         if key not in _BUILT:
@@ -78,7 +79,7 @@ def clean_tables(spark: SparkSession, data_dir: str, tables=MASTER_INPUTS) -> di
 
 def item_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item master of ``data_dir``, written once per session."""
-    return _memo(
+    return memo(
         spark, data_dir, "item_master",
         lambda: materialize(
             spark, item_master(clean_tables(spark, data_dir)), f"item_master-{uuid.uuid4().hex}"
@@ -88,7 +89,7 @@ def item_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detail_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail master of ``data_dir``, written once per session."""
-    return _memo(
+    return memo(
         spark, data_dir, "detail_master",
         lambda: materialize(
             spark, detail_master(clean_tables(spark, data_dir)),
@@ -99,7 +100,7 @@ def detail_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bi_table_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The BI table of ``data_dir``, written once per session."""
-    return _memo(
+    return memo(
         spark, data_dir, "bi_table",
         lambda: materialize(
             spark, bi_table(item_master_table(spark, data_dir)), f"bi_table-{uuid.uuid4().hex}"
