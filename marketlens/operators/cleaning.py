@@ -63,7 +63,13 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     delivery, null when negative. The stage is the furthest lifecycle step
     with a time. Lateness compares full timestamps, so a delivery a few hours
     after a midnight estimate is late. Status text is kept as exported.
+    Whole-row repeats are removed last.
     """
+    return order_features(orders).dropDuplicates()
+
+
+def order_features(orders: DataFrame) -> DataFrame:
+    """The row-by-row part of :func:`clean_orders` (no repeat removal), also usable on streams."""
     df = _prepare(orders, "orders")
     parsed = {c: parse_timestamp(c) for c in ORDER_TIMESTAMPS if c in df.columns}
     df = _replace(df, parsed)
@@ -89,7 +95,7 @@ def clean_orders(orders: DataFrame) -> DataFrame:
             "is_late_delivery": flag(delivered > estimated),
         },
     )
-    return df.dropDuplicates()
+    return df
 
 
 def clean_order_lines(items: DataFrame) -> DataFrame:
@@ -98,7 +104,7 @@ def clean_order_lines(items: DataFrame) -> DataFrame:
     ``item_total_value`` is price plus freight with nulls as 0. An item is
     expensive when its price is strictly above the global 95th percentile of
     non-null prices over all input rows (repeats included), interpolated
-    linearly; the threshold is one broadcast scalar.
+    linearly; the threshold is a scalar subquery evaluated once.
     """
     df = _prepare(items, "items")
     new = {"price": nan_to_null("price"), "freight_value": nan_to_null("freight_value")}
@@ -107,18 +113,15 @@ def clean_order_lines(items: DataFrame) -> DataFrame:
     if "order_item_id" in df.columns:
         new["order_item_id"] = F.col("order_item_id").try_cast("bigint")
     df = _replace(df, new)
-    threshold = exact_quantiles(df, "price", {"_threshold": EXPENSIVE_QUANTILE}).withColumn(
-        "_one", F.lit(1)
-    )
-    df = df.withColumn("_one", F.lit(1)).join(F.broadcast(threshold), "_one", "left").drop("_one")
+    threshold = exact_quantiles(df, "price", {"threshold": EXPENSIVE_QUANTILE}).scalar()
     df = _replace(
         df,
         {
             "item_total_value": F.coalesce(F.col("price"), F.lit(0.0))
             + F.coalesce(F.col("freight_value"), F.lit(0.0)),
-            "is_expensive_item": flag(F.col("price") > F.col("_threshold")),
+            "is_expensive_item": flag(F.col("price") > threshold),
         },
-    ).drop("_threshold")
+    )
     return df.dropDuplicates()
 
 
@@ -142,20 +145,18 @@ def clean_products(products: DataFrame) -> DataFrame:
         },
     )
     if measures:
-        # Medians of all measures in one job: unpivot to (measure, value).
+        # Medians of all measures in one job over a (measure, value) long form;
+        # each median is attached back as a scalar subquery.
         long = df.select(
             F.explode(
                 F.array(*[F.struct(F.lit(c).alias("_m"), F.col(c).alias("_x")) for c in measures])
             ).alias("_kv")
         ).select("_kv._m", "_kv._x")
-        med = exact_quantiles(long, "_x", {"_median": 0.5}, keys=["_m"])
-        wide = med.groupBy().pivot("_m", measures).agg(F.first("_median")).withColumn(
-            "_one", F.lit(1)
-        )
-        wide = wide.select("_one", *[F.col(c).alias(f"_med_{c}") for c in measures])
-        df = df.withColumn("_one", F.lit(1)).join(F.broadcast(wide), "_one", "left").drop("_one")
-        df = _replace(df, {c: F.coalesce(F.col(c), F.col(f"_med_{c}")) for c in measures})
-        df = df.drop(*[f"_med_{c}" for c in measures])
+        medians = exact_quantiles(long, "_x", {"_median": 0.5}, keys=["_m"])
+        row = medians.agg(
+            F.struct(*[F.max(F.when(F.col("_m") == c, F.col("_median"))).alias(c) for c in measures])
+        ).scalar()
+        df = _replace(df, {c: F.coalesce(F.col(c), row[c]) for c in measures})
     dims = ("product_length_cm", "product_height_cm", "product_width_cm")
     if all(c in df.columns for c in dims):
         volume = F.lit(1.0)
@@ -284,3 +285,70 @@ CLEANERS = {
     "sellers": clean_sellers,
     "geolocation": clean_geolocation,
 }
+
+
+# Reference SQL (DuckDB) for the text cleaners, over the raw extracts
+# registered as views under their file names. Edge white space is the same
+# set the Spark cleaners strip: Unicode spaces, tabs, line breaks and the
+# ASCII separators 0x1C-0x1F.
+_EDGE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
+
+
+def _sql_norm(col: str) -> str:
+    return f"lower(regexp_replace({col}, '^{_EDGE}+|{_EDGE}+$', '', 'g'))"
+
+
+CLEAN_SELLERS_SQL = f"""
+SELECT seller_id, seller_zip_code_prefix,
+       {_sql_norm('seller_city')} AS seller_city,
+       {_sql_norm('seller_state')} AS seller_state,
+       coalesce({_sql_norm('seller_state')}, '') || '_' || coalesce({_sql_norm('seller_city')}, '')
+         AS state_city
+FROM (SELECT DISTINCT * FROM shop_sellers)
+"""
+
+CLEAN_CUSTOMERS_SQL = f"""
+SELECT customer_id, customer_unique_id, customer_zip_code_prefix,
+       {_sql_norm('customer_city')} AS customer_city,
+       {_sql_norm('customer_state')} AS customer_state,
+       coalesce({_sql_norm('customer_state')}, '') || '_' || coalesce({_sql_norm('customer_city')}, '')
+         AS state_city
+FROM (SELECT DISTINCT * FROM shop_customers)
+"""
+
+CLEAN_TRANSLATION_SQL = f"""
+SELECT {_sql_norm('product_category_name')} AS product_category_name,
+       {_sql_norm('product_category_name_english')} AS product_category_name_english
+FROM (SELECT DISTINCT * FROM category_names)
+"""
+
+CLEAN_PAYMENTS_SQL = f"""
+WITH p AS (
+  SELECT order_id, payment_sequential, {_sql_norm('payment_type')} AS payment_type,
+         payment_installments,
+         CASE WHEN isnan(payment_value) THEN NULL ELSE payment_value END AS payment_value
+  FROM order_payments
+)
+SELECT DISTINCT order_id, payment_sequential, payment_type, payment_installments, payment_value,
+       CASE WHEN payment_installments IS NOT NULL AND payment_installments <> 0
+            THEN payment_value / payment_installments ELSE payment_value END
+         AS payment_value_per_installment,
+       CASE WHEN payment_type = 'credit_card' THEN 1 ELSE 0 END AS is_credit_card,
+       CASE WHEN payment_installments = 1 THEN 1 ELSE 0 END AS is_full_payment
+FROM p
+"""
+
+CLEAN_ORDER_LINES_SQL = r"""
+WITH l AS (
+  SELECT order_id, order_item_id, product_id, seller_id,
+         CASE WHEN regexp_matches(trim(shipping_limit_date), '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+              THEN try_cast(trim(shipping_limit_date) AS TIMESTAMP) END AS shipping_limit_date,
+         CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
+         CASE WHEN isnan(freight_value) THEN NULL ELSE freight_value END AS freight_value
+  FROM order_lines
+), t AS (SELECT quantile_cont(price, 0.95) AS threshold FROM l)
+SELECT DISTINCT order_id, order_item_id, product_id, seller_id, shipping_limit_date, price,
+       freight_value, coalesce(price, 0) + coalesce(freight_value, 0) AS item_total_value,
+       CASE WHEN price > (SELECT threshold FROM t) THEN 1 ELSE 0 END AS is_expensive_item
+FROM l
+"""

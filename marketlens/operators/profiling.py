@@ -335,3 +335,37 @@ def apply_narrow_types(df: DataFrame, decisions: DataFrame) -> DataFrame:
     return df.select(
         *[F.col(c).cast(chosen[c]).alias(c) if c in chosen else F.col(c) for c in df.columns]
     )
+
+
+# Reference SQL (DuckDB) for the repeat count of the raw extracts.
+DUPLICATE_COUNT_SQL = """
+SELECT table_name, row_count, distinct_rows, row_count - distinct_rows AS duplicate_rows
+FROM (
+SELECT 'shop_orders' AS table_name, (SELECT count(*) FROM shop_orders) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_orders)) AS distinct_rows
+UNION ALL
+SELECT 'order_lines' AS table_name, (SELECT count(*) FROM order_lines) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM order_lines)) AS distinct_rows
+UNION ALL
+SELECT 'order_payments' AS table_name, (SELECT count(*) FROM order_payments) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM order_payments)) AS distinct_rows
+UNION ALL
+SELECT 'order_reviews' AS table_name, (SELECT count(*) FROM order_reviews) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM order_reviews)) AS distinct_rows
+UNION ALL
+SELECT 'shop_customers' AS table_name, (SELECT count(*) FROM shop_customers) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_customers)) AS distinct_rows
+UNION ALL
+SELECT 'shop_products' AS table_name, (SELECT count(*) FROM shop_products) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_products)) AS distinct_rows
+UNION ALL
+SELECT 'shop_sellers' AS table_name, (SELECT count(*) FROM shop_sellers) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_sellers)) AS distinct_rows
+UNION ALL
+SELECT 'geo_points' AS table_name, (SELECT count(*) FROM geo_points) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM geo_points)) AS distinct_rows
+UNION ALL
+SELECT 'category_names' AS table_name, (SELECT count(*) FROM category_names) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM category_names)) AS distinct_rows
+)
+"""

@@ -1,85 +1,93 @@
 """Exact order statistics computed without holding a whole group in one task.
 
 Rows are first counted per distinct value, so repeated values cost nothing.
-Distinct values are then cut into ordered buckets by approximate quantiles;
-a tiny table of bucket totals gives each bucket its offset, and running
-counts are taken inside each bucket. Every window therefore runs over one
-bucket of distinct values, never over a whole column.
-
-These helpers serve a bounded number of groups (columns, column pairs,
-report categories): the per-group bucket bounds and offsets are broadcast.
+Each distinct value then falls into an order-preserving bucket: its binary
+exponent and one of 65,536 equal slices of that binade, computed from the
+value alone (no extra pass over the data). A small table of bucket totals
+gives every bucket its offset through a window, and running counts are taken
+inside each bucket. No window ever runs over a whole column; the largest
+ordered window is the bucket-total table, whose size is bounded by the
+number of non-empty buckets, not by the number of rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_GROUP = "_rank_group"
+SLICES_PER_BINADE = 1 << 16
+# Binary exponents of doubles lie in [-1074, 1023]; shift them to be positive.
+_EXPONENT_SHIFT = 1100
+_ZERO_BUCKET = (2 * _EXPONENT_SHIFT + 2) * SLICES_PER_BINADE
 
 
-def _with_group(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    if keys:
-        return df, list(keys)
-    return df.withColumn(_GROUP, F.lit(0)), [_GROUP]
+def order_bucket(value: Column) -> Column:
+    """Order-preserving bucket number of a double: a <= b implies bucket(a) <= bucket(b).
+
+    Positive values map above the bucket of zero, negative values below it,
+    each binade split into ``SLICES_PER_BINADE`` equal slices. A log2 that
+    rounds across a power of two moves the slice index out of [0, slices)
+    by one, which lands the value in the neighbouring binade's edge slice,
+    so the order still holds.
+    """
+    a = F.abs(value)
+    e = F.floor(F.log2(a))
+    slice_ = F.floor((a / F.pow(F.lit(2.0), e) - 1.0) * SLICES_PER_BINADE)
+    key = (e + _EXPONENT_SHIFT) * SLICES_PER_BINADE + slice_
+    return (
+        F.when(value == 0, F.lit(_ZERO_BUCKET))
+        .when(value > 0, _ZERO_BUCKET + 1 + key)
+        .otherwise(_ZERO_BUCKET - 1 - key)
+        .cast("bigint")
+    )
 
 
 def value_positions(
-    counts: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    count: str = "n",
-    buckets: int = 200,
+    counts: DataFrame, keys: Sequence[str], value: str, count: str = "n"
 ) -> DataFrame:
-    """Add ``below``: rows of the same group whose value is smaller.
+    """Add ``below`` (rows of the group with a smaller value) and ``group_rows``.
 
     ``counts`` holds one row per distinct (keys, value) with its row count in
-    ``count``; null values must already be removed.
+    ``count``; null and NaN values must already be removed.
     """
-    counts, gkeys = _with_group(counts, keys)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*gkeys).agg(
-        F.percentile_approx(value, probs, 10_000).alias("_bounds")
-    )
-    bucketed = counts.join(F.broadcast(bounds), gkeys).withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value)))
-    ).drop("_bounds")
-    totals = bucketed.groupBy(*gkeys, "_bucket").agg(F.sum(count).alias("_bucket_rows"))
-    offsets = totals.withColumn(
-        "_offset",
+    keys = list(keys)
+    bucketed = counts.withColumn("_bucket", order_bucket(F.col(value).cast("double")))
+    totals = bucketed.groupBy(*keys, "_bucket").agg(F.sum(count).alias("_bucket_rows"))
+    by_group = Window.partitionBy(*keys)
+    offsets = totals.select(
+        *keys,
+        "_bucket",
         F.coalesce(
             F.sum("_bucket_rows").over(
-                Window.partitionBy(*gkeys).orderBy("_bucket")
-                .rowsBetween(Window.unboundedPreceding, -1)
+                by_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
-        ),
-    ).drop("_bucket_rows")
-    within = Window.partitionBy(*gkeys, "_bucket").orderBy(value).rowsBetween(
+        ).alias("_offset"),
+        F.sum("_bucket_rows").over(by_group).alias("group_rows"),
+    )
+    within = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    out = bucketed.join(F.broadcast(offsets), gkeys + ["_bucket"]).withColumn(
-        "below", (F.col("_offset") + F.coalesce(F.sum(count).over(within), F.lit(0))).cast("bigint")
-    ).drop("_bucket", "_offset")
-    return out if keys else out.drop(_GROUP)
+    return (
+        bucketed.join(offsets, keys + ["_bucket"])
+        .withColumn(
+            "below",
+            (F.col("_offset") + F.coalesce(F.sum(count).over(within), F.lit(0))).cast("bigint"),
+        )
+        .drop("_bucket", "_offset")
+    )
 
 
-def midranks(
-    counts: DataFrame, keys: Sequence[str], value: str, count: str = "n", buckets: int = 200
-) -> DataFrame:
+def midranks(counts: DataFrame, keys: Sequence[str], value: str, count: str = "n") -> DataFrame:
     """Add ``midrank``: the mean 1-based rank of the tied rows holding each value."""
-    pos = value_positions(counts, keys, value, count, buckets)
+    pos = value_positions(counts, keys, value, count)
     return pos.withColumn("midrank", F.col("below") + (F.col(count) + 1) / 2.0)
 
 
 def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    probs: Mapping[str, float],
-    keys: Sequence[str] = (),
-    buckets: int = 200,
+    df: DataFrame, value: str, probs: Mapping[str, float], keys: Sequence[str] = ()
 ) -> DataFrame:
     """Linearly interpolated quantiles of non-null ``value`` per group.
 
@@ -88,23 +96,25 @@ def exact_quantiles(
     default of NumPy and pandas). Returns ``keys`` plus one column per name
     in ``probs``; groups without values are absent.
     """
+    keys = list(keys)
     v = F.col(value).cast("double")
     base = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     counts = base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
-    pos = value_positions(counts, keys, "_v", "_n", buckets)
-    gdf, gkeys = _with_group(pos, keys)
-    totals = (
-        _with_group(counts, keys)[0].groupBy(*gkeys).agg(F.sum("_n").alias("_total"))
-    )
-    gdf = gdf.join(F.broadcast(totals), gkeys)
+    pos = value_positions(counts, keys, "_v", "_n")
     aggs = []
     for name, q in probs.items():
-        p = F.lit(float(q)) * (F.col("_total") - 1)
+        p = F.lit(float(q)) * (F.col("group_rows") - 1)
         for side, at in (("lo", F.floor(p)), ("hi", F.ceil(p))):
             hit = (F.col("below") <= at) & (at < F.col("below") + F.col("_n"))
             aggs.append(F.max(F.when(hit, F.col("_v"))).alias(f"_{name}_{side}"))
-        aggs.append(F.first(p - F.floor(p)).alias(f"_{name}_frac"))
-    res = gdf.groupBy(*gkeys).agg(*aggs)
+        aggs.append(F.max(p - F.floor(p)).alias(f"_{name}_frac"))
+    # Only the (at most two per quantile) rows holding a wanted position matter.
+    wanted = F.lit(False)
+    for q in probs.values():
+        p = F.lit(float(q)) * (F.col("group_rows") - 1)
+        for at in (F.floor(p), F.ceil(p)):
+            wanted = wanted | ((F.col("below") <= at) & (at < F.col("below") + F.col("_n")))
+    res = pos.where(wanted).groupBy(*keys).agg(*aggs)
     out = [F.col(k) for k in keys]
     for name in probs:
         lo, hi, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_frac")

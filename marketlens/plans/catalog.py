@@ -52,6 +52,11 @@ def _run_dir(spark: SparkSession) -> str:
     return _RUN_DIRS[app]
 
 
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one job's outputs under this session's run folder."""
+    return os.path.join(_run_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under this session's run folder and return a scan of it."""
     path = os.path.join(_run_dir(spark), name)
@@ -68,6 +73,11 @@ def memo(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
         return _BUILT[key]
 
 
+def memo_value(spark: SparkSession, data_dir: str, name: str, build):
+    """Like :func:`memo` for any value (for example the paths a stream wrote)."""
+    return memo(spark, data_dir, name, build)
+
+
 def clean_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One cleaned table (``orders``, ``items``, ...) as a lazy plan over the raw scan."""
     return CLEANERS[table](read_raw_table(spark, data_dir, table))

@@ -25,7 +25,10 @@ from marketlens.plans.catalog import (
 )
 from marketlens.functions.numeric import sample_hash
 from marketlens.sources.schemas import RAW_TABLES
+from marketlens.sources.csv import write_csv
 from marketlens.sources.tables import read_raw_table
+from marketlens.plans import runs
+from marketlens.streaming import orders as order_streams
 
 # --- cleaned tables -------------------------------------------------------
 
@@ -94,7 +97,10 @@ def bi_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract_columns(detail_master_table(spark, data_dir))
+    """The 21-column dashboard extract, also written as a headered CSV folder."""
+    extract = extract_columns(detail_master_table(spark, data_dir))
+    write_csv(extract, catalog.run_folder(spark, "dashboard_extract"))
+    return extract
 
 
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 5000) -> DataFrame:
@@ -417,3 +423,39 @@ def stats_findings(screen: DataFrame, pairs: DataFrame, metrics: DataFrame) -> D
     from marketlens.operators.findings import findings_summary as _findings
 
     return _findings(screen, pairs, metrics)
+
+
+# --- whole runs and streams ------------------------------------------------------
+
+
+def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean all nine extracts and the item master into a fresh output folder; the manifest."""
+    return runs.etl_run(spark, data_dir, catalog.run_folder(spark, "etl"))
+
+
+def eda_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.eda_run(spark, item_master_table(spark, data_dir), catalog.run_folder(spark, "eda"))
+
+
+def stats_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.stats_run(spark, item_master_table(spark, data_dir), catalog.run_folder(spark, "stats"))
+
+
+def _order_streams(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    return catalog.memo_value(
+        spark, data_dir, "order_streams",
+        lambda: order_streams.run_order_streams(
+            spark, data_dir, catalog.run_folder(spark, "order_streams"),
+            file_glob=RAW_TABLES["orders"][0] + ".parquet",
+        ),
+    )
+
+
+def order_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned orders, one per order id, as maintained by the ingestion stream."""
+    return spark.read.parquet(_order_streams(spark, data_dir)["orders"])
+
+
+def streaming_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily order counts as maintained by the counting stream."""
+    return spark.read.parquet(_order_streams(spark, data_dir)["daily"])
