@@ -26,7 +26,7 @@ from pyspark.sql.types import NumericType, StringType
 from marketlens.functions.numeric import flag, round2, whole_days
 from marketlens.functions.text import strip_edges
 from marketlens.operators.rollups import (
-    item_rollup_columns,
+    ITEM_ROLLUP_COLUMNS,
     payment_rollup,
     review_rollup,
     with_item_rollup,
@@ -71,7 +71,7 @@ REVIEW_COLUMNS = (
 
 ITEM_MASTER_COLUMNS = (
     ORDER_COLUMNS + CUSTOMER_COLUMNS + ITEM_COLUMNS + PRODUCT_COLUMNS
-    + ("product_category_name_english",) + tuple(item_rollup_columns())
+    + ("product_category_name_english",) + ITEM_ROLLUP_COLUMNS
     + PAYMENT_ROLLUP_COLUMNS + REVIEW_ROLLUP_COLUMNS
     + ("delivery_delay_vs_estimate_days", "actual_delivery_days")
 )

@@ -14,6 +14,13 @@ from pyspark.sql.window import WindowSpec
 from pyspark.sql import functions as F
 
 
+ITEM_ROLLUP_COLUMNS = (
+    "order_item_count", "distinct_products", "distinct_sellers", "order_items_total_value",
+    "order_items_total_freight", "average_item_price", "average_item_freight", "max_item_price",
+    "min_item_price",
+)
+
+
 def group_mode(col: str) -> Column:
     """Most frequent non-null value; ties go to the smallest; null when none."""
     return F.mode(col, deterministic=True)

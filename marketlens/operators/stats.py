@@ -13,6 +13,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql.types import DoubleType
 from pyspark.sql import functions as F
 
 from marketlens.functions import distributions as dist
@@ -28,28 +29,28 @@ SCREEN_MEASURES = (
 )
 
 
-@F.udf("double")
+@F.udf(DoubleType())
 def _t_p(t, df):
     if t is None or df is None or df <= 0:
         return None
     return float(dist.t_two_sided(float(t), float(df)))
 
 
-@F.udf("double")
+@F.udf(DoubleType())
 def _f_p(f, d1, d2):
     if f is None or d1 is None or d2 is None or d1 <= 0 or d2 <= 0:
         return None
     return float(dist.f_upper(float(f), float(d1), float(d2)))
 
 
-@F.udf("double")
+@F.udf(DoubleType())
 def _chi2_p(x, k):
     if x is None or k is None or k <= 0:
         return None
     return float(dist.chi2_upper(float(x), float(k)))
 
 
-@F.udf("double")
+@F.udf(DoubleType())
 def _norm_two_sided(z):
     if z is None:
         return None
