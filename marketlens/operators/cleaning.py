@@ -2,7 +2,7 @@
 
 Each cleaner normalizes headers, checks the columns it needs, coerces types
 (bad text becomes null), derives its features and removes whole-row repeats.
-Step order follows the published cleaning run: orders, lines, products,
+Step order is part of the result: orders, lines, products,
 payments and reviews are deduplicated after their changes; customers,
 sellers, the category lookup and geolocation before normalizing text, so raw
 rows that differed only in case or spacing stay separate.

@@ -190,7 +190,7 @@ def bi_table(master: DataFrame) -> DataFrame:
     Fills: zero for missing delivery, review and payment measures,
     ``no_review`` for the dominant sentiment, ``unknown`` for every other
     missing text. Features: order total with freight (which adds freight to a
-    total that already holds it, as published), shipping cost share, item
+    total that already holds it, a long-standing report definition), shipping cost share, item
     price range, card share of payments, items x sellers, month and year
     keys, and delivery, review and fulfilment labels.
     """

@@ -203,7 +203,7 @@ def binned_counts(values: DataFrame, keys: Sequence[str], bins: int) -> DataFram
     v, lo, w = F.col("value"), F.col("_lo"), F.col("_w")
     raw = F.floor((v - lo) / w).cast("int")
     idx = F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
-    # Re-check against the published edges so edge values land like NumPy's.
+    # Re-check against the stated bin edges so edge values land like NumPy's.
     idx = F.when((idx > 0) & (v < lo + idx * w), idx - 1).otherwise(idx)
     idx = F.when((idx < bins - 1) & (v >= lo + (idx + 1) * w), idx + 1).otherwise(idx)
     counts = (

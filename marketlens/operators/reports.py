@@ -1,6 +1,7 @@
 """Business reports over the item master.
 
-Unless a report says otherwise it works at row grain, as published: an
+Unless a report says otherwise it works at row grain, the reporting
+convention of these figures: an
 order with three lines counts three times and its payment total is added
 once per line. Null group keys are dropped; a sum over no values is 0 and a
 mean over no values is null. Money and means that are shown rounded are
@@ -123,7 +124,7 @@ def customer_profile(master: DataFrame) -> DataFrame:
 
 
 def repeat_rate(profile: DataFrame) -> DataFrame:
-    """Persons, repeat persons and repeat share, by rows (as published) and by orders."""
+    """Persons, repeat persons and repeat share, by rows (the reporting convention) and by orders."""
     customers = F.count(F.lit(1))
     repeat_rows = F.count_if(F.col("order_count") > 1)
     repeat_orders = F.count_if(F.col("distinct_orders") > 1)
