@@ -298,6 +298,24 @@ def _sql_norm(col: str) -> str:
     return f"lower(regexp_replace({col}, '^{_EDGE}+|{_EDGE}+$', '', 'g'))"
 
 
+def _sql_num(col: str) -> str:
+    """NaN to NULL; tested on the text form, which also catches NaNs read from Parquet."""
+    return f"CASE WHEN lower(CAST({col} AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE {col} END"
+
+
+def _sql_ts(col: str) -> str:
+    text = f"regexp_replace({col}, '^{_EDGE}+|{_EDGE}+$', '', 'g')"
+    return (
+        f"CASE WHEN regexp_matches({text}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$') "
+        f"THEN try_cast({text} AS TIMESTAMP) END"
+    )
+
+
+def _sql_days(start: str, end: str) -> str:
+    return f"CAST(floor(date_diff('microsecond', {start}, {end}) / 86400000000) AS BIGINT)"
+
+
+
 CLEAN_SELLERS_SQL = f"""
 SELECT seller_id, seller_zip_code_prefix,
        {_sql_norm('seller_city')} AS seller_city,
@@ -326,7 +344,7 @@ CLEAN_PAYMENTS_SQL = f"""
 WITH p AS (
   SELECT order_id, payment_sequential, {_sql_norm('payment_type')} AS payment_type,
          payment_installments,
-         CASE WHEN isnan(payment_value) THEN NULL ELSE payment_value END AS payment_value
+         {_sql_num('payment_value')} AS payment_value
   FROM order_payments
 )
 SELECT DISTINCT order_id, payment_sequential, payment_type, payment_installments, payment_value,
@@ -338,13 +356,12 @@ SELECT DISTINCT order_id, payment_sequential, payment_type, payment_installments
 FROM p
 """
 
-CLEAN_ORDER_LINES_SQL = r"""
+CLEAN_ORDER_LINES_SQL = f"""
 WITH l AS (
   SELECT order_id, order_item_id, product_id, seller_id,
-         CASE WHEN regexp_matches(trim(shipping_limit_date), '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
-              THEN try_cast(trim(shipping_limit_date) AS TIMESTAMP) END AS shipping_limit_date,
-         CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
-         CASE WHEN isnan(freight_value) THEN NULL ELSE freight_value END AS freight_value
+         {_sql_ts('shipping_limit_date')} AS shipping_limit_date,
+         {_sql_num('price')} AS price,
+         {_sql_num('freight_value')} AS freight_value
   FROM order_lines
 ), t AS (SELECT quantile_cont(price, 0.95) AS threshold FROM l)
 SELECT DISTINCT order_id, order_item_id, product_id, seller_id, shipping_limit_date, price,
@@ -352,3 +369,77 @@ SELECT DISTINCT order_id, order_item_id, product_id, seller_id, shipping_limit_d
        CASE WHEN price > (SELECT threshold FROM t) THEN 1 ELSE 0 END AS is_expensive_item
 FROM l
 """
+
+
+CLEAN_ORDERS_SQL = f"""
+WITH o AS (
+  SELECT order_id, customer_id, order_status,
+         {_sql_ts('order_purchase_timestamp')} AS order_purchase_timestamp,
+         {_sql_ts('order_approved_at')} AS order_approved_at,
+         {_sql_ts('order_delivered_carrier_date')} AS order_delivered_carrier_date,
+         {_sql_ts('order_delivered_customer_date')} AS order_delivered_customer_date,
+         {_sql_ts('order_estimated_delivery_date')} AS order_estimated_delivery_date
+  FROM shop_orders
+), s AS (
+  SELECT *,
+         CASE WHEN order_delivered_customer_date IS NOT NULL THEN 'delivered'
+              WHEN order_delivered_carrier_date IS NOT NULL THEN 'shipped_not_delivered'
+              WHEN order_approved_at IS NOT NULL THEN 'approved_not_shipped'
+              ELSE 'created_only' END AS order_stage,
+         {_sql_days('order_purchase_timestamp', 'order_delivered_customer_date')} AS days
+  FROM o
+)
+SELECT DISTINCT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
+       order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date,
+       CASE WHEN days >= 0 THEN days END AS delivery_time_days,
+       CASE WHEN order_delivered_customer_date IS NOT NULL THEN 1 ELSE 0 END AS is_delivered_clean,
+       order_stage,
+       CASE WHEN order_stage = 'delivered' THEN 1 ELSE 0 END AS is_completed_order,
+       CASE WHEN order_delivered_customer_date > order_estimated_delivery_date THEN 1 ELSE 0 END
+         AS is_late_delivery
+FROM s
+"""
+
+_MEASURES_SQL = (
+    "product_name_lenght", "product_description_lenght", "product_photos_qty", "product_weight_g",
+    "product_length_cm", "product_height_cm", "product_width_cm",
+)
+
+CLEAN_PRODUCTS_SQL = f"""
+WITH p AS (
+  SELECT product_id,
+         {_sql_norm("coalesce(product_category_name, 'unknown')")} AS product_category_name,
+         {", ".join(f"{_sql_num(c)} AS {c}" for c in _MEASURES_SQL)}
+  FROM shop_products
+), med AS (
+  SELECT {", ".join(f"quantile_cont({c}, 0.5) AS {c}" for c in _MEASURES_SQL)} FROM p
+), f AS (
+  SELECT p.product_id, p.product_category_name,
+         {", ".join(f"coalesce(p.{c}, med.{c}) AS {c}" for c in _MEASURES_SQL)}
+  FROM p, med
+)
+SELECT DISTINCT *,
+       coalesce(product_length_cm, 0) * coalesce(product_height_cm, 0) * coalesce(product_width_cm, 0)
+         AS product_volume_cm3
+FROM f
+"""
+
+CLEAN_REVIEWS_SQL = f"""
+WITH r AS (
+  SELECT review_id, order_id,
+         CASE WHEN regexp_matches(regexp_replace(review_score, '^{_EDGE}+|{_EDGE}+$', '', 'g'),
+                                  '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')
+              THEN CAST(regexp_replace(review_score, '^{_EDGE}+|{_EDGE}+$', '', 'g') AS DOUBLE) END
+           AS review_score,
+         coalesce(review_comment_title, 'no_title') AS review_comment_title,
+         coalesce(review_comment_message, 'no_comment') AS review_comment_message,
+         {_sql_ts('review_creation_date')} AS review_creation_date,
+         {_sql_ts('review_answer_timestamp')} AS review_answer_timestamp
+  FROM order_reviews
+)
+SELECT DISTINCT *,
+       CASE WHEN review_score >= 4 THEN 'positive' WHEN review_score = 3 THEN 'neutral'
+            ELSE 'negative' END AS sentiment,
+       CASE WHEN review_score <= 2 THEN 1 ELSE 0 END AS is_negative_review
+FROM r
+"""

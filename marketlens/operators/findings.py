@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.stats import KEY_MEASURES, SCREEN_MEASURES
+from marketlens.operators.stats import SCREEN_MEASURES
 
 
 def _position(col: str, names: Sequence[str]):
@@ -30,11 +30,10 @@ def findings_summary(screen: DataFrame, pairs: DataFrame, metrics: DataFrame) ->
     normal = _joined(screen.where(F.col("normal")), [pos], F.col("column_name"))
     other = _joined(screen.where(~F.coalesce(F.col("normal"), F.lit(False))), [pos], F.col("column_name"))
     count = pairs.agg(F.count(F.lit(1)).cast("string").alias("value"))
-    ranked = pairs.orderBy(F.abs("r").desc(), _position("col_x", KEY_MEASURES), _position("col_y", KEY_MEASURES)).limit(3)
+    ranked = pairs.orderBy(F.abs("r").desc(), "col_x", "col_y").limit(3)
     top = _joined(
         ranked,
-        [(-F.abs(F.col("r"))).alias("_a"), _position("col_x", KEY_MEASURES).alias("_x"),
-         _position("col_y", KEY_MEASURES).alias("_y")],
+        [(-F.abs(F.col("r"))).alias("_a"), F.col("col_x").alias("_x"), F.col("col_y").alias("_y")],
         F.concat_ws("-", "col_x", "col_y"),
     )
     r2 = metrics.agg(F.max(F.format_string("%.4f", F.bround("r2", 4))).alias("value"))

@@ -245,3 +245,66 @@ def bi_table(master: DataFrame) -> DataFrame:
 def numeric_columns(df: DataFrame) -> list[str]:
     """Names of numeric columns (0/1 flags included), in table order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
+
+
+def _with_clean_tables_sql() -> str:
+    from marketlens.operators import cleaning, rollups
+
+    return f"""
+WITH orders AS ({cleaning.CLEAN_ORDERS_SQL}),
+items AS ({cleaning.CLEAN_ORDER_LINES_SQL}),
+products AS ({cleaning.CLEAN_PRODUCTS_SQL}),
+customers AS (SELECT DISTINCT * FROM ({cleaning.CLEAN_CUSTOMERS_SQL})),
+payments AS ({cleaning.CLEAN_PAYMENTS_SQL}),
+reviews AS ({cleaning.CLEAN_REVIEWS_SQL}),
+translation AS (SELECT DISTINCT * FROM ({cleaning.CLEAN_TRANSLATION_SQL})),
+item_rollup AS ({rollups.ITEM_ROLLUP_SQL.format(source="items")}),
+payment_rollup AS ({rollups.PAYMENT_ROLLUP_SQL.format(source="payments")}),
+review_rollup AS ({rollups.REVIEW_ROLLUP_SQL.format(source="reviews")})
+"""
+
+
+def _item_master_select() -> str:
+    cols = []
+    for c in ITEM_MASTER_COLUMNS:
+        if c == "product_category_name_english":
+            cols.append("coalesce(t.product_category_name_english, 'unknown') AS product_category_name_english")
+        elif c == "delivery_delay_vs_estimate_days":
+            cols.append(
+                "CAST(floor(date_diff('microsecond', o.order_estimated_delivery_date, "
+                "o.order_delivered_customer_date) / 86400000000) AS BIGINT) AS delivery_delay_vs_estimate_days"
+            )
+        elif c == "actual_delivery_days":
+            cols.append(
+                "CAST(floor(date_diff('microsecond', o.order_purchase_timestamp, "
+                "o.order_delivered_customer_date) / 86400000000) AS BIGINT) AS actual_delivery_days"
+            )
+        elif c in ORDER_COLUMNS:
+            cols.append(f"o.{c}")
+        elif c in CUSTOMER_COLUMNS:
+            cols.append(f"c.{c}")
+        elif c in ITEM_COLUMNS:
+            cols.append(f"i.{c}")
+        elif c in PRODUCT_COLUMNS:
+            cols.append(f"p.{c}")
+        elif c in ITEM_ROLLUP_COLUMNS:
+            cols.append(f"ir.{c}")
+        elif c in PAYMENT_ROLLUP_COLUMNS:
+            cols.append(f"pr.{c}")
+        else:
+            cols.append(f"rr.{c}")
+    return ", ".join(cols)
+
+
+# Reference SQL (DuckDB) of the item master over the raw extracts.
+ITEM_MASTER_SQL = _with_clean_tables_sql() + f"""
+SELECT DISTINCT {_item_master_select()}
+FROM orders o
+JOIN items i ON i.order_id = o.order_id
+LEFT JOIN customers c ON c.customer_id = o.customer_id
+LEFT JOIN products p ON p.product_id = i.product_id
+LEFT JOIN translation t ON t.product_category_name = p.product_category_name
+LEFT JOIN item_rollup ir ON ir.order_id = o.order_id
+LEFT JOIN payment_rollup pr ON pr.order_id = o.order_id
+LEFT JOIN review_rollup rr ON rr.order_id = o.order_id
+"""

@@ -286,3 +286,157 @@ def leaders(master: DataFrame) -> DataFrame:
     return labels.join(top, "column_name", "left").select(
         "measure", "value", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")
     )
+
+
+# Reference SQL (DuckDB) of the reports, each over the item master built by
+# ``ITEM_MASTER_SQL``; half-to-even rounding of x * 100 as in ``round2``.
+def _on_master(body: str) -> str:
+    from marketlens.operators.masters import ITEM_MASTER_SQL
+
+    return f"WITH item_master AS ({ITEM_MASTER_SQL})\n{body}"
+
+
+def _r2(expr: str) -> str:
+    return f"round_even(CAST(({expr}) AS DOUBLE) * 100, 0) / 100"
+
+
+def _dec(col: str) -> str:
+    return f"CAST({col} AS DECIMAL(38, 12))"
+
+
+STATE_REPORT_SQL = _on_master(f"""
+, g AS (
+  SELECT customer_state, count(*) AS order_count,
+         {_r2(f'avg({_dec("total_payment_value")})')} AS avg_payment,
+         {_r2(f'coalesce(sum({_dec("total_payment_value")}), 0)')} AS total_revenue,
+         {_r2(f'avg({_dec("avg_review_score")})')} AS avg_review_score,
+         {_r2(f'avg({_dec("delivery_time_days")})')} AS avg_delivery_days
+  FROM item_master WHERE customer_state IS NOT NULL GROUP BY customer_state
+)
+SELECT *, CAST(row_number() OVER (ORDER BY order_count DESC, customer_state) AS INTEGER) AS count_rank
+FROM g
+""")
+
+CATEGORY_REPORT_SQL = _on_master(f"""
+, g AS (
+  SELECT product_category_name_english, count(*) AS order_count,
+         {_r2(f'avg({_dec("price")})')} AS avg_price,
+         {_r2(f'coalesce(sum({_dec("total_payment_value")}), 0)')} AS total_revenue,
+         {_r2(f'avg({_dec("avg_review_score")})')} AS avg_review_score,
+         {_r2(f'avg({_dec("freight_value")})')} AS avg_freight
+  FROM item_master WHERE product_category_name_english IS NOT NULL
+  GROUP BY product_category_name_english
+)
+SELECT *, CAST(row_number() OVER (ORDER BY order_count DESC, product_category_name_english) AS INTEGER)
+         AS count_rank
+FROM g
+""")
+
+MONTHLY_TREND_SQL = _on_master("""
+SELECT strftime(order_purchase_timestamp, '%Y-%m') AS order_month, count(*) AS order_count,
+       coalesce(sum(total_payment_value), 0) AS total_revenue,
+       avg(total_payment_value) AS avg_order_value, avg(avg_review_score) AS avg_review_score
+FROM item_master WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1
+""")
+
+LATEST_MONTHS_SQL = f"""
+SELECT * FROM ({MONTHLY_TREND_SQL}) ORDER BY order_month DESC LIMIT 12
+"""
+
+WEEKDAY_COUNTS_SQL = _on_master("""
+SELECT CAST(isodow(order_purchase_timestamp) - 1 AS INTEGER) AS day_of_week,
+       dayname(order_purchase_timestamp) AS day_name, count(*) AS row_count
+FROM item_master WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1, 2
+""")
+
+HOUR_COUNTS_SQL = _on_master("""
+SELECT CAST(hour(order_purchase_timestamp) AS INTEGER) AS order_hour, count(*) AS row_count
+FROM item_master WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1
+""")
+
+_PROFILE_BODY = f"""
+SELECT customer_unique_id, count(*) AS order_count, count(DISTINCT order_id) AS distinct_orders,
+       {_r2(f'coalesce(sum({_dec("total_payment_value")}), 0)')} AS total_spent,
+       {_r2(f'avg({_dec("total_payment_value")})')} AS avg_order_value,
+       {_r2(f'avg({_dec("avg_review_score")})')} AS avg_review_score,
+       {_r2(f'avg({_dec("delivery_time_days")})')} AS avg_delivery_days
+FROM item_master WHERE customer_unique_id IS NOT NULL GROUP BY customer_unique_id
+"""
+
+CUSTOMER_PROFILE_SQL = _on_master(_PROFILE_BODY)
+
+REPEAT_RATE_SQL = _on_master(f"""
+, p AS ({_PROFILE_BODY})
+SELECT count(*) AS customers, count(*) FILTER (WHERE order_count > 1) AS repeat_customers,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE order_count > 1) / count(*) END AS repeat_rate,
+       count(*) FILTER (WHERE distinct_orders > 1) AS repeat_customers_orders,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE distinct_orders > 1) / count(*) END
+         AS repeat_rate_orders
+FROM p
+""")
+
+ORDER_FREQUENCY_SQL = _on_master(f"""
+, p AS ({_PROFILE_BODY})
+SELECT order_count, count(*) AS customers FROM p GROUP BY order_count
+""")
+
+TOP_CUSTOMERS_SQL = _on_master(f"""
+, p AS ({_PROFILE_BODY})
+SELECT customer_unique_id,
+       CAST(row_number() OVER (ORDER BY total_spent DESC, customer_unique_id) AS INTEGER) AS spend_rank,
+       order_count, distinct_orders, total_spent, avg_order_value, avg_review_score, avg_delivery_days
+FROM p ORDER BY total_spent DESC, customer_unique_id LIMIT 10
+""")
+
+
+def _summary_sql(key: str, value: str, names: tuple[str, str, str], where: str) -> str:
+    mean, median, std = names
+    return _on_master(f"""
+SELECT {key}, count({value}) AS n, {_r2(f'avg({_dec(value)})')} AS {mean},
+       {_r2(f'quantile_cont({value}, 0.5)')} AS {median},
+       {_r2(f'stddev_samp({value})')} AS {std}
+FROM item_master WHERE {where} GROUP BY {key}
+""")
+
+
+PRICE_BY_SCORE_SQL = _summary_sql(
+    "avg_review_score", "price", ("mean_price", "median_price", "std_price"), "avg_review_score > 0"
+)
+DELIVERY_BY_SCORE_SQL = _summary_sql(
+    "avg_review_score", "delivery_time_days", ("mean_days", "median_days", "std_days"),
+    "avg_review_score > 0 AND delivery_time_days > 0",
+)
+
+VALUE_BY_PAYMENT_TYPE_SQL = _on_master(f"""
+SELECT dominant_payment_type, {_r2(f'avg({_dec("total_payment_value")})')} AS mean_value,
+       {_r2('quantile_cont(total_payment_value, 0.5)')} AS median_value,
+       count(total_payment_value) AS value_count
+FROM item_master WHERE dominant_payment_type IS NOT NULL GROUP BY dominant_payment_type
+""")
+
+BUSINESS_OVERVIEW_SQL = _on_master("""
+SELECT count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_unique_id) AS total_customers,
+       coalesce(sum(total_payment_value), 0) AS total_revenue,
+       (SELECT coalesce(sum(v), 0) FROM (SELECT max(total_payment_value) AS v FROM item_master
+                                         WHERE order_id IS NOT NULL GROUP BY order_id))
+         AS total_revenue_orders,
+       avg(total_payment_value) AS avg_order_value, avg(avg_review_score) AS avg_review_score,
+       avg(delivery_time_days) AS avg_delivery_days
+FROM item_master
+""")
+
+VALUE_COUNTS_SQL = _on_master(
+    ", c AS ("
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS row_count "
+        f"FROM item_master WHERE {c} IS NOT NULL GROUP BY {c}"
+        for c in VALUE_COUNT_COLUMNS
+    )
+    + """)
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY column_name ORDER BY row_count DESC, value) AS INTEGER)
+           AS rank
+  FROM c
+) WHERE rank <= 10
+"""
+)

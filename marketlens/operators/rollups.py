@@ -101,3 +101,53 @@ def review_rollup(reviews: DataFrame) -> DataFrame:
             group_mode("sentiment").alias("dominant_sentiment"),
         )
     )
+
+
+# Reference SQL (DuckDB) of the rollups; ``{source}`` names a relation of
+# cleaned rows. The dominant value is the most frequent one, ties to the
+# smallest by code point.
+ITEM_ROLLUP_SQL = """
+SELECT order_id, count(order_item_id) AS order_item_count,
+       count(DISTINCT product_id) AS distinct_products, count(DISTINCT seller_id) AS distinct_sellers,
+       coalesce(sum(item_total_value), 0) AS order_items_total_value,
+       coalesce(sum(freight_value), 0) AS order_items_total_freight,
+       avg(price) AS average_item_price, avg(freight_value) AS average_item_freight,
+       max(price) AS max_item_price, min(price) AS min_item_price
+FROM {source} WHERE order_id IS NOT NULL GROUP BY order_id
+"""
+
+PAYMENT_ROLLUP_SQL = """
+SELECT a.order_id, total_payment_value, payment_row_count, payment_method_count,
+       m.dominant_payment_type, average_payment_installments, average_payment_value_per_installment,
+       credit_card_payment_rows, full_payment_rows
+FROM (
+  SELECT order_id, coalesce(sum(payment_value), 0) AS total_payment_value,
+         count(*) AS payment_row_count, count(DISTINCT payment_type) AS payment_method_count,
+         avg(payment_installments) AS average_payment_installments,
+         avg(payment_value_per_installment) AS average_payment_value_per_installment,
+         CAST(coalesce(sum(is_credit_card), 0) AS BIGINT) AS credit_card_payment_rows,
+         CAST(coalesce(sum(is_full_payment), 0) AS BIGINT) AS full_payment_rows
+  FROM {source} WHERE order_id IS NOT NULL GROUP BY order_id
+) a LEFT JOIN (
+  SELECT order_id, first(payment_type ORDER BY n DESC, payment_type) AS dominant_payment_type
+  FROM (SELECT order_id, payment_type, count(*) AS n FROM {source}
+        WHERE order_id IS NOT NULL AND payment_type IS NOT NULL GROUP BY order_id, payment_type)
+  GROUP BY order_id
+) m ON a.order_id = m.order_id
+"""
+
+REVIEW_ROLLUP_SQL = """
+SELECT a.order_id, avg_review_score, min_review_score, max_review_score, review_row_count,
+       negative_review_count, m.dominant_sentiment
+FROM (
+  SELECT order_id, avg(review_score) AS avg_review_score, min(review_score) AS min_review_score,
+         max(review_score) AS max_review_score, count(*) AS review_row_count,
+         CAST(coalesce(sum(is_negative_review), 0) AS BIGINT) AS negative_review_count
+  FROM {source} WHERE order_id IS NOT NULL GROUP BY order_id
+) a LEFT JOIN (
+  SELECT order_id, first(sentiment ORDER BY n DESC, sentiment) AS dominant_sentiment
+  FROM (SELECT order_id, sentiment, count(*) AS n FROM {source}
+        WHERE order_id IS NOT NULL AND sentiment IS NOT NULL GROUP BY order_id, sentiment)
+  GROUP BY order_id
+) m ON a.order_id = m.order_id
+"""

@@ -306,11 +306,11 @@ def mann_whitney(df: DataFrame, flag: str, value: str) -> DataFrame:
     big_n = n1 + n2
     u = F.col("_r1") - n1 * (n1 + 1) / 2
     sigma2 = n1 * n2 / 12.0 * ((big_n + 1) - F.col("_ties") / (big_n * (big_n - 1)))
-    ok = (n1 > 0) & (n2 > 0)
+    ok = (n1 > 0) & (n2 > 0) & (sigma2 > 0)
     test = sums.select(
         "n1", "n2",
         F.when(ok, u).alias("u_stat"),
-        F.when(ok & (sigma2 > 0), (F.abs(u - n1 * n2 / 2) - 0.5) / F.sqrt(sigma2)).alias("_z"),
+        F.when(ok, (F.abs(u - n1 * n2 / 2) - 0.5) / F.sqrt(sigma2)).alias("_z"),
     )
     test = test.withColumn("p_value", _norm_two_sided("_z"))
     med = exact_quantiles(rows, "_v", {"median": 0.5}, keys=["_g"])

@@ -11,6 +11,9 @@ from marketlens.operators.cleaning import (
     CLEAN_SELLERS_SQL,
     CLEAN_TRANSLATION_SQL,
 )
+from marketlens.operators import reports
+from marketlens.operators.cleaning import CLEAN_ORDERS_SQL, CLEAN_PRODUCTS_SQL, CLEAN_REVIEWS_SQL
+from marketlens.operators.masters import ITEM_MASTER_SQL
 from marketlens.operators.profiling import DUPLICATE_COUNT_SQL
 from marketlens.plans import jobs
 from marketlens.sources.schemas import RAW_TABLES
@@ -22,6 +25,25 @@ CASES = {
     "clean_payments": CLEAN_PAYMENTS_SQL,
     "clean_order_lines": CLEAN_ORDER_LINES_SQL,
     "duplicate_count": DUPLICATE_COUNT_SQL,
+    "clean_orders": CLEAN_ORDERS_SQL,
+    "clean_products": CLEAN_PRODUCTS_SQL,
+    "clean_reviews": CLEAN_REVIEWS_SQL,
+    "item_master": ITEM_MASTER_SQL,
+    "state_report": reports.STATE_REPORT_SQL,
+    "category_report": reports.CATEGORY_REPORT_SQL,
+    "monthly_trend": reports.MONTHLY_TREND_SQL,
+    "latest_months": reports.LATEST_MONTHS_SQL,
+    "weekday_counts": reports.WEEKDAY_COUNTS_SQL,
+    "hour_counts": reports.HOUR_COUNTS_SQL,
+    "customer_profile": reports.CUSTOMER_PROFILE_SQL,
+    "repeat_rate": reports.REPEAT_RATE_SQL,
+    "order_frequency": reports.ORDER_FREQUENCY_SQL,
+    "top_customers": reports.TOP_CUSTOMERS_SQL,
+    "price_by_score": reports.PRICE_BY_SCORE_SQL,
+    "delivery_by_score": reports.DELIVERY_BY_SCORE_SQL,
+    "value_by_payment_type": reports.VALUE_BY_PAYMENT_TYPE_SQL,
+    "business_overview": reports.BUSINESS_OVERVIEW_SQL,
+    "value_counts": reports.VALUE_COUNTS_SQL,
 }
 
 
@@ -48,5 +70,5 @@ def test_job_matches_reference_sql(spark, data_root, scale, name):
     got = getattr(jobs, name)(spark, data).toPandas()
     cols = list(expected.columns)
     pd.testing.assert_frame_equal(
-        _normalize(expected, cols), _normalize(got, cols), check_dtype=False, rtol=1e-9
+        _normalize(expected, cols), _normalize(got, cols), check_dtype=False, rtol=1e-9, atol=1e-9
     )
