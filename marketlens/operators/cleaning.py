@@ -45,6 +45,19 @@ def _prepare(df: DataFrame, table: str) -> DataFrame:
     return df
 
 
+def dedup_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Remove whole-row repeats after hash-partitioning by ``key``.
+
+    Equal rows share their key, so partitioning by the key alone already
+    co-locates repeats: the repeat removal adds no shuffle of its own, and the
+    output stays partitioned by the key for the joins, rollups and windows
+    that follow on it.
+    """
+    if key not in df.columns:
+        return df.dropDuplicates()
+    return df.repartition(key).dropDuplicates()
+
+
 def _col_or_null(df: DataFrame, name: str, dtype: str):
     return F.col(name) if name in df.columns else F.lit(None).cast(dtype)
 
@@ -65,7 +78,7 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     after a midnight estimate is late. Status text is kept as exported.
     Whole-row repeats are removed last.
     """
-    return order_features(orders).dropDuplicates()
+    return dedup_by_key(order_features(orders), "order_id")
 
 
 def order_features(orders: DataFrame) -> DataFrame:
@@ -122,7 +135,7 @@ def clean_order_lines(items: DataFrame) -> DataFrame:
             "is_expensive_item": flag(F.col("price") > threshold),
         },
     )
-    return df.dropDuplicates()
+    return dedup_by_key(df, "order_id")
 
 
 def clean_products(products: DataFrame) -> DataFrame:
@@ -156,7 +169,10 @@ def clean_products(products: DataFrame) -> DataFrame:
         row = medians.agg(
             F.struct(*[F.max(F.when(F.col("_m") == c, F.col("_median"))).alias(c) for c in measures])
         ).scalar()
-        df = _replace(df, {c: F.coalesce(F.col(c), row[c]) for c in measures})
+        # One subquery reference; the fills then read its fields.
+        df = df.withColumn("_medians", row)
+        df = _replace(df, {c: F.coalesce(F.col(c), F.col("_medians")[c]) for c in measures})
+        df = df.drop("_medians")
     dims = ("product_length_cm", "product_height_cm", "product_width_cm")
     if all(c in df.columns for c in dims):
         volume = F.lit(1.0)
@@ -165,7 +181,7 @@ def clean_products(products: DataFrame) -> DataFrame:
     else:
         volume = F.lit(None).cast("double")
     df = _replace(df, {"product_volume_cm3": volume})
-    return df.dropDuplicates()
+    return dedup_by_key(df, "product_id")
 
 
 def _clean_place(df: DataFrame, city: str, state: str, key: bool = True) -> DataFrame:
@@ -178,13 +194,13 @@ def _clean_place(df: DataFrame, city: str, state: str, key: bool = True) -> Data
 
 def clean_customers(customers: DataFrame) -> DataFrame:
     """Drop repeated rows, then normalize city and state and add ``state_city``."""
-    df = _prepare(customers, "customers").dropDuplicates()
+    df = dedup_by_key(_prepare(customers, "customers"), "customer_id")
     return _clean_place(df, "customer_city", "customer_state")
 
 
 def clean_sellers(sellers: DataFrame) -> DataFrame:
     """Drop repeated rows, then normalize city and state and add ``state_city``."""
-    df = _prepare(sellers, "sellers").dropDuplicates()
+    df = dedup_by_key(_prepare(sellers, "sellers"), "seller_id")
     return _clean_place(df, "seller_city", "seller_state")
 
 
@@ -214,7 +230,7 @@ def clean_payments(payments: DataFrame) -> DataFrame:
             "is_full_payment": flag(n == 1),
         },
     )
-    return df.dropDuplicates()
+    return dedup_by_key(df, "order_id")
 
 
 def clean_reviews(reviews: DataFrame) -> DataFrame:
@@ -243,12 +259,12 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
             "is_negative_review": flag(score <= 2),
         },
     )
-    return df.dropDuplicates()
+    return dedup_by_key(df, "order_id")
 
 
 def clean_translation(translation: DataFrame) -> DataFrame:
     """Drop repeated lookup rows, then normalize both category name columns."""
-    df = _prepare(translation, "translation").dropDuplicates()
+    df = dedup_by_key(_prepare(translation, "translation"), "product_category_name")
     return _replace(
         df,
         {
