@@ -123,21 +123,26 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 
 def _moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
-        aggs += [
-            F.count(x).alias(f"count__{i}"),
-            F.avg(x).alias(f"mean__{i}"),
-            F.stddev_samp(x).alias(f"std__{i}"),
-            F.min(x).alias(f"min__{i}"),
-            F.max(x).alias(f"max__{i}"),
-            F.skewness(x).alias(f"skewness__{i}"),
-            F.kurtosis(x).alias(f"kurtosis__{i}"),
-        ]
-    row = df.agg(*aggs)
-    return _wide_to_long(
-        row, columns, ["count", "mean", "std", "min", "max", "skewness", "kurtosis"]
+    """Count, mean, sample std, min, max, skewness and kurtosis per column.
+
+    Computed over the (column, value) long form with a handful of aggregate
+    functions per group, which keeps generated code small however many
+    columns there are. Columns without values keep a row with count 0.
+    """
+    stats = long_values(df, columns).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+        F.skewness("value").alias("skewness"),
+        F.kurtosis("value").alias("kurtosis"),
+    )
+    names = df.sparkSession.createDataFrame(
+        [(c, i) for i, c in enumerate(columns)], "column_name string, _pos int"
+    )
+    return names.join(stats, "column_name", "left").withColumn(
+        "count", F.coalesce(F.col("count"), F.lit(0))
     )
 
 

@@ -83,27 +83,35 @@ def _mirror(upper: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def pearson_matrix(df: DataFrame, columns: Sequence[str] = KEY_MEASURES) -> DataFrame:
-    """Pairwise-complete Pearson r for every ordered pair, from one aggregate pass."""
-    cols = [F.col(c).cast("double") for c in columns]
-    aggs = []
-    for k, (i, j) in enumerate(_pairs(columns)):
-        y, x = cols[i], cols[j]
-        aggs += [
-            F.regr_count(y, x).alias(f"n_{k}"),
-            F.regr_sxy(y, x).alias(f"sxy_{k}"),
-            F.regr_sxx(y, x).alias(f"sxx_{k}"),
-            F.regr_syy(y, x).alias(f"syy_{k}"),
-        ]
-    row = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(i).alias("_i"), F.lit(j).alias("_j"), F.col(f"n_{k}").alias("n"),
-            F.when(F.col(f"n_{k}") >= 2, _corr(F.col(f"sxy_{k}"), F.col(f"syy_{k}"), F.col(f"sxx_{k}")))
-            .alias("r"),
-        )
-        for k, (i, j) in enumerate(_pairs(columns))
-    ]
-    upper = row.select(F.explode(F.array(*structs)).alias("_s")).select("_s.*")
+    """Pairwise-complete Pearson r for every ordered pair.
+
+    Rows become (pair, x, y) for the upper-triangle pairs and one grouped
+    aggregate of co-moments per pair follows; each pair keeps only its own
+    complete rows.
+    """
+    pairs = _pairs(columns)
+    items = F.array(
+        *[F.struct(F.lit(k).alias("pair"), F.col(columns[i]).cast("double").alias("x"),
+                   F.col(columns[j]).cast("double").alias("y"))
+          for k, (i, j) in enumerate(pairs)]
+    )
+    long = df.select(F.explode(items).alias("_p")).select("_p.*").where(
+        ~F.isnan(F.coalesce("x", F.lit(0.0))) & ~F.isnan(F.coalesce("y", F.lit(0.0)))
+    )
+    stats = long.groupBy("pair").agg(
+        F.regr_count("y", "x").alias("n"),
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+    )
+    index = df.sparkSession.createDataFrame(
+        [(k, i, j) for k, (i, j) in enumerate(pairs)], "pair int, _i int, _j int"
+    )
+    upper = index.join(stats, "pair", "left").select(
+        "_i", "_j",
+        F.coalesce(F.col("n"), F.lit(0)).alias("n"),
+        F.when(F.col("n") >= 2, _corr(F.col("sxy"), F.col("sxx"), F.col("syy"))).alias("r"),
+    )
     return _mirror(upper, columns)
 
 
