@@ -124,3 +124,89 @@ def dashboard_slice(
         & F.col("order_stage").isin(*stages)
     ).join(F.broadcast(states), "customer_state", "left_semi")
     return kpis(kept)
+
+
+# Reference SQL (DuckDB) of the dashboard queries over the BI table built by
+# ``BI_TABLE_SQL``; money is summed through decimals as in the jobs.
+def _on_orders(body: str) -> str:
+    from marketlens.operators.masters import BI_TABLE_SQL
+
+    cols = ", ".join(f"max({c}) AS {c}" for c in ORDER_LEVEL)
+    return (
+        f"WITH bi AS ({BI_TABLE_SQL}),\n"
+        f"orders AS (SELECT order_id, {cols} FROM bi WHERE order_id IS NOT NULL GROUP BY order_id)\n"
+        + body
+    )
+
+
+_KPIS = """
+SELECT count(*) AS orders,
+       CAST(coalesce(sum(CAST(total_payment_value AS DECIMAL(38, 12))), 0) AS DOUBLE) AS revenue,
+       CASE WHEN count(*) > 0 THEN
+         CAST(coalesce(sum(CAST(total_payment_value AS DECIMAL(38, 12))), 0) AS DOUBLE) / count(*) END
+         AS avg_order_value,
+       avg(CASE WHEN is_delivered_clean = 1 THEN delivery_time_days END) AS avg_delivery_days,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE is_delivered_clean = 1) * 100.0 / count(*) END
+         AS pct_delivered
+FROM {source}
+"""
+
+DASHBOARD_KPIS_SQL = _on_orders(_KPIS.format(source="orders"))
+
+REVENUE_TREND_SQL = _on_orders("""
+SELECT CAST(order_purchase_timestamp AS DATE) AS purchase_date, count(*) AS orders,
+       CAST(coalesce(sum(CAST(total_payment_value AS DECIMAL(38, 12))), 0) AS DOUBLE) AS revenue
+FROM orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1
+""")
+
+
+def _mix_sql(key: str, extra: str = "") -> str:
+    return _on_orders(f"""
+SELECT {key}, count(*) AS orders{extra},
+       count(*) * 100.0 / sum(count(*)) OVER () AS pct_orders
+FROM orders GROUP BY {key}
+""")
+
+
+STAGE_DISTRIBUTION_SQL = _mix_sql("order_stage")
+PAYMENT_MIX_SQL = _mix_sql("dominant_payment_type")
+SENTIMENT_MIX_SQL = _mix_sql("dominant_sentiment", ", avg(avg_review_score) AS avg_score")
+
+DELIVERY_REPORT_SQL = """
+WITH bi AS ({bi}),
+o AS (
+  SELECT order_id, customer_state, max(is_late_delivery) AS is_late_delivery,
+         max(delivery_time_days) AS delivery_time_days,
+         max(CAST(floor(date_diff('microsecond', order_purchase_timestamp,
+                  order_estimated_delivery_date) / 86400000000) AS BIGINT)) AS est_days
+  FROM bi WHERE order_id IS NOT NULL AND is_delivered_clean = 1 GROUP BY order_id, customer_state
+)
+SELECT customer_state, count(*) AS delivered_orders,
+       count(*) FILTER (WHERE is_late_delivery = 1) AS late_orders,
+       count(*) - count(*) FILTER (WHERE is_late_delivery = 1) AS on_time_orders,
+       count(*) FILTER (WHERE is_late_delivery = 1) * 100.0 / count(*) AS pct_late,
+       avg(delivery_time_days) AS avg_actual_days, avg(est_days) AS avg_estimated_days
+FROM o GROUP BY customer_state
+"""
+
+
+def _delivery_report_sql() -> str:
+    from marketlens.operators.masters import BI_TABLE_SQL
+
+    return DELIVERY_REPORT_SQL.format(bi=BI_TABLE_SQL)
+
+
+DELIVERY_REPORT_FULL_SQL = _delivery_report_sql()
+
+
+DASHBOARD_SLICE_SQL = _on_orders("""
+, top_states AS (
+  SELECT customer_state FROM orders WHERE customer_state IS NOT NULL
+  GROUP BY customer_state ORDER BY count(*) DESC, customer_state LIMIT 3
+), kept AS (
+  SELECT * FROM orders
+  WHERE CAST(order_purchase_timestamp AS DATE) BETWEEN DATE '2022-01-01' AND DATE '2022-12-31'
+    AND order_stage IN ('delivered', 'shipped_not_delivered')
+    AND customer_state IN (SELECT customer_state FROM top_states)
+)
+""" + _KPIS.format(source="kept"))

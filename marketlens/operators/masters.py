@@ -308,3 +308,56 @@ LEFT JOIN item_rollup ir ON ir.order_id = o.order_id
 LEFT JOIN payment_rollup pr ON pr.order_id = o.order_id
 LEFT JOIN review_rollup rr ON rr.order_id = o.order_id
 """
+
+
+def _bi_select() -> str:
+    zero = set(_ZERO_FILL)
+    text = {
+        "order_id", "customer_id", "order_status", "order_stage", "customer_unique_id",
+        "customer_city", "customer_state", "state_city", "product_id", "seller_id",
+        "product_category_name", "product_category_name_english", "dominant_payment_type",
+        "dominant_sentiment",
+    }
+    edge = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
+    cols = []
+    for c in ITEM_MASTER_COLUMNS:
+        if c in zero:
+            cols.append(f"coalesce({c}, 0) AS {c}")
+        elif c in text:
+            default = "no_review" if c == "dominant_sentiment" else "unknown"
+            cols.append(
+                f"regexp_replace(coalesce({c}, '{default}'), '^{edge}+|{edge}+$', '', 'g') AS {c}"
+            )
+        else:
+            cols.append(c)
+    return ", ".join(cols)
+
+
+# Reference SQL (DuckDB) of the BI table over the raw extracts.
+BI_TABLE_SQL = f"""
+WITH item_master AS ({ITEM_MASTER_SQL}),
+f AS (SELECT {_bi_select()} FROM item_master)
+SELECT *,
+  order_items_total_value + order_items_total_freight AS order_total_with_freight,
+  round_even(order_items_total_freight
+             / CASE WHEN order_items_total_value = 0 THEN 1.0 ELSE order_items_total_value END
+             * 100 * 100, 0) / 100 AS shipping_cost_percentage,
+  max_item_price - min_item_price AS item_price_variance,
+  coalesce(round_even(credit_card_payment_rows
+             / CAST(CASE WHEN payment_row_count = 0 THEN 1 ELSE payment_row_count END AS DOUBLE)
+             * 100 * 100, 0) / 100, 0) AS payment_concentration,
+  order_item_count * distinct_sellers AS order_complexity,
+  strftime(order_purchase_timestamp, '%Y-%m') AS order_month,
+  CAST(year(order_purchase_timestamp) AS INTEGER) AS order_year,
+  strftime(order_purchase_timestamp, '%Y-%m') AS order_month_str,
+  CASE WHEN is_late_delivery = 0 THEN 'on_time' WHEN is_late_delivery = 1 THEN 'late'
+       ELSE 'unknown' END AS delivery_performance,
+  CASE WHEN avg_review_score > -0.1 AND avg_review_score <= 0 THEN 'no_review'
+       WHEN avg_review_score > 0 AND avg_review_score <= 2 THEN 'poor'
+       WHEN avg_review_score > 2 AND avg_review_score <= 3 THEN 'fair'
+       WHEN avg_review_score > 3 AND avg_review_score <= 4 THEN 'good'
+       WHEN avg_review_score > 4 AND avg_review_score <= 5 THEN 'excellent' END AS review_quality,
+  CASE WHEN is_completed_order = 1 THEN 'completed' ELSE 'incomplete' END AS order_fulfillment
+FROM f
+WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
+"""

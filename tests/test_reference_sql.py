@@ -11,9 +11,9 @@ from marketlens.operators.cleaning import (
     CLEAN_SELLERS_SQL,
     CLEAN_TRANSLATION_SQL,
 )
-from marketlens.operators import reports
+from marketlens.operators import dashboard, reports
 from marketlens.operators.cleaning import CLEAN_ORDERS_SQL, CLEAN_PRODUCTS_SQL, CLEAN_REVIEWS_SQL
-from marketlens.operators.masters import ITEM_MASTER_SQL
+from marketlens.operators.masters import BI_TABLE_SQL, ITEM_MASTER_SQL
 from marketlens.operators.profiling import DUPLICATE_COUNT_SQL
 from marketlens.plans import jobs
 from marketlens.sources.schemas import RAW_TABLES
@@ -44,14 +44,22 @@ CASES = {
     "value_by_payment_type": reports.VALUE_BY_PAYMENT_TYPE_SQL,
     "business_overview": reports.BUSINESS_OVERVIEW_SQL,
     "value_counts": reports.VALUE_COUNTS_SQL,
+    "bi_table_build": BI_TABLE_SQL,
+    "dashboard_kpis": dashboard.DASHBOARD_KPIS_SQL,
+    "revenue_trend": dashboard.REVENUE_TREND_SQL,
+    "stage_distribution": dashboard.STAGE_DISTRIBUTION_SQL,
+    "payment_mix": dashboard.PAYMENT_MIX_SQL,
+    "sentiment_mix": dashboard.SENTIMENT_MIX_SQL,
+    "delivery_report": dashboard.DELIVERY_REPORT_FULL_SQL,
+    "dashboard_slice": dashboard.DASHBOARD_SLICE_SQL,
 }
 
 
 def _normalize(df, cols):
     df = df[cols].copy()
     for c in cols:
-        if str(df[c].dtype).startswith("datetime"):
-            df[c] = df[c].astype("datetime64[us]")
+        if str(df[c].dtype).startswith("datetime") or c.endswith("_date"):
+            df[c] = pd.to_datetime(df[c]).astype("datetime64[us]")
         elif df[c].dtype == object:
             df[c] = df[c].astype("string")
     return df.sort_values(cols, na_position="last").reset_index(drop=True)
