@@ -254,10 +254,10 @@ def _with_clean_tables_sql() -> str:
 WITH orders AS ({cleaning.CLEAN_ORDERS_SQL}),
 items AS ({cleaning.CLEAN_ORDER_LINES_SQL}),
 products AS ({cleaning.CLEAN_PRODUCTS_SQL}),
-customers AS (SELECT DISTINCT * FROM ({cleaning.CLEAN_CUSTOMERS_SQL})),
+customers AS ({cleaning.CLEAN_CUSTOMERS_SQL}),
 payments AS ({cleaning.CLEAN_PAYMENTS_SQL}),
 reviews AS ({cleaning.CLEAN_REVIEWS_SQL}),
-translation AS (SELECT DISTINCT * FROM ({cleaning.CLEAN_TRANSLATION_SQL})),
+translation AS ({cleaning.CLEAN_TRANSLATION_SQL}),
 item_rollup AS ({rollups.ITEM_ROLLUP_SQL.format(source="items")}),
 payment_rollup AS ({rollups.PAYMENT_ROLLUP_SQL.format(source="payments")}),
 review_rollup AS ({rollups.REVIEW_ROLLUP_SQL.format(source="reviews")})
@@ -361,3 +361,41 @@ SELECT *,
 FROM f
 WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
 """
+
+
+# Numeric columns of the item master (0/1 flags included), in table order.
+ITEM_MASTER_NUMERIC = (
+    "delivery_time_days", "is_delivered_clean", "is_completed_order", "is_late_delivery",
+    "customer_zip_code_prefix", "order_item_id", "price", "freight_value", "item_total_value",
+    "is_expensive_item", "product_name_lenght", "product_description_lenght", "product_photos_qty",
+    "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm",
+    "product_volume_cm3", "order_item_count", "distinct_products", "distinct_sellers",
+    "order_items_total_value", "order_items_total_freight", "average_item_price",
+    "average_item_freight", "max_item_price", "min_item_price", "total_payment_value",
+    "payment_row_count", "payment_method_count", "average_payment_installments",
+    "average_payment_value_per_installment", "credit_card_payment_rows", "full_payment_rows",
+    "avg_review_score", "min_review_score", "max_review_score", "review_row_count",
+    "negative_review_count", "delivery_delay_vs_estimate_days", "actual_delivery_days",
+)
+
+
+# Reference SQL (DuckDB) of the detail master over the raw extracts.
+DETAIL_MASTER_SQL = _with_clean_tables_sql() + """
+SELECT DISTINCT o.*, c.customer_unique_id, c.customer_zip_code_prefix, c.customer_city, c.customer_state,
+       c.state_city, i.order_item_id, i.product_id, i.seller_id, i.shipping_limit_date, i.price,
+       i.freight_value, i.item_total_value, i.is_expensive_item, p.product_category_name,
+       p.product_name_lenght, p.product_description_lenght, p.product_photos_qty, p.product_weight_g,
+       p.product_length_cm, p.product_height_cm, p.product_width_cm, p.product_volume_cm3,
+       pay.payment_sequential, pay.payment_type, pay.payment_installments, pay.payment_value,
+       pay.payment_value_per_installment, pay.is_credit_card, pay.is_full_payment,
+       r.review_id, r.review_score, r.review_comment_title, r.review_comment_message,
+       r.review_creation_date, r.review_answer_timestamp, r.sentiment, r.is_negative_review,
+       t.product_category_name_english
+FROM orders o
+LEFT JOIN items i ON i.order_id = o.order_id
+LEFT JOIN payments pay ON pay.order_id = o.order_id
+LEFT JOIN reviews r ON r.order_id = o.order_id
+LEFT JOIN customers c ON c.customer_id = o.customer_id
+LEFT JOIN products p ON p.product_id = i.product_id
+LEFT JOIN translation t ON t.product_category_name = p.product_category_name
+"""

@@ -226,3 +226,31 @@ def classification_report(scores: DataFrame) -> DataFrame:
         "_r.class_label", "_r.precision", "_r.recall", "_r.f1",
         F.col("_r.support").cast("bigint").alias("support"),
     )
+
+
+# Reference SQL (DuckDB) of the split and the scaling.
+def _hash_sql() -> str:
+    return "CAST(('0x' || substr(md5('42:' || order_id || ':' || CAST(order_item_id AS VARCHAR)), 1, 8)) AS BIGINT)"
+
+
+def _split_rows_sql() -> str:
+    from marketlens.operators.masters import ITEM_MASTER_SQL
+
+    cond = " AND ".join(f"{c} IS NOT NULL" for c in FEATURES)
+    return f"""WITH item_master AS ({ITEM_MASTER_SQL}),
+split AS (
+  SELECT *, CASE WHEN {_hash_sql()} < {int(TEST_SHARE * 16**8)} THEN 'test' ELSE 'train' END AS split
+  FROM item_master WHERE {cond} AND avg_review_score > 0
+)
+"""
+
+
+HOLDOUT_SPLIT_SQL = _split_rows_sql() + "SELECT order_id, order_item_id, split FROM split"
+
+STANDARDIZE_FEATURES_SQL = _split_rows_sql() + ", stats AS (SELECT " + ", ".join(
+    f"avg({c}) AS m_{c}, CASE WHEN stddev_pop({c}) IS NULL OR stddev_pop({c}) = 0 THEN 1.0 "
+    f"ELSE stddev_pop({c}) END AS s_{c}"
+    for c in FEATURES
+) + " FROM split WHERE split = 'train')\nSELECT order_id, order_item_id, split, " + ", ".join(
+    f"({c} - m_{c}) / s_{c} AS z_{c}" for c in FEATURES
+) + ", avg_review_score AS label FROM split JOIN stats ON TRUE"

@@ -374,3 +374,86 @@ SELECT 'category_names' AS table_name, (SELECT count(*) FROM category_names) AS
        (SELECT count(*) FROM (SELECT DISTINCT * FROM category_names)) AS distinct_rows
 )
 """
+
+
+def _on_master(body: str) -> str:
+    from marketlens.operators.masters import ITEM_MASTER_SQL
+
+    return f"WITH item_master AS MATERIALIZED ({ITEM_MASTER_SQL})\n{body}"
+
+
+def _numeric():
+    from marketlens.operators.masters import ITEM_MASTER_NUMERIC
+
+    return ITEM_MASTER_NUMERIC
+
+
+def _all_columns():
+    from marketlens.operators.masters import ITEM_MASTER_COLUMNS
+
+    return ITEM_MASTER_COLUMNS
+
+
+# Reference SQL (DuckDB) of the item-master profiles.
+NULL_PROFILE_SQL = _on_master(
+    "SELECT column_name, null_count, null_count * 100.0 / (SELECT count(*) FROM item_master) "
+    "AS null_percent FROM (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM item_master"
+        for c in _all_columns()
+    )
+    + ")"
+)
+
+DESCRIBE_NUMERIC_SQL = _on_master(
+    "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, "
+        f"CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS p25, "
+        f"quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75, "
+        f"CAST(max({c}) AS DOUBLE) AS max FROM item_master"
+        for c in _numeric()
+    )
+)
+
+_INT_COLUMNS = ("is_delivered_clean", "is_completed_order", "is_late_delivery", "is_expensive_item")
+_BIGINT_COLUMNS = (
+    "delivery_time_days", "customer_zip_code_prefix", "order_item_id", "order_item_count",
+    "distinct_products", "distinct_sellers", "payment_row_count", "payment_method_count",
+    "credit_card_payment_rows", "full_payment_rows", "review_row_count", "negative_review_count",
+    "delivery_delay_vs_estimate_days", "actual_delivery_days",
+)
+
+
+def _narrow_sql(c: str) -> str:
+    if c in _INT_COLUMNS or c in _BIGINT_COLUMNS:
+        t = "int" if c in _INT_COLUMNS else "bigint"
+        return (
+            f"SELECT '{c}' AS column_name, '{t}' AS from_type, CASE WHEN count({c}) = 0 THEN '{t}' "
+            f"WHEN min({c}) >= -2147483648 AND max({c}) <= 2147483647 THEN 'int' ELSE 'bigint' END "
+            f"AS to_type FROM item_master"
+        )
+    return (
+        f"SELECT '{c}' AS column_name, 'double' AS from_type, CASE WHEN count({c}) = 0 THEN 'double' "
+        f"WHEN bool_and({c} = round_even({c}, 0)) THEN 'bigint' ELSE 'float' END AS to_type "
+        f"FROM item_master"
+    )
+
+
+NARROW_TYPES_SQL = _on_master("\nUNION ALL\n".join(_narrow_sql(c) for c in _numeric()))
+
+BOX_STATS_SQL = _on_master("""
+, v AS (
+  SELECT dominant_payment_type, total_payment_value AS x FROM item_master
+  WHERE dominant_payment_type IS NOT NULL AND total_payment_value IS NOT NULL
+), q AS (
+  SELECT dominant_payment_type, count(*) AS n, quantile_cont(x, 0.25) AS q1,
+         quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3
+  FROM v GROUP BY dominant_payment_type
+)
+SELECT q.dominant_payment_type, n, q1, median, q3, q3 - q1 AS iqr,
+       least(min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)), q1) AS lower_whisker,
+       greatest(max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)), q3) AS upper_whisker,
+       count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM q JOIN v USING (dominant_payment_type)
+GROUP BY q.dominant_payment_type, n, q1, median, q3
+""")

@@ -440,3 +440,17 @@ SELECT * FROM (
 ) WHERE rank <= 10
 """
 )
+
+LEADERS_SQL = _on_master(
+    ", c AS ("
+    + "\nUNION ALL\n".join(
+        f"SELECT '{m}' AS measure, CAST({c} AS VARCHAR) AS value, count(*) AS row_count "
+        f"FROM item_master WHERE {c} IS NOT NULL GROUP BY {c}"
+        for m, c in LEADER_COLUMNS
+    )
+    + "), top AS (SELECT measure, first(value ORDER BY row_count DESC, value) AS value, "
+    "max(row_count) AS row_count FROM c GROUP BY measure), names AS ("
+    + " UNION ALL ".join(f"SELECT '{m}' AS measure" for m, _ in LEADER_COLUMNS)
+    + ")\nSELECT names.measure, top.value, coalesce(top.row_count, 0) AS row_count "
+    "FROM names LEFT JOIN top USING (measure)"
+)

@@ -30,6 +30,16 @@ def _sum_or_zero(col: str) -> Column:
     return F.coalesce(F.sum(col), F.lit(0))
 
 
+# Money is accumulated as decimals, so a total or mean is the correctly
+# rounded exact value whatever order partitions are combined in; equal
+# inputs always give equal outputs (which ranks and groupings rely on).
+_MONEY = "decimal(38,12)"
+
+
+def _money(col: str) -> Column:
+    return F.col(col).try_cast(_MONEY)
+
+
 def item_rollup_columns(window: WindowSpec | None = None) -> dict[str, Column]:
     """Aggregates of ``item_rollup`` by output name, over ``window`` when given."""
 
@@ -40,10 +50,14 @@ def item_rollup_columns(window: WindowSpec | None = None) -> dict[str, Column]:
         "order_item_count": agg(F.count("order_item_id")),
         "distinct_products": F.size(agg(F.collect_set("product_id"))).cast("bigint"),
         "distinct_sellers": F.size(agg(F.collect_set("seller_id"))).cast("bigint"),
-        "order_items_total_value": F.coalesce(agg(F.sum("item_total_value")), F.lit(0.0)),
-        "order_items_total_freight": F.coalesce(agg(F.sum("freight_value")), F.lit(0.0)),
-        "average_item_price": agg(F.avg("price")),
-        "average_item_freight": agg(F.avg("freight_value")),
+        "order_items_total_value": F.coalesce(
+            agg(F.sum(_money("item_total_value"))).cast("double"), F.lit(0.0)
+        ),
+        "order_items_total_freight": F.coalesce(
+            agg(F.sum(_money("freight_value"))).cast("double"), F.lit(0.0)
+        ),
+        "average_item_price": agg(F.avg(_money("price"))).cast("double"),
+        "average_item_freight": agg(F.avg(_money("freight_value"))).cast("double"),
         "max_item_price": agg(F.max("price")),
         "min_item_price": agg(F.min("price")),
     }
@@ -75,12 +89,14 @@ def payment_rollup(payments: DataFrame) -> DataFrame:
         payments.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(
-            F.coalesce(F.sum("payment_value"), F.lit(0.0)).alias("total_payment_value"),
+            F.coalesce(F.sum(_money("payment_value")).cast("double"), F.lit(0.0))
+            .alias("total_payment_value"),
             F.count(F.lit(1)).alias("payment_row_count"),
             F.size(F.collect_set("payment_type")).cast("bigint").alias("payment_method_count"),
             group_mode("payment_type").alias("dominant_payment_type"),
             F.avg("payment_installments").alias("average_payment_installments"),
-            F.avg("payment_value_per_installment").alias("average_payment_value_per_installment"),
+            F.avg(_money("payment_value_per_installment")).cast("double")
+            .alias("average_payment_value_per_installment"),
             _sum_or_zero("is_credit_card").cast("bigint").alias("credit_card_payment_rows"),
             _sum_or_zero("is_full_payment").cast("bigint").alias("full_payment_rows"),
         )
@@ -109,9 +125,10 @@ def review_rollup(reviews: DataFrame) -> DataFrame:
 ITEM_ROLLUP_SQL = """
 SELECT order_id, count(order_item_id) AS order_item_count,
        count(DISTINCT product_id) AS distinct_products, count(DISTINCT seller_id) AS distinct_sellers,
-       coalesce(sum(item_total_value), 0) AS order_items_total_value,
-       coalesce(sum(freight_value), 0) AS order_items_total_freight,
-       avg(price) AS average_item_price, avg(freight_value) AS average_item_freight,
+       coalesce(CAST(sum(CAST(item_total_value AS DECIMAL(38, 12))) AS DOUBLE), 0) AS order_items_total_value,
+       coalesce(CAST(sum(CAST(freight_value AS DECIMAL(38, 12))) AS DOUBLE), 0) AS order_items_total_freight,
+       CAST(avg(CAST(price AS DECIMAL(38, 12))) AS DOUBLE) AS average_item_price,
+       CAST(avg(CAST(freight_value AS DECIMAL(38, 12))) AS DOUBLE) AS average_item_freight,
        max(price) AS max_item_price, min(price) AS min_item_price
 FROM {source} WHERE order_id IS NOT NULL GROUP BY order_id
 """
@@ -121,10 +138,12 @@ SELECT a.order_id, total_payment_value, payment_row_count, payment_method_count,
        m.dominant_payment_type, average_payment_installments, average_payment_value_per_installment,
        credit_card_payment_rows, full_payment_rows
 FROM (
-  SELECT order_id, coalesce(sum(payment_value), 0) AS total_payment_value,
+  SELECT order_id,
+         coalesce(CAST(sum(CAST(payment_value AS DECIMAL(38, 12))) AS DOUBLE), 0) AS total_payment_value,
          count(*) AS payment_row_count, count(DISTINCT payment_type) AS payment_method_count,
          avg(payment_installments) AS average_payment_installments,
-         avg(payment_value_per_installment) AS average_payment_value_per_installment,
+         CAST(avg(CAST(payment_value_per_installment AS DECIMAL(38, 12))) AS DOUBLE)
+           AS average_payment_value_per_installment,
          CAST(coalesce(sum(is_credit_card), 0) AS BIGINT) AS credit_card_payment_rows,
          CAST(coalesce(sum(is_full_payment), 0) AS BIGINT) AS full_payment_rows
   FROM {source} WHERE order_id IS NOT NULL GROUP BY order_id

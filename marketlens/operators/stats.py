@@ -448,3 +448,91 @@ def qq_points(df: DataFrame, columns: Sequence[str] = SCREEN_MEASURES, cap: int
         "slope double, intercept double, r double",
     )
     return out.orderBy("_pos", "i").drop("_pos")
+
+
+# Reference SQL (DuckDB) of the correlations, trend line and crosstabs.
+def _on_master(body: str) -> str:
+    from marketlens.operators.masters import ITEM_MASTER_SQL
+
+    return f"WITH item_master AS MATERIALIZED ({ITEM_MASTER_SQL})\n{body}"
+
+
+def _on_detail(body: str) -> str:
+    from marketlens.operators.masters import DETAIL_MASTER_SQL
+
+    return f"WITH detail AS MATERIALIZED ({DETAIL_MASTER_SQL})\n{body}"
+
+
+def _pearson_pair_sql(x: str, y: str, i: int, j: int) -> str:
+    return (
+        f"SELECT '{x}' AS col_x, '{y}' AS col_y, {i} AS _i, {j} AS _j, "
+        f"regr_count({y}, {x}) AS n, CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0 "
+        f"AND regr_syy({y}, {x}) > 0 THEN greatest(-1.0, least(1.0, regr_sxy({y}, {x}) / "
+        f"sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})))) END AS r FROM item_master"
+    )
+
+
+PEARSON_MATRIX_SQL = _on_master(
+    "SELECT col_x, col_y, n, r FROM (\n"
+    + "\nUNION ALL\n".join(
+        _pearson_pair_sql(x, y, i, j)
+        for i, x in enumerate(KEY_MEASURES) for j, y in enumerate(KEY_MEASURES)
+    )
+    + "\n) ORDER BY _i, _j"
+)
+
+STRONG_PAIRS_SQL = _on_master(
+    "SELECT col_x, col_y, r FROM (\n"
+    + "\nUNION ALL\n".join(
+        _pearson_pair_sql(x, y, i, j)
+        for i, x in enumerate(KEY_MEASURES) for j, y in enumerate(KEY_MEASURES) if i < j
+    )
+    + "\n) WHERE abs(r) > 0.5"
+)
+
+
+def _spearman_pair_sql(x: str, y: str) -> str:
+    def rank(c: str) -> str:
+        return f"(rank() OVER (ORDER BY {c}) + (count(*) OVER (PARTITION BY {c}) - 1) / 2.0)"
+
+    return f"""SELECT '{x}' AS col_x, '{y}' AS col_y, count(*) AS n,
+  CASE WHEN count(*) >= 2 AND var_pop(rx) > 0 AND var_pop(ry) > 0
+       THEN greatest(-1.0, least(1.0, regr_sxy(ry, rx) / sqrt(regr_sxx(ry, rx) * regr_syy(ry, rx)))) END AS r
+FROM (SELECT {rank(f'CAST({x} AS DOUBLE)')} AS rx, {rank(f'CAST({y} AS DOUBLE)')} AS ry
+      FROM item_master WHERE {x} IS NOT NULL AND {y} IS NOT NULL)"""
+
+
+SPEARMAN_MATRIX_SQL = _on_master(
+    "\nUNION ALL\n".join(_spearman_pair_sql(x, y) for x in KEY_MEASURES for y in KEY_MEASURES)
+)
+
+TREND_LINE_SQL = _on_master("""
+SELECT regr_count(avg_review_score, delivery_time_days) AS n,
+       CASE WHEN regr_count(avg_review_score, delivery_time_days) >= 2
+             AND regr_sxx(avg_review_score, delivery_time_days) > 0
+            THEN regr_sxy(avg_review_score, delivery_time_days) / regr_sxx(avg_review_score, delivery_time_days)
+       END AS slope,
+       CASE WHEN regr_count(avg_review_score, delivery_time_days) >= 2
+             AND regr_sxx(avg_review_score, delivery_time_days) > 0
+            THEN regr_avgy(avg_review_score, delivery_time_days)
+                 - regr_sxy(avg_review_score, delivery_time_days) / regr_sxx(avg_review_score, delivery_time_days)
+                 * regr_avgx(avg_review_score, delivery_time_days)
+       END AS intercept
+FROM item_master WHERE delivery_time_days > 0 AND avg_review_score > 0
+""")
+
+_CELLS = """
+, rows AS (SELECT payment_type, sentiment FROM detail
+           WHERE payment_type IS NOT NULL AND sentiment IS NOT NULL),
+p AS (SELECT DISTINCT payment_type FROM rows), s AS (SELECT DISTINCT sentiment FROM rows),
+counts AS (SELECT payment_type, sentiment, count(*) AS n FROM rows GROUP BY ALL),
+cells AS (
+  SELECT p.payment_type, s.sentiment, coalesce(counts.n, 0) AS row_count
+  FROM p JOIN s ON TRUE LEFT JOIN counts USING (payment_type, sentiment)
+)
+"""
+
+PAYMENT_SENTIMENT_CROSSTAB_SQL = _on_detail(_CELLS + "SELECT * FROM cells")
+CROSSTAB_SHARES_SQL = _on_detail(
+    _CELLS + "SELECT *, row_count / sum(row_count) OVER (PARTITION BY payment_type) AS share FROM cells"
+)

@@ -114,6 +114,20 @@ def sample_rows(spark: SparkSession, data_dir: str, n: int = 5000) -> DataFrame:
     )
 
 
+def _sample_rows_sql() -> str:
+    from marketlens.operators.cleaning import CLEAN_ORDER_LINES_SQL
+
+    h = "CAST(('0x' || substr(md5('42:' || order_id || ':' || CAST(order_item_id AS VARCHAR)), 1, 8)) AS BIGINT)"
+    return (
+        f"SELECT *, {h} AS sample_hash FROM ({CLEAN_ORDER_LINES_SQL}) "
+        "ORDER BY sample_hash, order_id, order_item_id LIMIT 5000"
+    )
+
+
+# Reference SQL (DuckDB) of ``sample_rows``.
+SAMPLE_ROWS_SQL = _sample_rows_sql()
+
+
 # --- profiles --------------------------------------------------------------
 
 

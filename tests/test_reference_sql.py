@@ -11,11 +11,12 @@ from marketlens.operators.cleaning import (
     CLEAN_SELLERS_SQL,
     CLEAN_TRANSLATION_SQL,
 )
-from marketlens.operators import dashboard, reports
+from marketlens.operators import dashboard, models, profiling, reports, stats
 from marketlens.operators.cleaning import CLEAN_ORDERS_SQL, CLEAN_PRODUCTS_SQL, CLEAN_REVIEWS_SQL
-from marketlens.operators.masters import BI_TABLE_SQL, ITEM_MASTER_SQL
+from marketlens.operators.masters import BI_TABLE_SQL, DETAIL_MASTER_SQL, ITEM_MASTER_SQL
 from marketlens.operators.profiling import DUPLICATE_COUNT_SQL
 from marketlens.plans import jobs
+from marketlens.plans.jobs import SAMPLE_ROWS_SQL
 from marketlens.sources.schemas import RAW_TABLES
 
 CASES = {
@@ -52,6 +53,21 @@ CASES = {
     "sentiment_mix": dashboard.SENTIMENT_MIX_SQL,
     "delivery_report": dashboard.DELIVERY_REPORT_FULL_SQL,
     "dashboard_slice": dashboard.DASHBOARD_SLICE_SQL,
+    "detail_master_build": DETAIL_MASTER_SQL,
+    "null_profile": profiling.NULL_PROFILE_SQL,
+    "describe_numeric": profiling.DESCRIBE_NUMERIC_SQL,
+    "narrow_types": profiling.NARROW_TYPES_SQL,
+    "box_stats": profiling.BOX_STATS_SQL,
+    "pearson_matrix": stats.PEARSON_MATRIX_SQL,
+    "spearman_matrix": stats.SPEARMAN_MATRIX_SQL,
+    "strong_pairs": stats.STRONG_PAIRS_SQL,
+    "trend_line": stats.TREND_LINE_SQL,
+    "payment_sentiment_crosstab": stats.PAYMENT_SENTIMENT_CROSSTAB_SQL,
+    "crosstab_shares": stats.CROSSTAB_SHARES_SQL,
+    "holdout_split": models.HOLDOUT_SPLIT_SQL,
+    "standardize_features": models.STANDARDIZE_FEATURES_SQL,
+    "sample_rows": SAMPLE_ROWS_SQL,
+    "leaders": reports.LEADERS_SQL,
 }
 
 
