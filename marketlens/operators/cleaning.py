@@ -6,6 +6,10 @@ Step order is part of the result: orders, lines, products,
 payments and reviews are deduplicated after their changes; customers,
 sellers, the category lookup and geolocation before normalizing text, so raw
 rows that differed only in case or spacing stay separate.
+
+Repeat removal hashes every column, so even a key holding a large share of
+the rows spreads evenly over tasks; later joins on a key use the planner's
+own shuffles, which adaptive execution can split when a key is hot.
 """
 
 from __future__ import annotations
@@ -45,19 +49,6 @@ def _prepare(df: DataFrame, table: str) -> DataFrame:
     return df
 
 
-def dedup_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Remove whole-row repeats after hash-partitioning by ``key``.
-
-    Equal rows share their key, so partitioning by the key alone already
-    co-locates repeats: the repeat removal adds no shuffle of its own, and the
-    output stays partitioned by the key for the joins, rollups and windows
-    that follow on it.
-    """
-    if key not in df.columns:
-        return df.dropDuplicates()
-    return df.repartition(key).dropDuplicates()
-
-
 def _col_or_null(df: DataFrame, name: str, dtype: str):
     return F.col(name) if name in df.columns else F.lit(None).cast(dtype)
 
@@ -78,7 +69,7 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     after a midnight estimate is late. Status text is kept as exported.
     Whole-row repeats are removed last.
     """
-    return dedup_by_key(order_features(orders), "order_id")
+    return order_features(orders).dropDuplicates()
 
 
 def order_features(orders: DataFrame) -> DataFrame:
@@ -135,7 +126,7 @@ def clean_order_lines(items: DataFrame) -> DataFrame:
             "is_expensive_item": flag(F.col("price") > threshold),
         },
     )
-    return dedup_by_key(df, "order_id")
+    return df.dropDuplicates()
 
 
 def clean_products(products: DataFrame) -> DataFrame:
@@ -181,7 +172,7 @@ def clean_products(products: DataFrame) -> DataFrame:
     else:
         volume = F.lit(None).cast("double")
     df = _replace(df, {"product_volume_cm3": volume})
-    return dedup_by_key(df, "product_id")
+    return df.dropDuplicates()
 
 
 def _clean_place(df: DataFrame, city: str, state: str, key: bool = True) -> DataFrame:
@@ -194,13 +185,13 @@ def _clean_place(df: DataFrame, city: str, state: str, key: bool = True) -> Data
 
 def clean_customers(customers: DataFrame) -> DataFrame:
     """Drop repeated rows, then normalize city and state and add ``state_city``."""
-    df = dedup_by_key(_prepare(customers, "customers"), "customer_id")
+    df = _prepare(customers, "customers").dropDuplicates()
     return _clean_place(df, "customer_city", "customer_state")
 
 
 def clean_sellers(sellers: DataFrame) -> DataFrame:
     """Drop repeated rows, then normalize city and state and add ``state_city``."""
-    df = dedup_by_key(_prepare(sellers, "sellers"), "seller_id")
+    df = _prepare(sellers, "sellers").dropDuplicates()
     return _clean_place(df, "seller_city", "seller_state")
 
 
@@ -230,7 +221,7 @@ def clean_payments(payments: DataFrame) -> DataFrame:
             "is_full_payment": flag(n == 1),
         },
     )
-    return dedup_by_key(df, "order_id")
+    return df.dropDuplicates()
 
 
 def clean_reviews(reviews: DataFrame) -> DataFrame:
@@ -259,12 +250,12 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
             "is_negative_review": flag(score <= 2),
         },
     )
-    return dedup_by_key(df, "order_id")
+    return df.dropDuplicates()
 
 
 def clean_translation(translation: DataFrame) -> DataFrame:
     """Drop repeated lookup rows, then normalize both category name columns."""
-    df = dedup_by_key(_prepare(translation, "translation"), "product_category_name")
+    df = _prepare(translation, "translation").dropDuplicates()
     return _replace(
         df,
         {

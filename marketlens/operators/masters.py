@@ -1,11 +1,12 @@
 """Wide analysis tables: the item master, the detail master and the BI table.
 
-Join plan. All ``order_id`` joins come first, so orders, lines, payments and
-reviews are each shuffled once by ``order_id`` and the joins between them
-reuse that partitioning; the line rollup rides on the same shuffle as a
-window. The customer join then shuffles by ``customer_id`` and the product
-join by ``product_id`` (a broadcast when Spark's size check allows; a
-popular product is split by adaptive skew handling otherwise).
+Join plan. All ``order_id`` joins come first, so the lines and the three
+per-order rollups meet orders on one ``order_id`` partitioning; the rollups
+are partially aggregated before their shuffle, so they add only small
+exchanges. The customer join then shuffles by ``customer_id`` and the
+product join by ``product_id``. Every join shuffle is the planner's own, so
+adaptive execution may broadcast a side that turns out small or split a hot
+key (one product or seller can hold a large share of the lines).
 
 Repeat removal. Every input is a set of distinct rows and each output row
 carries all columns of the rows it was built from, so two output rows can
@@ -27,9 +28,9 @@ from marketlens.functions.numeric import flag, round2, whole_days
 from marketlens.functions.text import strip_edges
 from marketlens.operators.rollups import (
     ITEM_ROLLUP_COLUMNS,
+    item_rollup,
     payment_rollup,
     review_rollup,
-    with_item_rollup,
 )
 
 ORDER_COLUMNS = (
@@ -111,9 +112,10 @@ def item_master(t: Mapping[str, DataFrame]) -> DataFrame:
     minus estimated) and ``actual_delivery_days`` (delivered minus purchase),
     negatives kept. Null join keys match nothing.
     """
-    orders, items = t["orders"], with_item_rollup(t["items"])
-    items = _suffix_clashes(orders, items, "order_id", "_item")
+    orders = t["orders"]
+    items = _suffix_clashes(orders, t["items"], "order_id", "_item")
     df = orders.join(items, "order_id", "inner")
+    df = df.join(item_rollup(t["items"]), "order_id", "left")
     df = df.join(payment_rollup(t["payments"]), "order_id", "left")
     df = df.join(review_rollup(t["reviews"]), "order_id", "left")
     customers = _distinct_lookup(t["customers"])

@@ -1,16 +1,16 @@
 """Per-order rollups of order lines, payments and reviews.
 
 Each rollup is one ``groupBy("order_id")`` with map-side partial
-aggregation, so only one partial row per order and partition is shuffled.
-Distinct counts use ``size(collect_set(...))``, which stays a single
-aggregate (no ``Expand``) and also works as a window function, letting the
-item master attach the line rollup without a second shuffle.
+aggregation, so only one partial row per order and partition is shuffled,
+and an order with a huge number of rows never has to sit in one task.
+Distinct products and sellers are exact two-level distinct counts (no
+per-order set is gathered); the payment-method count collects the set of
+payment types, which is bounded by the handful of types.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql.window import WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -40,47 +40,29 @@ def _money(col: str) -> Column:
     return F.col(col).try_cast(_MONEY)
 
 
-def item_rollup_columns(window: WindowSpec | None = None) -> dict[str, Column]:
-    """Aggregates of ``item_rollup`` by output name, over ``window`` when given."""
-
-    def agg(c: Column) -> Column:
-        return c.over(window) if window is not None else c
-
-    return {
-        "order_item_count": agg(F.count("order_item_id")),
-        "distinct_products": F.size(agg(F.collect_set("product_id"))).cast("bigint"),
-        "distinct_sellers": F.size(agg(F.collect_set("seller_id"))).cast("bigint"),
-        "order_items_total_value": F.coalesce(
-            agg(F.sum(_money("item_total_value"))).cast("double"), F.lit(0.0)
-        ),
-        "order_items_total_freight": F.coalesce(
-            agg(F.sum(_money("freight_value"))).cast("double"), F.lit(0.0)
-        ),
-        "average_item_price": agg(F.avg(_money("price"))).cast("double"),
-        "average_item_freight": agg(F.avg(_money("freight_value"))).cast("double"),
-        "max_item_price": agg(F.max("price")),
-        "min_item_price": agg(F.min("price")),
-    }
-
-
 def item_rollup(items: DataFrame) -> DataFrame:
     """Per order: line count, distinct products and sellers, totals and price statistics.
 
     Input is cleaned order lines; ``order_items_total_value`` already includes
     freight.
     """
-    aggs = [c.alias(n) for n, c in item_rollup_columns().items()]
-    return items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(*aggs)
-
-
-def with_item_rollup(items: DataFrame) -> DataFrame:
-    """Cleaned order lines with their order's ``item_rollup`` columns attached.
-
-    Computed as windows partitioned by ``order_id``, which share the shuffle
-    that the join to orders needs anyway.
-    """
-    w = Window.partitionBy("order_id")
-    return items.select("*", *[c.alias(n) for n, c in item_rollup_columns(w).items()])
+    return (
+        items.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.count("order_item_id").alias("order_item_count"),
+            F.count_distinct("product_id").alias("distinct_products"),
+            F.count_distinct("seller_id").alias("distinct_sellers"),
+            F.coalesce(F.sum(_money("item_total_value")).cast("double"), F.lit(0.0))
+            .alias("order_items_total_value"),
+            F.coalesce(F.sum(_money("freight_value")).cast("double"), F.lit(0.0))
+            .alias("order_items_total_freight"),
+            F.avg(_money("price")).cast("double").alias("average_item_price"),
+            F.avg(_money("freight_value")).cast("double").alias("average_item_freight"),
+            F.max("price").alias("max_item_price"),
+            F.min("price").alias("min_item_price"),
+        )
+    )
 
 
 def payment_rollup(payments: DataFrame) -> DataFrame:
