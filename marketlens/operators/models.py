@@ -94,13 +94,21 @@ def _empty_coefficients(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], COEFFICIENT_SCHEMA)
 
 
+def _row_counts(scaled: DataFrame) -> tuple[int, int]:
+    """All rows and training rows, from one pass."""
+    row = scaled.agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("split") == "train").alias("n_train")
+    ).first()
+    return int(row["n"]), int(row["n_train"])
+
+
 def fit_linear(scaled: DataFrame, label: str, features: Sequence[str] = FEATURES, min_rows: int = MIN_ROWS) -> DataFrame:
     """OLS with intercept on the training rows; five coefficient rows, or none below ``min_rows``."""
     spark = scaled.sparkSession
-    if scaled.count() <= min_rows:
+    n_rows, n_train = _row_counts(scaled)
+    if n_rows <= min_rows:
         return _empty_coefficients(spark)
     train = _vectors(scaled.where(F.col("split") == "train"), features)
-    n_train = train.count()
     lr = LinearRegression(
         featuresCol="_features", labelCol=label, fitIntercept=True, regParam=0.0,
         elasticNetParam=0.0, standardization=False, solver="normal",
@@ -117,13 +125,13 @@ def fit_logistic(scaled: DataFrame, label: str, features: Sequence[str] = FEATUR
     same minimizer.
     """
     spark = scaled.sparkSession
-    if scaled.count() <= min_rows:
+    n_rows, n_train = _row_counts(scaled)
+    if n_rows <= min_rows:
         return _empty_coefficients(spark)
     train = _vectors(scaled.where(F.col("split") == "train"), features)
-    n_train = train.count()
     lr = LogisticRegression(
         featuresCol="_features", labelCol=label, fitIntercept=True, regParam=1.0 / n_train,
-        elasticNetParam=0.0, standardization=False, maxIter=1000, tol=1e-12,
+        elasticNetParam=0.0, standardization=False, maxIter=500, tol=1e-10,
     )
     model = lr.fit(train.withColumn(label, F.col(label).cast("double")))
     values = [model.intercept, *model.coefficients.toArray().tolist()]

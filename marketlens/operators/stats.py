@@ -134,12 +134,16 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str] = KEY_MEASURES) -> Dat
         .where(F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y"))
     )
     cells = long.groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("c"))
-    rx = midranks(cells.groupBy("pair", "x").agg(F.sum("c").alias("n")), ["pair"], "x")
-    ry = midranks(cells.groupBy("pair", "y").agg(F.sum("c").alias("n")), ["pair"], "y")
-    ranked = (
-        cells.join(rx.select("pair", "x", F.col("midrank").alias("rx")), ["pair", "x"])
-        .join(ry.select("pair", "y", F.col("midrank").alias("ry")), ["pair", "y"])
+    # Both sides of every pair are ranked in one pass, keyed by (pair, side).
+    sides = cells.select("pair", F.lit(0).alias("side"), F.col("x").alias("v"), "c").unionByName(
+        cells.select("pair", F.lit(1).alias("side"), F.col("y").alias("v"), "c")
     )
+    ranks = midranks(
+        sides.groupBy("pair", "side", "v").agg(F.sum("c").alias("n")), ["pair", "side"], "v"
+    )
+    rx = ranks.where(F.col("side") == 0).select("pair", F.col("v").alias("x"), F.col("midrank").alias("rx"))
+    ry = ranks.where(F.col("side") == 1).select("pair", F.col("v").alias("y"), F.col("midrank").alias("ry"))
+    ranked = cells.join(rx, ["pair", "x"]).join(ry, ["pair", "y"])
     totals = cells.groupBy("pair").agg(F.sum("c").alias("_n"))
     ranked = ranked.join(F.broadcast(totals), "pair")
     mean = (F.col("_n") + 1) / 2.0
