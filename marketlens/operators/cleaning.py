@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.numeric import flag, whole_days
 from marketlens.functions.parse import nan_to_null, parse_decimal, parse_timestamp
 from marketlens.functions.text import normalize_text, state_city_key
-from marketlens.operators.ranks import exact_quantiles
+from marketlens.operators.basic import impute_median, quantile_flag
 from marketlens.sources.schemas import RAW_TABLES
 from marketlens.sources.tables import normalize_headers, require_columns
 
@@ -117,15 +117,14 @@ def clean_order_lines(items: DataFrame) -> DataFrame:
     if "order_item_id" in df.columns:
         new["order_item_id"] = F.col("order_item_id").try_cast("bigint")
     df = _replace(df, new)
-    threshold = exact_quantiles(df, "price", {"threshold": EXPENSIVE_QUANTILE}).scalar()
     df = _replace(
         df,
         {
             "item_total_value": F.coalesce(F.col("price"), F.lit(0.0))
             + F.coalesce(F.col("freight_value"), F.lit(0.0)),
-            "is_expensive_item": flag(F.col("price") > threshold),
         },
     )
+    df = quantile_flag(df, "price", EXPENSIVE_QUANTILE, "is_expensive_item")
     return df.dropDuplicates()
 
 
@@ -148,22 +147,7 @@ def clean_products(products: DataFrame) -> DataFrame:
             **{c: nan_to_null(c) for c in measures},
         },
     )
-    if measures:
-        # Medians of all measures in one job over a (measure, value) long form;
-        # each median is attached back as a scalar subquery.
-        long = df.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("_m"), F.col(c).alias("_x")) for c in measures])
-            ).alias("_kv")
-        ).select("_kv._m", "_kv._x")
-        medians = exact_quantiles(long, "_x", {"_median": 0.5}, keys=["_m"])
-        row = medians.agg(
-            F.struct(*[F.max(F.when(F.col("_m") == c, F.col("_median"))).alias(c) for c in measures])
-        ).scalar()
-        # One subquery reference; the fills then read its fields.
-        df = df.withColumn("_medians", row)
-        df = _replace(df, {c: F.coalesce(F.col(c), F.col("_medians")[c]) for c in measures})
-        df = df.drop("_medians")
+    df = impute_median(df, measures)
     dims = ("product_length_cm", "product_height_cm", "product_width_cm")
     if all(c in df.columns for c in dims):
         volume = F.lit(1.0)
