@@ -26,10 +26,25 @@ def _ranked(df: DataFrame, measure: str, key: str, rank_name: str) -> DataFrame:
     return df.withColumn(rank_name, F.row_number().over(w).cast("int"))
 
 
-def state_report(master: DataFrame) -> DataFrame:
-    """Per customer state: rows, average and total order payment, score and delivery days."""
+def _order_grain(master: DataFrame, key: str) -> DataFrame:
+    """One row per (key, order): order-level measures taken once, not once per line."""
+    return master.where(F.col(key).isNotNull()).groupBy(key, "order_id").agg(
+        F.max("total_payment_value").alias("total_payment_value"),
+        F.max("avg_review_score").alias("avg_review_score"),
+        F.max("delivery_time_days").alias("delivery_time_days"),
+    )
+
+
+def state_report(master: DataFrame, grain: str = "row") -> DataFrame:
+    """Per customer state: rows, average and total order payment, score and delivery days.
+
+    ``grain="row"`` counts item rows and adds each order's payment once per
+    line (the reporting convention); ``grain="order"`` counts each order
+    once and adds its payment once.
+    """
+    rows = _order_grain(master, "customer_state") if grain == "order" else master
     grouped = (
-        master.where(F.col("customer_state").isNotNull())
+        rows.where(F.col("customer_state").isNotNull())
         .groupBy("customer_state")
         .agg(
             F.count(F.lit(1)).alias("order_count"),
@@ -102,15 +117,17 @@ def hour_counts(master: DataFrame) -> DataFrame:
     )
 
 
-def customer_profile(master: DataFrame) -> DataFrame:
+def customer_profile(master: DataFrame, grain: str = "row") -> DataFrame:
     """Per person (``customer_unique_id``): rows, distinct orders, spend and means.
 
     ``distinct_orders`` is an exact distinct count planned as a two-level
     aggregate, so a person with a huge share of rows is still spread over
-    many tasks.
+    many tasks. ``grain="order"`` first reduces to one row per order, so
+    ``order_count`` counts orders and spend adds each payment once.
     """
+    rows = _order_grain(master, "customer_unique_id") if grain == "order" else master
     return (
-        master.where(F.col("customer_unique_id").isNotNull())
+        rows.where(F.col("customer_unique_id").isNotNull())
         .groupBy("customer_unique_id")
         .agg(
             F.count(F.lit(1)).alias("order_count"),

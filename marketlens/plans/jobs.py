@@ -193,6 +193,16 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reports ---------------------------------------------------------------
 
 
+def seller_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: lines, orders, item revenue, freight, late share and share of all lines."""
+    from marketlens.operators.sellers import seller_report as _seller_report
+
+    return _seller_report(
+        clean_table(spark, data_dir, "items"), clean_table(spark, data_dir, "orders"),
+        clean_table(spark, data_dir, "sellers"),
+    )
+
+
 def leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.leaders(_master(spark, data_dir))
 

@@ -66,3 +66,21 @@ def test_row_and_order_grain_revenue(spark):
     assert (o.total_revenue, o.total_revenue_orders, o.total_orders) == (330.0, 165.0, 1)
     rate = reports.repeat_rate(reports.customer_profile(m)).first()
     assert (rate.repeat_customers, rate.repeat_customers_orders) == (1, 0)
+
+
+def test_order_grain_counts_each_order_once(spark):
+    m = item_master(_tables(spark))
+    row = reports.state_report(m, grain="order").first()
+    assert (row.order_count, row.total_revenue) == (1, 165.0)
+    assert reports.state_report(m).first().total_revenue == 330.0
+
+
+def test_seller_report(spark):
+    from marketlens.operators.sellers import seller_report
+    from marketlens.sources.schemas import SELLERS
+
+    t = _tables(spark)
+    sellers = cleaning.clean_sellers(spark.createDataFrame([("s1", 1, "Rio ", "RJ")], SELLERS))
+    r = seller_report(t["items"], t["orders"], sellers).first()
+    assert (r.seller_id, r.line_count, r.order_count, r.item_revenue) == ("s1", 2, 1, 150.0)
+    assert (r.seller_state, r.pct_late, r.line_share) == ("rj", 0.0, 100.0)
