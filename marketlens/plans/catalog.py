@@ -1,9 +1,8 @@
 """Derived tables of one input folder, built once per Spark session.
 
-The cleaned tables are cheap lazy projections of the raw scans. The wide
-tables (item master, detail master, BI table) are expensive joins that many
-reports read, so each is written once as Parquet under the session's
-checkpoint folder (``spark.checkpoint.dir``) and read back. That cuts the
+The cleaned tables and the wide tables (item master, detail master, BI
+table) are each written once as Parquet under the session's checkpoint
+folder (``spark.checkpoint.dir``) and read back by every later job. That cuts the
 lineage: a lost executor re-reads the written table instead of re-running
 the joins, and every report scans only the columns it needs.
 """
@@ -79,8 +78,19 @@ def memo_value(spark: SparkSession, data_dir: str, name: str, build):
 
 
 def clean_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One cleaned table (``orders``, ``items``, ...) as a lazy plan over the raw scan."""
-    return CLEANERS[table](read_raw_table(spark, data_dir, table))
+    """One cleaned table (``orders``, ``items``, ...), written once per session.
+
+    Cleaning takes a global percentile, medians and a repeat-removal shuffle;
+    every later reader (both masters, rollups, samples) scans the written
+    table instead of repeating that work.
+    """
+    return memo(
+        spark, data_dir, f"clean_{table}",
+        lambda: materialize(
+            spark, CLEANERS[table](read_raw_table(spark, data_dir, table)),
+            f"clean_{table}-{uuid.uuid4().hex}",
+        ),
+    )
 
 
 def clean_tables(spark: SparkSession, data_dir: str, tables=MASTER_INPUTS) -> dict[str, DataFrame]:
