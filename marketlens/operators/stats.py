@@ -124,10 +124,12 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str] = KEY_MEASURES) -> Dat
     Pearson correlation of the ranks, centred on the exact mean rank.
     """
     pairs = _pairs(columns)
+    # A column against itself needs no ranks: r is 1 when it varies.
+    off = [k for k, (i, j) in enumerate(pairs) if i != j]
     items = F.array(
-        *[F.struct(F.lit(k).alias("pair"), F.col(columns[i]).cast("double").alias("x"),
-                   F.col(columns[j]).cast("double").alias("y"))
-          for k, (i, j) in enumerate(pairs)]
+        *[F.struct(F.lit(k).alias("pair"), F.col(columns[pairs[k][0]]).cast("double").alias("x"),
+                   F.col(columns[pairs[k][1]]).cast("double").alias("y"))
+          for k in off]
     )
     long = (
         df.select(F.explode(items).alias("_p")).select("_p.*")
@@ -154,15 +156,30 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str] = KEY_MEASURES) -> Dat
         F.sum(c * dx * dx).alias("sxx"),
         F.sum(c * dy * dy).alias("syy"),
     )
+    diag_stats = []
+    for i, c in enumerate(columns):
+        x = F.col(c).cast("double")
+        x = F.when(~F.isnan(x), x)
+        diag_stats += [F.count(x).alias(f"n_{i}"), (F.min(x) < F.max(x)).alias(f"v_{i}")]
+    diag_row = df.agg(*diag_stats)
+    diagonal = diag_row.select(
+        F.explode(
+            F.array(
+                *[F.struct(F.lit(i).alias("_i"), F.lit(i).alias("_j"), F.col(f"n_{i}").alias("n"),
+                           F.when((F.col(f"n_{i}") >= 2) & F.col(f"v_{i}"), F.lit(1.0)).alias("r"))
+                  for i in range(len(columns))]
+            )
+        ).alias("_d")
+    ).select("_d.*")
     index = df.sparkSession.createDataFrame(
-        [(k, i, j) for k, (i, j) in enumerate(pairs)], "pair int, _i int, _j int"
+        [(k, pairs[k][0], pairs[k][1]) for k in off], "pair int, _i int, _j int"
     )
     upper = index.join(stats, "pair", "left").select(
         "_i", "_j",
         F.coalesce(F.col("n"), F.lit(0)).alias("n"),
         F.when(F.col("n") >= 2, _corr(F.col("sxy"), F.col("sxx"), F.col("syy"))).alias("r"),
     )
-    return _mirror(upper, columns)
+    return _mirror(upper.unionByName(diagonal.select("_i", "_j", "n", "r")), columns)
 
 
 def strong_pairs(matrix: DataFrame, columns: Sequence[str] = KEY_MEASURES, cutoff: float = 0.5) -> DataFrame:
