@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,17 +47,31 @@ def etl_run(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     return profiling.table_summary(written)
 
 
-def _write_all(spark: SparkSession, results: Mapping[str, Callable[[], DataFrame]], out_dir: str) -> DataFrame:
-    rows = []
-    for name, build in results.items():
+def _write_all(
+    spark: SparkSession, results: Mapping[str, Callable[[], DataFrame]], out_dir: str,
+    parallel: int = 4,
+) -> DataFrame:
+    """Write every result under ``out_dir``, several Spark jobs at a time; return the manifest.
+
+    The results are independent, so their jobs are submitted from a few
+    threads and share the cluster instead of running one after another.
+    """
+
+    def write(item):
+        name, build = item
         path = os.path.join(out_dir, name)
         build().write.mode("overwrite").parquet(path)
-        rows.append(
-            spark.read.parquet(path).agg(
-                F.lit(name).alias("result_name"), F.count(F.lit(1)).alias("row_count"),
-                F.lit(path).alias("path"),
-            )
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        written = list(pool.map(write, results.items()))
+    rows = [
+        spark.read.parquet(path).agg(
+            F.lit(name).alias("result_name"), F.count(F.lit(1)).alias("row_count"),
+            F.lit(path).alias("path"),
         )
+        for name, path in written
+    ]
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
@@ -109,15 +124,9 @@ def stats_run(spark: SparkSession, master: DataFrame, out_dir: str) -> DataFrame
         models.holdout_split(models.regression_rows(m)).withColumn("label", F.col("avg_review_score"))
     )
     sat = models.standardize(models.holdout_split(models.satisfaction_rows(m)))
-    coef: dict[str, DataFrame] = {}
-
-    def linear():
-        coef["linear"] = models.fit_linear(reg, "label")
-        return coef["linear"]
-
-    def logistic():
-        coef["logistic"] = models.fit_logistic(sat, "label")
-        return coef["logistic"]
+    # The fits are eager and small; do them first so every result below is independent.
+    linear = models.fit_linear(reg, "label")
+    logistic = models.fit_logistic(sat, "label")
 
     def screen():
         return stats.normality_screen(m)
@@ -126,7 +135,7 @@ def stats_run(spark: SparkSession, master: DataFrame, out_dir: str) -> DataFrame
         return stats.strong_pairs(stats.pearson_matrix(m))
 
     def metrics():
-        return models.regression_metrics(models.regression_residuals(reg, coef["linear"]))
+        return models.regression_metrics(models.regression_residuals(reg, linear))
 
     results = {
         "shape_stats": lambda: profiling.shape_stats(m),
@@ -145,11 +154,11 @@ def stats_run(spark: SparkSession, master: DataFrame, out_dir: str) -> DataFrame
             stats.keep_top_groups(m, "customer_state", 5).where(F.col("avg_review_score") > 0),
             "customer_state", "avg_review_score",
         ),
-        "review_score_regression": linear,
+        "review_score_regression": lambda: linear,
         "regression_metrics": metrics,
-        "satisfaction_logistic": logistic,
+        "satisfaction_logistic": lambda: logistic,
         "classification_report": lambda: models.classification_report(
-            models.satisfaction_scores(sat, coef["logistic"])
+            models.satisfaction_scores(sat, logistic)
         ),
         "findings_summary": lambda: findings_summary(screen(), pairs(), metrics()),
     }
