@@ -13,6 +13,7 @@ import os
 import tempfile
 import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,7 @@ from marketlens.sources.tables import read_raw_table
 
 _LOCK = threading.RLock()
 _BUILT: dict[tuple[str, str, str], DataFrame] = {}
+_KEY_LOCKS: dict[tuple[str, str, str], threading.RLock] = {}
 _RUN_DIRS: dict[str, str] = {}
 
 
@@ -64,9 +66,15 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def memo(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
-    """Build a derived frame of ``data_dir`` once per session and reuse it."""
+    """Build a derived frame of ``data_dir`` once per session and reuse it.
+
+    Each frame has its own lock, so different frames can be built at the same
+    time from several threads.
+    """
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), name)
     with _LOCK:
+        lock = _KEY_LOCKS.setdefault(key, threading.RLock())
+    with lock:
         if key not in _BUILT:
             _BUILT[key] = build()
         return _BUILT[key]
@@ -94,7 +102,11 @@ def clean_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def clean_tables(spark: SparkSession, data_dir: str, tables=MASTER_INPUTS) -> dict[str, DataFrame]:
-    return {t: clean_table(spark, data_dir, t) for t in tables}
+    """Several cleaned tables; the ones not yet written are written concurrently."""
+    tables = list(tables)
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        frames = list(pool.map(lambda t: clean_table(spark, data_dir, t), tables))
+    return dict(zip(tables, frames))
 
 
 def item_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
