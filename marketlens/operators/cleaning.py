@@ -434,3 +434,12 @@ SELECT DISTINCT *,
        CASE WHEN review_score <= 2 THEN 1 ELSE 0 END AS is_negative_review
 FROM r
 """
+
+CLEAN_GEOLOCATION_SQL = f"""
+SELECT geolocation_zip_code_prefix,
+       {_sql_num('geolocation_lat')} AS geolocation_lat,
+       {_sql_num('geolocation_lng')} AS geolocation_lng,
+       {_sql_norm('geolocation_city')} AS geolocation_city,
+       {_sql_norm('geolocation_state')} AS geolocation_state
+FROM (SELECT DISTINCT * FROM geo_points)
+"""

@@ -457,3 +457,91 @@ SELECT q.dominant_payment_type, n, q1, median, q3, q3 - q1 AS iqr,
 FROM q JOIN v USING (dominant_payment_type)
 GROUP BY q.dominant_payment_type, n, q1, median, q3
 """)
+
+SHAPE_STATS_SQL = _on_master(
+    "\nUNION ALL\n".join(
+        f"""SELECT '{c}' AS column_name, n,
+  CASE WHEN n > 0 AND m2 > 0 THEN m3 / pow(m2, 1.5) END AS skewness,
+  CASE WHEN n > 0 AND m2 > 0 THEN m4 / (m2 * m2) - 3 END AS kurtosis,
+  q75 - q25 AS iqr,
+  CASE WHEN n >= 2 AND mean <> 0 THEN sd / mean END AS cv
+FROM (
+  SELECT count(x) AS n, avg(x) AS mean, stddev_samp(x) AS sd,
+         avg(pow(x - mu, 2)) AS m2, avg(pow(x - mu, 3)) AS m3, avg(pow(x - mu, 4)) AS m4,
+         quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.75) AS q75
+  FROM (SELECT CAST({c} AS DOUBLE) AS x, avg(CAST({c} AS DOUBLE)) OVER () AS mu FROM item_master)
+)"""
+        for c in _numeric()
+    )
+)
+
+HISTOGRAM_SQL = _on_master(
+    "\nUNION ALL\n".join(
+        f"""SELECT * FROM (
+  WITH v AS (SELECT CAST({c} AS DOUBLE) AS x FROM item_master WHERE {c} IS NOT NULL),
+  r AS (
+    SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+           CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+    FROM v HAVING count(*) > 0
+  ),
+  b AS (SELECT lo, (hi - lo) / 50 AS w FROM r),
+  idx AS (
+    SELECT least(greatest(CAST(floor((x - lo) / w) AS INTEGER), 0), 49) AS i, x, lo, w FROM v, b
+  ),
+  fixed AS (
+    SELECT CASE WHEN i > 0 AND x < lo + i * w THEN i - 1
+                WHEN i < 49 AND x >= lo + (i + 1) * w THEN i + 1 ELSE i END AS bin
+    FROM idx
+  ),
+  counts AS (SELECT bin, count(*) AS n FROM fixed GROUP BY bin)
+  SELECT '{c}' AS column_name, CAST(g.bin AS INTEGER) AS bin, lo + g.bin * w AS bin_start,
+         lo + (g.bin + 1) * w AS bin_end, coalesce(counts.n, 0) AS row_count
+  FROM b, (SELECT range AS bin FROM range(50)) g LEFT JOIN counts ON counts.bin = g.bin
+)"""
+        for c in _numeric()
+    )
+)
+
+
+def _table_summary_sql() -> str:
+    from marketlens.operators import cleaning
+    from marketlens.operators.masters import (
+        CUSTOMER_COLUMNS,
+        ITEM_COLUMNS,
+        ITEM_MASTER_COLUMNS,
+        ITEM_MASTER_SQL,
+        ORDER_COLUMNS,
+        PAYMENT_COLUMNS,
+        PRODUCT_COLUMNS,
+        REVIEW_COLUMNS,
+    )
+
+    tables = [
+        ("orders", cleaning.CLEAN_ORDERS_SQL, ORDER_COLUMNS),
+        ("items", cleaning.CLEAN_ORDER_LINES_SQL, ("order_id",) + ITEM_COLUMNS),
+        ("products", cleaning.CLEAN_PRODUCTS_SQL, ("product_id",) + PRODUCT_COLUMNS),
+        ("customers", cleaning.CLEAN_CUSTOMERS_SQL, ("customer_id",) + CUSTOMER_COLUMNS),
+        ("payments", cleaning.CLEAN_PAYMENTS_SQL, ("order_id",) + PAYMENT_COLUMNS),
+        ("reviews", cleaning.CLEAN_REVIEWS_SQL,
+         ("review_id", "order_id") + REVIEW_COLUMNS[1:]),
+        ("translation", cleaning.CLEAN_TRANSLATION_SQL,
+         ("product_category_name", "product_category_name_english")),
+        ("sellers", cleaning.CLEAN_SELLERS_SQL,
+         ("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state", "state_city")),
+        ("geolocation", cleaning.CLEAN_GEOLOCATION_SQL,
+         ("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng", "geolocation_city",
+          "geolocation_state")),
+        ("master", ITEM_MASTER_SQL, ITEM_MASTER_COLUMNS),
+    ]
+    parts = []
+    for name, sql, cols in tables:
+        nulls = " + ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c in cols)
+        parts.append(
+            f"SELECT '{name}' AS table_name, count(*) AS row_count, {len(cols)} AS column_count, "
+            f"{nulls} AS null_cells FROM ({sql})"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB) of the manifest of the ten cleaned tables.
+TABLE_SUMMARY_SQL = _table_summary_sql()

@@ -11,7 +11,7 @@ from marketlens.operators.cleaning import (
     CLEAN_SELLERS_SQL,
     CLEAN_TRANSLATION_SQL,
 )
-from marketlens.operators import dashboard, models, profiling, reports, stats
+from marketlens.operators import cleaning, dashboard, models, profiling, reports, stats
 from marketlens.operators.cleaning import CLEAN_ORDERS_SQL, CLEAN_PRODUCTS_SQL, CLEAN_REVIEWS_SQL
 from marketlens.operators.masters import BI_TABLE_SQL, DETAIL_MASTER_SQL, ITEM_MASTER_SQL
 from marketlens.operators.profiling import DUPLICATE_COUNT_SQL
@@ -58,6 +58,10 @@ CASES = {
     "describe_numeric": profiling.DESCRIBE_NUMERIC_SQL,
     "narrow_types": profiling.NARROW_TYPES_SQL,
     "box_stats": profiling.BOX_STATS_SQL,
+    "shape_stats": profiling.SHAPE_STATS_SQL,
+    "histogram": profiling.HISTOGRAM_SQL,
+    "table_summary": profiling.TABLE_SUMMARY_SQL,
+    "clean_geolocation": cleaning.CLEAN_GEOLOCATION_SQL,
     "pearson_matrix": stats.PEARSON_MATRIX_SQL,
     "spearman_matrix": stats.SPEARMAN_MATRIX_SQL,
     "strong_pairs": stats.STRONG_PAIRS_SQL,
