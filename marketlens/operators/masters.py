@@ -401,3 +401,8 @@ LEFT JOIN customers c ON c.customer_id = o.customer_id
 LEFT JOIN products p ON p.product_id = i.product_id
 LEFT JOIN translation t ON t.product_category_name = p.product_category_name
 """
+
+# Reference SQL (DuckDB) of the dashboard extract: every detail-master row, 21 columns.
+DASHBOARD_EXTRACT_SQL = (
+    f"SELECT {', '.join(DASHBOARD_EXTRACT_COLUMNS)} FROM ({DETAIL_MASTER_SQL})"
+)

@@ -545,3 +545,33 @@ def _table_summary_sql() -> str:
 
 # Reference SQL (DuckDB) of the manifest of the ten cleaned tables.
 TABLE_SUMMARY_SQL = _table_summary_sql()
+
+
+def _schema_profile_sql() -> str:
+    from marketlens.operators.masters import ITEM_MASTER_COLUMNS
+
+    timestamps = {
+        "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
+        "order_delivered_customer_date", "order_estimated_delivery_date", "shipping_limit_date",
+    }
+    parts = []
+    for i, c in enumerate(ITEM_MASTER_COLUMNS):
+        if c in _INT_COLUMNS:
+            t = "int"
+        elif c in _BIGINT_COLUMNS:
+            t = "bigint"
+        elif c in _numeric():
+            t = "double"
+        elif c in timestamps:
+            t = "timestamp_ntz"
+        else:
+            t = "string"
+        parts.append(
+            f"SELECT {i + 1} AS position, '{c}' AS column_name, '{t}' AS data_type, "
+            f"count({c}) AS non_null_count FROM item_master"
+        )
+    return _on_master("\nUNION ALL\n".join(parts))
+
+
+# Reference SQL (DuckDB) of the item master's schema profile.
+SCHEMA_PROFILE_SQL = _schema_profile_sql()

@@ -152,3 +152,31 @@ FROM (
   GROUP BY order_id
 ) m ON a.order_id = m.order_id
 """
+
+
+def _rollup_sql(template: str, cleaned: str) -> str:
+    return template.format(source=f"({cleaned})")
+
+
+def _item_rollup_sql() -> str:
+    from marketlens.operators.cleaning import CLEAN_ORDER_LINES_SQL
+
+    return _rollup_sql(ITEM_ROLLUP_SQL, CLEAN_ORDER_LINES_SQL)
+
+
+def _payment_rollup_sql() -> str:
+    from marketlens.operators.cleaning import CLEAN_PAYMENTS_SQL
+
+    return _rollup_sql(PAYMENT_ROLLUP_SQL, CLEAN_PAYMENTS_SQL)
+
+
+def _review_rollup_sql() -> str:
+    from marketlens.operators.cleaning import CLEAN_REVIEWS_SQL
+
+    return _rollup_sql(REVIEW_ROLLUP_SQL, CLEAN_REVIEWS_SQL)
+
+
+# Reference SQL (DuckDB) of the three rollups over the raw extracts.
+ITEM_ROLLUP_FULL_SQL = _item_rollup_sql()
+PAYMENT_ROLLUP_FULL_SQL = _payment_rollup_sql()
+REVIEW_ROLLUP_FULL_SQL = _review_rollup_sql()

@@ -164,3 +164,13 @@ def stats_run(spark: SparkSession, master: DataFrame, out_dir: str) -> DataFrame
     }
     return _write_all(spark, results, out_dir)
 
+
+
+def _etl_run_sql() -> str:
+    from marketlens.operators.profiling import TABLE_SUMMARY_SQL
+
+    return TABLE_SUMMARY_SQL
+
+
+# Reference SQL (DuckDB) of the cleaning run's manifest.
+ETL_RUN_SQL = _etl_run_sql()

@@ -118,3 +118,20 @@ def run_order_streams(spark: SparkSession, source_dir: str, root: str, file_glob
         spark, paths["orders"], paths["daily"], paths["daily_checkpoint"]
     ).awaitTermination()
     return paths
+
+
+def _stream_sql() -> tuple[str, str]:
+    from marketlens.operators.cleaning import CLEAN_ORDERS_SQL
+
+    daily = f"""
+SELECT CAST(order_purchase_timestamp AS DATE) AS purchase_date, count(*) AS orders,
+       count(*) FILTER (WHERE is_delivered_clean = 1) AS delivered_orders,
+       count(*) FILTER (WHERE is_late_delivery = 1) AS late_orders
+FROM ({CLEAN_ORDERS_SQL}) WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1
+"""
+    return CLEAN_ORDERS_SQL, daily
+
+
+# Reference SQL (DuckDB): once the whole order extract has arrived, the
+# ingested table equals the batch-cleaned orders and the counts follow from it.
+ORDER_STREAM_INGEST_SQL, STREAMING_DAILY_ORDERS_SQL = _stream_sql()

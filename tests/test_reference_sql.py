@@ -11,12 +11,19 @@ from marketlens.operators.cleaning import (
     CLEAN_SELLERS_SQL,
     CLEAN_TRANSLATION_SQL,
 )
-from marketlens.operators import cleaning, dashboard, models, profiling, reports, stats
+from marketlens.operators import cleaning, dashboard, models, profiling, reports, rollups, stats
 from marketlens.operators.cleaning import CLEAN_ORDERS_SQL, CLEAN_PRODUCTS_SQL, CLEAN_REVIEWS_SQL
-from marketlens.operators.masters import BI_TABLE_SQL, DETAIL_MASTER_SQL, ITEM_MASTER_SQL
+from marketlens.operators.masters import (
+    BI_TABLE_SQL,
+    DASHBOARD_EXTRACT_SQL,
+    DETAIL_MASTER_SQL,
+    ITEM_MASTER_SQL,
+)
 from marketlens.operators.profiling import DUPLICATE_COUNT_SQL
 from marketlens.plans import jobs
 from marketlens.plans.jobs import SAMPLE_ROWS_SQL
+from marketlens.plans.runs import ETL_RUN_SQL
+from marketlens.streaming.orders import ORDER_STREAM_INGEST_SQL, STREAMING_DAILY_ORDERS_SQL
 from marketlens.sources.schemas import RAW_TABLES
 
 CASES = {
@@ -62,6 +69,14 @@ CASES = {
     "histogram": profiling.HISTOGRAM_SQL,
     "table_summary": profiling.TABLE_SUMMARY_SQL,
     "clean_geolocation": cleaning.CLEAN_GEOLOCATION_SQL,
+    "etl_run": ETL_RUN_SQL,
+    "order_stream_ingest": ORDER_STREAM_INGEST_SQL,
+    "streaming_daily_orders": STREAMING_DAILY_ORDERS_SQL,
+    "dashboard_extract": DASHBOARD_EXTRACT_SQL,
+    "item_rollup": rollups.ITEM_ROLLUP_FULL_SQL,
+    "payment_rollup": rollups.PAYMENT_ROLLUP_FULL_SQL,
+    "review_rollup": rollups.REVIEW_ROLLUP_FULL_SQL,
+    "schema_profile": profiling.SCHEMA_PROFILE_SQL,
     "pearson_matrix": stats.PEARSON_MATRIX_SQL,
     "spearman_matrix": stats.SPEARMAN_MATRIX_SQL,
     "strong_pairs": stats.STRONG_PAIRS_SQL,
