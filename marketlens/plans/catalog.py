@@ -13,6 +13,7 @@ import os
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,15 +35,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local session without that setting gets a private temporary
     folder; a cluster session must name a shared folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="marketlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketlens-"))
+        root = spark.sparkContext.getCheckpointDir()
+    if root.startswith("file:"):
+        root = urlparse(root).path
     return root
 
 
