@@ -68,15 +68,17 @@ def standardize(split: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
     """
     train = split.where(F.col("split") == "train")
     stats = train.agg(
-        *[F.avg(F.col(c).cast("double")).alias(f"_m_{c}") for c in features],
-        *[F.stddev_pop(F.col(c).cast("double")).alias(f"_s_{c}") for c in features],
-    ).withColumn("_one", F.lit(1))
-    joined = split.withColumn("_one", F.lit(1)).join(F.broadcast(stats), "_one", "left")
+        F.struct(
+            *[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in features],
+            *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in features],
+        )
+    ).scalar()
+    joined = split.withColumn("_stats", stats)
     z = []
     for c in features:
-        sd = F.col(f"_s_{c}")
+        sd = F.col("_stats")[f"s_{c}"]
         sd = F.when(sd.isNull() | (sd == 0), F.lit(1.0)).otherwise(sd)
-        z.append(((F.col(c).cast("double") - F.col(f"_m_{c}")) / sd).alias(f"z_{c}"))
+        z.append(((F.col(c).cast("double") - F.col("_stats")[f"m_{c}"]) / sd).alias(f"z_{c}"))
     return joined.select(*split.columns, *z)
 
 
@@ -139,15 +141,18 @@ def fit_logistic(scaled: DataFrame, label: str, features: Sequence[str] = FEATUR
 
 
 def linear_score(scaled: DataFrame, coefficients: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Add ``_score`` = b0 + sum(b_i * z_i) using a coefficient table (joined as one row)."""
-    wide = coefficients.groupBy().pivot("term", ["intercept", *features]).agg(F.first("coefficient"))
-    wide = wide.select(*[F.col(t).alias(f"_b_{t}") for t in ["intercept", *features]]).withColumn(
-        "_one", F.lit(1)
-    )
-    joined = scaled.withColumn("_one", F.lit(1)).join(F.broadcast(wide), "_one", "inner")
-    score = F.col("_b_intercept")
+    """Add ``_score`` = b0 + sum(b_i * z_i) using a coefficient table (a scalar subquery).
+
+    Without coefficients (no model was fitted) no row is scored.
+    """
+    terms = ["intercept", *features]
+    b = coefficients.agg(
+        F.struct(*[F.max(F.when(F.col("term") == t, F.col("coefficient"))).alias(t) for t in terms])
+    ).scalar()
+    joined = scaled.withColumn("_b", b).where(F.col("_b")["intercept"].isNotNull())
+    score = F.col("_b")["intercept"]
     for c in features:
-        score = score + F.col(f"_b_{c}") * F.col(f"z_{c}")
+        score = score + F.col("_b")[c] * F.col(f"z_{c}")
     return joined.select(*scaled.columns, score.alias("_score"))
 
 

@@ -109,14 +109,12 @@ def null_profile(df: DataFrame) -> DataFrame:
         *[F.count_if(F.col(c).isNull()).alias(f"null_count__{i}") for i, c in enumerate(cols)],
     )
     long = _wide_to_long(row.drop("_rows"), cols, ["null_count"])
-    total = row.select("_rows")
-    one = F.lit(1).alias("_one")
+    total = row.select("_rows").scalar()
     return (
-        long.select("*", one).join(total.select("*", one), "_one")
-        .select(
+        long.select(
             "column_name",
             "null_count",
-            F.try_divide(F.col("null_count") * 100.0, F.col("_rows")).alias("null_percent"),
+            F.try_divide(F.col("null_count") * 100.0, total).alias("null_percent"),
         )
         .orderBy(F.col("null_count").desc(), F.col("column_name").asc())
     )
@@ -242,7 +240,7 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
     v = F.col("value")
-    agg = rows.join(F.broadcast(q), by).groupBy(by, "q1", "median", "q3", "iqr").agg(
+    agg = rows.join(q, by).groupBy(by, "q1", "median", "q3", "iqr").agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.when(v >= lo_fence, v)).alias("_lw"),
         F.max(F.when(v <= hi_fence, v)).alias("_uw"),

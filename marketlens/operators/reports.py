@@ -249,10 +249,9 @@ def business_overview(master: DataFrame) -> DataFrame:
         F.try_divide(F.sum("_score_sum"), F.sum("_score_n")).cast("double").alias("avg_review_score"),
         F.try_divide(F.sum("_days_sum").cast("double"), F.sum("_days_n")).alias("avg_delivery_days"),
     )
-    persons = master.agg(F.count_distinct("customer_unique_id").alias("total_customers"))
-    one = F.lit(1).alias("_one")
-    return totals.select("*", one).join(persons.select("*", one), "_one").select(
-        "total_orders", "total_customers", "total_revenue", "total_revenue_orders",
+    persons = master.agg(F.count_distinct("customer_unique_id")).scalar()
+    return totals.select(
+        "total_orders", persons.alias("total_customers"), "total_revenue", "total_revenue_orders",
         "avg_order_value", "avg_review_score", "avg_delivery_days",
     )
 

@@ -345,17 +345,18 @@ def mann_whitney(df: DataFrame, flag: str, value: str) -> DataFrame:
     med = exact_quantiles(rows, "_v", {"median": 0.5}, keys=["_g"])
     means = rows.groupBy("_g").agg(F.avg("_v").alias("mean"))
     g = med.join(means, "_g", "full").agg(
-        F.max(F.when(F.col("_g") == 1, F.col("median"))).alias("median_card"),
-        F.max(F.when(F.col("_g") == 0, F.col("median"))).alias("median_other"),
-        F.max(F.when(F.col("_g") == 1, F.col("mean"))).alias("mean_card"),
-        F.max(F.when(F.col("_g") == 0, F.col("mean"))).alias("mean_other"),
-    )
-    one = F.lit(1).alias("_one")
-    return test.select("*", one).join(g.select("*", one), "_one").select(
+        F.struct(
+            F.max(F.when(F.col("_g") == 1, F.col("median"))).alias("median_card"),
+            F.max(F.when(F.col("_g") == 0, F.col("median"))).alias("median_other"),
+            F.max(F.when(F.col("_g") == 1, F.col("mean"))).alias("mean_card"),
+            F.max(F.when(F.col("_g") == 0, F.col("mean"))).alias("mean_other"),
+        )
+    ).scalar()
+    return test.withColumn("_g", g).select(
         F.col("n1").cast("bigint").alias("n_card"),
         F.col("n2").cast("bigint").alias("n_other"),
         "u_stat", F.when(F.col("u_stat").isNotNull(), F.col("p_value")).alias("p_value"),
-        "median_card", "median_other", "mean_card", "mean_other",
+        *[F.col("_g")[c].alias(c) for c in ("median_card", "median_other", "mean_card", "mean_other")],
     )
 
 
