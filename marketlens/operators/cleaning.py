@@ -17,10 +17,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.numeric import flag, whole_days
 from marketlens.functions.parse import nan_to_null, parse_decimal, parse_timestamp
 from marketlens.functions.text import normalize_text, state_city_key
 from marketlens.operators.basic import impute_median, quantile_flag
+from marketlens.operators.features import (
+    delivery_time,
+    installment_value,
+    item_total,
+    late_flag,
+    order_stage,
+    payment_flags,
+    product_volume,
+    review_sentiment,
+)
 from marketlens.sources.schemas import RAW_TABLES
 from marketlens.sources.tables import normalize_headers, require_columns
 
@@ -75,31 +84,8 @@ def clean_orders(orders: DataFrame) -> DataFrame:
 def order_features(orders: DataFrame) -> DataFrame:
     """The row-by-row part of :func:`clean_orders` (no repeat removal), also usable on streams."""
     df = _prepare(orders, "orders")
-    parsed = {c: parse_timestamp(c) for c in ORDER_TIMESTAMPS if c in df.columns}
-    df = _replace(df, parsed)
-    purchase = _col_or_null(df, "order_purchase_timestamp", "timestamp_ntz")
-    approved = _col_or_null(df, "order_approved_at", "timestamp_ntz")
-    carrier = _col_or_null(df, "order_delivered_carrier_date", "timestamp_ntz")
-    delivered = _col_or_null(df, "order_delivered_customer_date", "timestamp_ntz")
-    estimated = _col_or_null(df, "order_estimated_delivery_date", "timestamp_ntz")
-    days = whole_days(purchase, delivered)
-    stage = (
-        F.when(delivered.isNotNull(), "delivered")
-        .when(carrier.isNotNull(), "shipped_not_delivered")
-        .when(approved.isNotNull(), "approved_not_shipped")
-        .otherwise("created_only")
-    )
-    df = _replace(
-        df,
-        {
-            "delivery_time_days": F.when(days >= 0, days),
-            "is_delivered_clean": flag(delivered.isNotNull()),
-            "order_stage": stage,
-            "is_completed_order": flag(stage == "delivered"),
-            "is_late_delivery": flag(delivered > estimated),
-        },
-    )
-    return df
+    df = _replace(df, {c: parse_timestamp(c) for c in ORDER_TIMESTAMPS if c in df.columns})
+    return late_flag(order_stage(delivery_time(df)))
 
 
 def clean_order_lines(items: DataFrame) -> DataFrame:
@@ -116,14 +102,7 @@ def clean_order_lines(items: DataFrame) -> DataFrame:
         new["shipping_limit_date"] = parse_timestamp("shipping_limit_date")
     if "order_item_id" in df.columns:
         new["order_item_id"] = F.col("order_item_id").try_cast("bigint")
-    df = _replace(df, new)
-    df = _replace(
-        df,
-        {
-            "item_total_value": F.coalesce(F.col("price"), F.lit(0.0))
-            + F.coalesce(F.col("freight_value"), F.lit(0.0)),
-        },
-    )
+    df = item_total(_replace(df, new))
     df = quantile_flag(df, "price", EXPENSIVE_QUANTILE, "is_expensive_item")
     return df.dropDuplicates()
 
@@ -148,14 +127,7 @@ def clean_products(products: DataFrame) -> DataFrame:
         },
     )
     df = impute_median(df, measures)
-    dims = ("product_length_cm", "product_height_cm", "product_width_cm")
-    if all(c in df.columns for c in dims):
-        volume = F.lit(1.0)
-        for c in dims:
-            volume = volume * F.coalesce(F.col(c), F.lit(0.0))
-    else:
-        volume = F.lit(None).cast("double")
-    df = _replace(df, {"product_volume_cm3": volume})
+    df = product_volume(df)
     return df.dropDuplicates()
 
 
@@ -195,17 +167,7 @@ def clean_payments(payments: DataFrame) -> DataFrame:
             "payment_type": normalize_text("payment_type"),
         },
     )
-    n = F.col("payment_installments")
-    v = F.col("payment_value")
-    df = _replace(
-        df,
-        {
-            "payment_value_per_installment": F.when(n.isNotNull() & (n != 0), v / n).otherwise(v),
-            "is_credit_card": flag(F.col("payment_type") == "credit_card"),
-            "is_full_payment": flag(n == 1),
-        },
-    )
-    return df.dropDuplicates()
+    return payment_flags(installment_value(df)).dropDuplicates()
 
 
 def clean_reviews(reviews: DataFrame) -> DataFrame:
@@ -225,16 +187,7 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
         new["review_comment_message"] = F.coalesce(
             F.col("review_comment_message"), F.lit("no_comment")
         )
-    df = _replace(df, new)
-    score = F.col("review_score")
-    df = _replace(
-        df,
-        {
-            "sentiment": F.when(score >= 4, "positive").when(score == 3, "neutral").otherwise("negative"),
-            "is_negative_review": flag(score <= 2),
-        },
-    )
-    return df.dropDuplicates()
+    return review_sentiment(_replace(df, new)).dropDuplicates()
 
 
 def clean_translation(translation: DataFrame) -> DataFrame:

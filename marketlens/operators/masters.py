@@ -22,10 +22,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
-
-from marketlens.functions.numeric import flag, round2, whole_days
-from marketlens.functions.text import strip_edges
+from pyspark.sql.types import NumericType
+
+from marketlens.operators.basic import strip_text
+from marketlens.operators.features import (
+    ZERO_FILL,
+    bi_features,
+    delivery_delay,
+    fill_policy,
+    late_flag,
+)
 from marketlens.operators.rollups import (
     ITEM_ROLLUP_COLUMNS,
     item_rollup,
@@ -123,14 +129,11 @@ def item_master(t: Mapping[str, DataFrame]) -> DataFrame:
     products = _suffix_clashes(df, t["products"], "product_id", "_product")
     df = df.join(products, "product_id", "left")
     df = df.join(_distinct_lookup(t["translation"]), "product_category_name", "left")
-    delivered = F.col("order_delivered_customer_date")
+    df = late_flag(delivery_delay(df))
     new = {
         "product_category_name_english": F.coalesce(
             F.col("product_category_name_english"), F.lit("unknown")
         ),
-        "delivery_delay_vs_estimate_days": whole_days("order_estimated_delivery_date", delivered),
-        "actual_delivery_days": whole_days("order_purchase_timestamp", delivered),
-        "is_late_delivery": flag(delivered > F.col("order_estimated_delivery_date")),
     }
     cols = [new[c].alias(c) if c in new else F.col(c) for c in ITEM_MASTER_COLUMNS]
     extra = [c for c in df.columns if c not in ITEM_MASTER_COLUMNS]
@@ -175,69 +178,14 @@ def dashboard_extract(detail: DataFrame) -> DataFrame:
     return detail.select(*[c for c in DASHBOARD_EXTRACT_COLUMNS if c in detail.columns])
 
 
-# Fill policy of the BI table: measures of missing deliveries, reviews and
-# payments become 0; the five order timestamps stay null.
-_ZERO_FILL = (
-    "delivery_time_days", "delivery_delay_vs_estimate_days", "actual_delivery_days",
-    "avg_review_score", "min_review_score", "max_review_score", "review_row_count",
-    "negative_review_count", "total_payment_value", "payment_row_count", "payment_method_count",
-    "average_payment_installments", "average_payment_value_per_installment",
-    "credit_card_payment_rows", "full_payment_rows",
-)
-
-
 def bi_table(master: DataFrame) -> DataFrame:
     """The 72-column BI table: item master with fills, 11 derived features and stripped text.
 
     Fills: zero for missing delivery, review and payment measures,
     ``no_review`` for the dominant sentiment, ``unknown`` for every other
-    missing text. Features: order total with freight (which adds freight to a
-    total that already holds it, a long-standing report definition), shipping cost share, item
-    price range, card share of payments, items x sellers, month and year
-    keys, and delivery, review and fulfilment labels.
+    missing text. Rows missing an order, customer or product id are left out.
     """
-    zero = {c: F.coalesce(F.col(c), F.lit(0)) for c in _ZERO_FILL if c in master.columns}
-    text = [f.name for f in master.schema.fields if isinstance(f.dataType, StringType)]
-    fills: dict = dict(zero)
-    for c in text:
-        default = {"dominant_sentiment": "no_review"}.get(c, "unknown")
-        fills[c] = F.coalesce(F.col(c), F.lit(default))
-    df = master.select(*[fills[c].alias(c) if c in fills else F.col(c) for c in master.columns])
-    value, freight = F.col("order_items_total_value"), F.col("order_items_total_freight")
-    rows = F.col("payment_row_count")
-    score = F.col("avg_review_score")
-    purchase = F.col("order_purchase_timestamp")
-    late = F.col("is_late_delivery")
-    features = {
-        "order_total_with_freight": value + freight,
-        "shipping_cost_percentage": round2(
-            freight / F.when(value == 0, F.lit(1.0)).otherwise(value) * 100
-        ),
-        "item_price_variance": F.col("max_item_price") - F.col("min_item_price"),
-        "payment_concentration": F.coalesce(
-            round2(
-                F.col("credit_card_payment_rows")
-                / F.when(rows == 0, F.lit(1)).otherwise(rows).cast("double") * 100
-            ),
-            F.lit(0.0),
-        ),
-        "order_complexity": F.col("order_item_count") * F.col("distinct_sellers"),
-        "order_month": F.date_format(purchase, "yyyy-MM"),
-        "order_year": F.year(purchase),
-        "order_month_str": F.date_format(purchase, "yyyy-MM"),
-        "delivery_performance": F.when(late == 0, "on_time").when(late == 1, "late")
-        .otherwise("unknown"),
-        "review_quality": F.when((score > -0.1) & (score <= 0), "no_review")
-        .when((score > 0) & (score <= 2), "poor")
-        .when((score > 2) & (score <= 3), "fair")
-        .when((score > 3) & (score <= 4), "good")
-        .when((score > 4) & (score <= 5), "excellent"),
-        "order_fulfillment": F.when(F.col("is_completed_order") == 1, "completed")
-        .otherwise("incomplete"),
-    }
-    df = df.select("*", *[e.alias(n) for n, e in features.items()])
-    stripped = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
-    df = df.select(*[strip_edges(c).alias(c) if c in stripped else F.col(c) for c in df.columns])
+    df = strip_text(bi_features(fill_policy(master)))
     return df.where(
         F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()
         & F.col("product_id").isNotNull()
@@ -313,7 +261,7 @@ LEFT JOIN review_rollup rr ON rr.order_id = o.order_id
 
 
 def _bi_select() -> str:
-    zero = set(_ZERO_FILL)
+    zero = set(ZERO_FILL)
     text = {
         "order_id", "customer_id", "order_status", "order_stage", "customer_unique_id",
         "customer_city", "customer_state", "state_city", "product_id", "seller_id",
