@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from marketlens.functions.numeric import flag
 from marketlens.functions.parse import coerce_double, parse_timestamp
-from marketlens.functions.text import strip_edges
+from marketlens.functions.text import normalize_text, strip_edges
 from marketlens.operators.ranks import exact_quantiles
 
 
@@ -53,6 +53,12 @@ def strip_text(df: DataFrame) -> DataFrame:
     return df.select(*[strip_edges(c).alias(c) if c in text else F.col(c) for c in df.columns])
 
 
+def normalize_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Strip edge white space and lower-case the listed text columns; null stays null."""
+    cols = set(columns)
+    return df.select(*[normalize_text(c).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
 def coerce_timestamps(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Parse ``yyyy-MM-dd HH:mm:ss`` text columns; anything else becomes null."""
     cols = set(columns)

@@ -85,15 +85,18 @@ def sentiment_mix(bi: DataFrame) -> DataFrame:
     )
 
 
-def delivery_report(bi: DataFrame) -> DataFrame:
-    """Per state: delivered, late and on-time orders, late share, actual and estimated days."""
-    orders = per_order(bi, by=("order_id", "customer_state")).where(
-        F.col("is_delivered_clean") == 1
-    )
+def delivery_report(bi: DataFrame, by: str | None = "customer_state") -> DataFrame:
+    """Delivered, late and on-time orders, late share, actual and estimated days.
+
+    One row per ``by`` value (customer state by default), or one overall row
+    when ``by`` is None; only delivered orders count, each once.
+    """
+    keys = ("order_id", by) if by else ("order_id",)
+    orders = per_order(bi, by=keys).where(F.col("is_delivered_clean") == 1)
     est = whole_days("order_purchase_timestamp", "order_estimated_delivery_date")
     late = F.count_if(F.col("is_late_delivery") == 1)
     n = F.count(F.lit(1))
-    return orders.groupBy("customer_state").agg(
+    return orders.groupBy(*([by] if by else [])).agg(
         n.alias("delivered_orders"),
         late.alias("late_orders"),
         (n - late).alias("on_time_orders"),

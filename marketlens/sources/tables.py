@@ -22,8 +22,10 @@ def normalize_header(name: str) -> str:
     return name.replace("\ufeff", "").strip().lower().replace(" ", "_")
 
 
-def normalize_headers(df: DataFrame) -> DataFrame:
-    """Rename every column with :func:`normalize_header` (a pure projection)."""
+def normalize_headers(df: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """Rename every column with :func:`normalize_header`, or to ``names`` by position."""
+    if names is not None:
+        return df.toDF(*names)
     return df.toDF(*[normalize_header(c) for c in df.columns])
 
 

@@ -31,3 +31,27 @@ def test_calendar_parts_monday_is_zero(spark):
     df = spark.sql("select timestamp_ntz'2024-01-01 13:05:00' ts")
     r = basic.calendar_parts(df, "ts").first()
     assert (r.order_year, r.order_month, r.order_day_of_week, r.order_hour) == (2024, 1, 0, 13)
+
+
+def test_normalize_columns_and_headers(spark):
+    from marketlens.sources.tables import normalize_headers
+
+    df = spark.createDataFrame([("\tSÃO Paulo ", "x")], "c string, d string")
+    assert basic.normalize_columns(df, ["c"]).first().c == "são paulo"
+    renamed = normalize_headers(spark.createDataFrame([(1, 2)], ["\ufeff Order ID", "b"]))
+    assert renamed.columns == ["order_id", "b"]
+    assert normalize_headers(renamed, ["x", "y"]).columns == ["x", "y"]
+
+
+def test_csv_without_schema_infers_types(spark):
+    import os
+    import tempfile
+
+    from marketlens.sources.csv import read_csv_extract
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    with open(os.path.join(folder, "part-0.csv"), "w", encoding="utf-8") as fh:
+        fh.write('"id","value","note"\n"1","2.5","NA"\n"2","3.0","ok"\n')
+    df = read_csv_extract(spark, folder)
+    assert dict(df.dtypes) == {"id": "int", "value": "double", "note": "string"}
+    assert [r.note for r in df.orderBy("id").collect()] == [None, "ok"]
