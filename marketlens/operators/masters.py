@@ -22,7 +22,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from marketlens.operators.basic import strip_text
 from marketlens.operators.features import (
@@ -192,11 +191,6 @@ def bi_table(master: DataFrame) -> DataFrame:
     )
 
 
-def numeric_columns(df: DataFrame) -> list[str]:
-    """Names of numeric columns (0/1 flags included), in table order."""
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
-
-
 def _with_clean_tables_sql() -> str:
     from marketlens.operators import cleaning, rollups
 

@@ -96,10 +96,22 @@ def exact_quantiles(
     default of NumPy and pandas). Returns ``keys`` plus one column per name
     in ``probs``; groups without values are absent.
     """
+    return quantiles_from_counts(value_counts_of(df, value, keys), probs, keys)
+
+
+def value_counts_of(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Rows per distinct non-null, non-NaN ``value`` (as double ``_v``) and group, in ``_n``."""
     keys = list(keys)
     v = F.col(value).cast("double")
     base = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    counts = base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    return base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def quantiles_from_counts(
+    counts: DataFrame, probs: Mapping[str, float], keys: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`exact_quantiles` over a table from :func:`value_counts_of`."""
+    keys = list(keys)
     pos = value_positions(counts, keys, "_v", "_n")
     aggs = []
     for name, q in probs.items():
