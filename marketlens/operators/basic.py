@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from marketlens.functions.numeric import flag
+from marketlens.functions.numeric import flag, sample_hash
 from marketlens.functions.parse import coerce_double, parse_timestamp
 from marketlens.functions.text import normalize_text, strip_edges
 from marketlens.operators.ranks import exact_quantiles
@@ -147,3 +147,16 @@ def preview(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
 def top_k(df: DataFrame, measure: str, key: str, k: int) -> DataFrame:
     """The ``k`` rows with the largest ``measure``, ties by ``key`` ascending."""
     return df.orderBy(F.col(measure).desc(), F.col(key).asc()).limit(k)
+
+
+def sample_rows(df: DataFrame, n: int, keys: Sequence[str], seed: int = 42) -> DataFrame:
+    """The ``n`` rows with the smallest seeded key hash, ties by the keys; adds ``sample_hash``.
+
+    A distributed top-k: each task keeps its own ``n`` best rows before the
+    final merge, and the choice does not depend on partitioning or row order.
+    """
+    return (
+        df.withColumn("sample_hash", sample_hash(*keys, seed=seed))
+        .orderBy("sample_hash", *keys)
+        .limit(n)
+    )

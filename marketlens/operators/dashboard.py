@@ -48,12 +48,13 @@ def dashboard_kpis(bi: DataFrame) -> DataFrame:
     return kpis(per_order(bi))
 
 
-def revenue_trend(bi: DataFrame) -> DataFrame:
-    """Orders and revenue per purchase date; dates without orders are absent."""
+def revenue_trend(bi: DataFrame, unit: str = "day") -> DataFrame:
+    """Orders and revenue per purchase day (or ``unit="month"``); empty periods are absent."""
     ts = F.col("order_purchase_timestamp")
+    period = F.to_date(ts) if unit == "day" else F.to_date(F.date_trunc(unit, ts))
     return (
         per_order(bi).where(ts.isNotNull())
-        .groupBy(F.to_date(ts).alias("purchase_date"))
+        .groupBy(period.alias("purchase_date"))
         .agg(
             F.count(F.lit(1)).alias("orders"),
             F.coalesce(F.sum(F.col("total_payment_value").try_cast("decimal(38,12)")), F.lit(0))

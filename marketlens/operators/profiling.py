@@ -253,24 +253,33 @@ def histogram(df: DataFrame, columns: Sequence[str] | None = None, bins: int = 5
     return binned_counts(long_values(df, cols), ["column_name"], bins)
 
 
-def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
-    """Quartiles, whiskers (within 1.5 IQR, never inside the box) and outliers per group."""
-    rows = df.where(F.col(by).isNotNull() & F.col(value).isNotNull()).select(
-        F.col(by), F.col(value).cast("double").alias("value")
-    ).where(~F.isnan("value"))
-    q = exact_quantiles(rows, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, keys=[by])
+def box_stats(df: DataFrame, value: str, by: str | None = None) -> DataFrame:
+    """Quartiles, whiskers (within 1.5 IQR, never inside the box) and outliers, per group or overall."""
+    keys = [by] if by else []
+    cond = F.col(value).isNotNull()
+    if by:
+        cond = cond & F.col(by).isNotNull()
+    rows = df.where(cond).select(*keys, F.col(value).cast("double").alias("value")).where(
+        ~F.isnan("value")
+    )
+    q = exact_quantiles(rows, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, keys=keys)
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
+    if by:
+        joined = rows.join(q, by)
+    else:
+        joined = rows.withColumn("_q", q.select(F.struct("q1", "median", "q3", "iqr")).scalar())
+        joined = joined.select("value", *[F.col("_q")[c].alias(c) for c in ("q1", "median", "q3", "iqr")])
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
     v = F.col("value")
-    agg = rows.join(q, by).groupBy(by, "q1", "median", "q3", "iqr").agg(
+    agg = joined.groupBy(*keys, "q1", "median", "q3", "iqr").agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.when(v >= lo_fence, v)).alias("_lw"),
         F.max(F.when(v <= hi_fence, v)).alias("_uw"),
         F.count_if((v < lo_fence) | (v > hi_fence)).alias("outliers"),
     )
     return agg.select(
-        by, "n", "q1", "median", "q3", "iqr",
+        *keys, "n", "q1", "median", "q3", "iqr",
         F.least(F.col("_lw"), F.col("q1")).alias("lower_whisker"),
         F.greatest(F.col("_uw"), F.col("q3")).alias("upper_whisker"),
         "outliers",

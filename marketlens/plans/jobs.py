@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import dashboard, models, profiling, reports, stats
+from marketlens.operators import basic, dashboard, models, profiling, reports, stats
 from marketlens.operators.masters import ITEM_MASTER_COLUMNS, dashboard_extract as extract_columns
 from marketlens.operators.rollups import item_rollup as _item_rollup
 from marketlens.operators.rollups import payment_rollup as _payment_rollup
@@ -23,7 +23,6 @@ from marketlens.plans.catalog import (
     detail_master_table,
     item_master_table,
 )
-from marketlens.functions.numeric import sample_hash
 from marketlens.sources.schemas import RAW_TABLES
 from marketlens.sources.csv import write_csv
 from marketlens.sources.tables import read_raw_table
@@ -106,12 +105,7 @@ def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 5000) -> DataFrame:
     """The ``n`` cleaned order lines with the smallest seeded key hash (a distributed top-k)."""
     lines = clean_table(spark, data_dir, "items")
-    h = sample_hash("order_id", "order_item_id")
-    return (
-        lines.withColumn("sample_hash", h)
-        .orderBy("sample_hash", "order_id", "order_item_id")
-        .limit(n)
-    )
+    return basic.sample_rows(lines, n, ["order_id", "order_item_id"])
 
 
 def _sample_rows_sql() -> str:

@@ -42,3 +42,8 @@ def test_duplicate_count_treats_nan_and_null_as_equal(spark):
     df = spark.createDataFrame([(float("nan"), None), (float("nan"), None), (1.0, "x")], "a double, b string")
     r = profiling.duplicate_count({"t": df}).first()
     assert (r.row_count, r.distinct_rows, r.duplicate_rows) == (3, 2, 1)
+
+
+def test_box_stats_overall(values):
+    r = profiling.box_stats(values, "x").first()
+    assert (r.n, r.q1, r.q3, r.lower_whisker, r.upper_whisker, r.outliers) == (4, 1.75, 4.75, 1.0, 4.75, 1)
