@@ -105,6 +105,38 @@ def _distinct_lookup(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def join_items(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders with their lines (inner): orders without lines drop out; clashing names get ``_item``."""
+    return orders.join(_suffix_clashes(orders, items, "order_id", "_item"), "order_id", "inner")
+
+
+def attach_rollups(df: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Attach the per-order line, payment and review rollups to every row (null without a match)."""
+    df = df.join(item_rollup(items), "order_id", "left")
+    df = df.join(payment_rollup(payments), "order_id", "left")
+    return df.join(review_rollup(reviews), "order_id", "left")
+
+
+def join_customers(df: DataFrame, customers: DataFrame) -> DataFrame:
+    """Left join of the order's customer; clashing names get ``_customer``."""
+    customers = _distinct_lookup(customers)
+    return df.join(_suffix_clashes(df, customers, "customer_id", "_customer"), "customer_id", "left")
+
+
+def join_products(df: DataFrame, products: DataFrame) -> DataFrame:
+    """Left join of the line's product; clashing names get ``_product``."""
+    return df.join(_suffix_clashes(df, products, "product_id", "_product"), "product_id", "left")
+
+
+def translate_categories(df: DataFrame, lookup: DataFrame, missing: str | None = "unknown") -> DataFrame:
+    """Left lookup of ``product_category_name_english``; a miss becomes ``missing``."""
+    df = df.join(_distinct_lookup(lookup), "product_category_name", "left")
+    if missing is None:
+        return df
+    english = F.coalesce(F.col("product_category_name_english"), F.lit(missing))
+    return df.withColumn("product_category_name_english", english)
+
+
 def item_master(t: Mapping[str, DataFrame]) -> DataFrame:
     """The 61-column item master: one row per order line of an order.
 
@@ -117,26 +149,14 @@ def item_master(t: Mapping[str, DataFrame]) -> DataFrame:
     minus estimated) and ``actual_delivery_days`` (delivered minus purchase),
     negatives kept. Null join keys match nothing.
     """
-    orders = t["orders"]
-    items = _suffix_clashes(orders, t["items"], "order_id", "_item")
-    df = orders.join(items, "order_id", "inner")
-    df = df.join(item_rollup(t["items"]), "order_id", "left")
-    df = df.join(payment_rollup(t["payments"]), "order_id", "left")
-    df = df.join(review_rollup(t["reviews"]), "order_id", "left")
-    customers = _distinct_lookup(t["customers"])
-    df = df.join(_suffix_clashes(df, customers, "customer_id", "_customer"), "customer_id", "left")
-    products = _suffix_clashes(df, t["products"], "product_id", "_product")
-    df = df.join(products, "product_id", "left")
-    df = df.join(_distinct_lookup(t["translation"]), "product_category_name", "left")
+    df = join_items(t["orders"], t["items"])
+    df = attach_rollups(df, t["items"], t["payments"], t["reviews"])
+    df = join_customers(df, t["customers"])
+    df = join_products(df, t["products"])
+    df = translate_categories(df, t["translation"])
     df = late_flag(delivery_delay(df))
-    new = {
-        "product_category_name_english": F.coalesce(
-            F.col("product_category_name_english"), F.lit("unknown")
-        ),
-    }
-    cols = [new[c].alias(c) if c in new else F.col(c) for c in ITEM_MASTER_COLUMNS]
     extra = [c for c in df.columns if c not in ITEM_MASTER_COLUMNS]
-    return df.select(*cols, *extra)
+    return df.select(*ITEM_MASTER_COLUMNS, *extra)
 
 
 def sort_master(master: DataFrame) -> DataFrame:
@@ -156,9 +176,9 @@ def detail_master(t: Mapping[str, DataFrame]) -> DataFrame:
     df = t["orders"].join(t["items"], "order_id", "left")
     df = df.join(t["payments"], "order_id", "left")
     df = df.join(t["reviews"], "order_id", "left")
-    df = df.join(_distinct_lookup(t["customers"]), "customer_id", "left")
-    df = df.join(t["products"], "product_id", "left")
-    df = df.join(_distinct_lookup(t["translation"]), "product_category_name", "left")
+    df = join_customers(df, t["customers"])
+    df = join_products(df, t["products"])
+    df = translate_categories(df, t["translation"], missing=None)
     extra = [c for c in df.columns if c not in DETAIL_MASTER_COLUMNS]
     return df.select(*DETAIL_MASTER_COLUMNS, *extra)
 
