@@ -122,12 +122,15 @@ def dashboard_slice(
         .orderBy(F.col("_n").desc(), F.col("customer_state").asc()).limit(top_states)
         .select("customer_state")
     )
+    # Date and stage are order-level (equal on every line of an order), so
+    # filtering lines before the per-order reduction keeps the same orders
+    # and lets the filters reach the scan.
     day = F.to_date("order_purchase_timestamp")
-    kept = orders.where(
+    lines = bi.where(
         (day >= F.lit(start).cast("date")) & (day <= F.lit(end).cast("date"))
         & F.col("order_stage").isin(*stages)
     ).join(F.broadcast(states), "customer_state", "left_semi")
-    return kpis(kept)
+    return kpis(per_order(lines))
 
 
 # Reference SQL (DuckDB) of the dashboard queries over the BI table built by
