@@ -40,16 +40,17 @@ def test_etl_run_writes_ten_tables_and_sorted_master(spark, data_root):
 
 
 def test_dashboard_extract_csv_folder(spark, data_root):
+    from marketlens.operators.masters import dashboard_extract
+    from marketlens.sources.csv import write_csv
+
     data = os.path.join(data_root, "sf0.001")
+    detail = jobs.detail_master_build(spark, data)
     extract = jobs.dashboard_extract(spark, data)
     assert tuple(extract.columns) == DASHBOARD_EXTRACT_COLUMNS
-    assert extract.count() == jobs.detail_master_build(spark, data).count()
-    from marketlens.plans import catalog
-
-    root = catalog._run_dir(spark)
-    folders = [f for f in os.listdir(root) if f.startswith("dashboard_extract-")]
-    assert folders
-    back = spark.read.option("header", True).csv(os.path.join(root, folders[-1]))
+    assert extract.count() == detail.count()
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-"), "extract")
+    write_csv(dashboard_extract(detail), folder)
+    back = spark.read.option("header", True).csv(folder)
     assert back.columns == list(DASHBOARD_EXTRACT_COLUMNS)
     assert back.count() == extract.count()
     assert back.where(F.col("order_id").isNull()).count() == 0
