@@ -139,9 +139,14 @@ def _automata(benchmark: DataFrame, window: int, most_words: int) -> Iterator[Pa
 
 
 def _scanner(sent: Broadcast):
-    """A function of text and earlier finds that adds the finds of one automaton."""
+    """A function of text and earlier finds that adds the finds of one automaton.
 
-    @F.pandas_udf("n_words int, ranges array<int>, items array<string>, longest int")
+    ``cut`` is the text without all that was found so far, null if that is
+    nothing. The function is declared nondeterministic so that a later filter
+    on its results does not run it twice.
+    """
+
+    @F.pandas_udf("n_words int, ranges array<int>, items array<string>, longest int, cut string")
     def scan(texts: pd.Series, ranges: pd.Series, items: pd.Series, longest: pd.Series) -> pd.DataFrame:
         out = []
         for text, own, named, far in zip(texts, ranges, items, longest):
@@ -153,14 +158,15 @@ def _scanner(sent: Broadcast):
                     merged[-1][1] = max(b, merged[-1][1])
                 else:
                     merged.append([a, b])
-            out.append((len(words), [int(x) for pair in merged for x in pair], sorted({*owners, *named}), max(match, far)))
-        return pd.DataFrame(out, columns=["n_words", "ranges", "items", "longest"])
+            flat = [int(x) for pair in merged for x in pair]
+            out.append((len(words), flat, sorted({*owners, *named}), max(match, far), cut_ranges(text, flat) if flat else None))
+        return pd.DataFrame(out, columns=["n_words", "ranges", "items", "longest", "cut"])
 
-    return scan
+    return scan.asNondeterministic()
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10, most_words: int = 1_000_000) -> DataFrame:
-    """``documents`` as column ``doc`` with ``n_words``, ``ranges``, ``items`` and ``longest``.
+    """``documents`` as column ``doc`` with ``n_words``, ``ranges``, ``items``, ``longest`` and ``cut``.
 
     ``ranges`` are the first and last-plus-one word of every covered stretch,
     in turn. The automaton goes to all workers, so it holds ``most_words`` benchmark
@@ -171,7 +177,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     spark = documents.sparkSession
     rows = documents.select(
         F.struct("*").alias("doc"), F.lit(0).alias("n_words"), F.array().cast("array<int>").alias("ranges"),
-        F.array().cast("array<string>").alias("items"), F.lit(0).alias("longest"))
+        F.array().cast("array<string>").alias("items"), F.lit(0).alias("longest"), F.lit(None).cast("string").alias("cut"))
     for turn, automaton in enumerate(_automata(benchmark, window, most_words)):
         sent = spark.sparkContext.broadcast(automaton)
         rows = written(rows, "passages") if turn else rows
@@ -210,12 +216,6 @@ def remove_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10
     ``most_share`` is covered goes as a whole. Clean documents, null and
     empty texts stay as they are.
     """
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, ranges: pd.Series) -> pd.Series:
-        return pd.Series([cut_ranges(t, list(r)) if t and len(r) else t for t, r in zip(texts, ranges)], dtype=object)
-
     found = find_passages(documents, benchmark, window).filter(f"{_N_HIT} <= {most_share} * n_words")
-    text = F.when(F.size("ranges") > 0, cut("doc.text", "ranges")).otherwise(F.col("doc.text"))
-    rows = found.select("doc", text.alias("cut"))
-    return rows.select(*[(F.col("cut") if c == "text" else F.col("doc")[c]).alias(c) for c in documents.columns])
+    text = F.coalesce("cut", F.col("doc.text"))
+    return found.select(*[(text if c == "text" else F.col("doc")[c]).alias(c) for c in documents.columns])
