@@ -19,14 +19,28 @@ def round2(col: Column | str) -> Column:
     return F.rint(_col(col) * 100) / 100
 
 
+def _beyond_exact(value: Column) -> Column:
+    """The value as a double if the decimal cannot hold it (1e26 and more, infinite), else null."""
+    return F.when(value.try_cast(_EXACT).isNull() & ~F.isnan(value.cast("double")), value.cast("double"))
+
+
 def exact_sum(col: Column | str) -> Column:
-    """Sum of non-null values through a decimal accumulator, 0 when there are none."""
-    return F.coalesce(F.sum(_col(col).try_cast(_EXACT)).cast("double"), F.lit(0.0))
+    """Sum of non-null, non-NaN values, 0 when there are none.
+
+    Values that fit go through a decimal accumulator; the rest, if any, is
+    summed as doubles and added.
+    """
+    value = _col(col)
+    fitting = F.coalesce(F.sum(value.try_cast(_EXACT)).cast("double"), F.lit(0.0))
+    return fitting + F.coalesce(F.sum(_beyond_exact(value)), F.lit(0.0))
 
 
 def exact_avg(col: Column | str) -> Column:
-    """Mean of non-null values through a decimal accumulator; null when there are none."""
-    return F.avg(_col(col).try_cast(_EXACT)).cast("double")
+    """Mean of non-null, non-NaN values, summed as in :func:`exact_sum`; null when there are none."""
+    value = _col(col)
+    beyond = F.count(_beyond_exact(value))
+    mean = exact_sum(value) / (F.count(value.try_cast(_EXACT)) + beyond)
+    return F.when(beyond > 0, mean).otherwise(F.avg(value.try_cast(_EXACT)).cast("double"))
 
 
 def flag(cond: Column) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.numeric import whole_days
+from marketlens.functions.numeric import exact_sum, whole_days
 
 ORDER_LEVEL = (
     "order_purchase_timestamp", "order_estimated_delivery_date", "customer_state", "order_stage",
@@ -34,7 +34,7 @@ def kpis(orders: DataFrame) -> DataFrame:
     """Orders, revenue, average order value, average delivery days of delivered orders, % delivered."""
     n = F.count(F.lit(1))
     delivered = F.col("is_delivered_clean") == 1
-    revenue = F.coalesce(F.sum(F.col("total_payment_value").try_cast("decimal(38,12)")), F.lit(0))
+    revenue = exact_sum("total_payment_value")
     return orders.agg(
         n.alias("orders"),
         revenue.cast("double").alias("revenue"),
@@ -57,8 +57,7 @@ def revenue_trend(bi: DataFrame, unit: str = "day") -> DataFrame:
         .groupBy(period.alias("purchase_date"))
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            F.coalesce(F.sum(F.col("total_payment_value").try_cast("decimal(38,12)")), F.lit(0))
-            .cast("double").alias("revenue"),
+            exact_sum("total_payment_value").alias("revenue"),
         )
     )
 

@@ -33,7 +33,7 @@ def holdout_split(
     """Add ``split``: ``test`` when the seeded key hash falls in the lowest ``test_share``."""
     h = sample_hash(*keys, seed=seed)
     return df.withColumn(
-        "split", F.when(h < F.lit(int(test_share * 16**8)), "test").otherwise("train")
+        "split", F.when(h < F.lit(test_share * 16**8), "test").otherwise("train")
     )
 
 
@@ -252,7 +252,7 @@ def _split_rows_sql() -> str:
     cond = " AND ".join(f"{c} IS NOT NULL" for c in FEATURES)
     return f"""WITH item_master AS ({ITEM_MASTER_SQL}),
 split AS (
-  SELECT *, CASE WHEN {_hash_sql()} < {int(TEST_SHARE * 16**8)} THEN 'test' ELSE 'train' END AS split
+  SELECT *, CASE WHEN {_hash_sql()} < {TEST_SHARE * 16**8} THEN 'test' ELSE 'train' END AS split
   FROM item_master WHERE {cond} AND avg_review_score > 0
 )
 """

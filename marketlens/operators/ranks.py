@@ -30,7 +30,7 @@ def order_bucket(value: Column) -> Column:
     each binade split into ``SLICES_PER_BINADE`` equal slices. A log2 that
     rounds across a power of two moves the slice index out of [0, slices)
     by one, which lands the value in the neighbouring binade's edge slice,
-    so the order still holds.
+    so the order still holds. The infinities have the two outermost buckets.
     """
     a = F.abs(value)
     e = F.floor(F.log2(a))
@@ -38,6 +38,7 @@ def order_bucket(value: Column) -> Column:
     key = (e + _EXPONENT_SHIFT) * SLICES_PER_BINADE + slice_
     return (
         F.when(value == 0, F.lit(_ZERO_BUCKET))
+        .when(a == float("inf"), F.when(value > 0, F.lit(2 * _ZERO_BUCKET)).otherwise(F.lit(0)))
         .when(value > 0, _ZERO_BUCKET + 1 + key)
         .otherwise(_ZERO_BUCKET - 1 - key)
         .cast("bigint")
@@ -130,5 +131,5 @@ def quantiles_from_counts(
     out = [F.col(k) for k in keys]
     for name in probs:
         lo, hi, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_frac")
-        out.append((lo + (hi - lo) * frac).alias(name))
+        out.append(F.when((lo == hi) | (frac == 0), lo).otherwise(lo + (hi - lo) * frac).alias(name))
     return res.select(*out)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.numeric import exact_avg, exact_sum
 
 ITEM_ROLLUP_COLUMNS = (
     "order_item_count", "distinct_products", "distinct_sellers", "order_items_total_value",
@@ -30,16 +31,6 @@ def _sum_or_zero(col: str) -> Column:
     return F.coalesce(F.sum(col), F.lit(0))
 
 
-# Money is accumulated as decimals, so a total or mean is the correctly
-# rounded exact value whatever order partitions are combined in; equal
-# inputs always give equal outputs (which ranks and groupings rely on).
-_MONEY = "decimal(38,12)"
-
-
-def _money(col: str) -> Column:
-    return F.col(col).try_cast(_MONEY)
-
-
 def item_rollup(items: DataFrame) -> DataFrame:
     """Per order: line count, distinct products and sellers, totals and price statistics.
 
@@ -53,12 +44,10 @@ def item_rollup(items: DataFrame) -> DataFrame:
             F.count("order_item_id").alias("order_item_count"),
             F.count_distinct("product_id").alias("distinct_products"),
             F.count_distinct("seller_id").alias("distinct_sellers"),
-            F.coalesce(F.sum(_money("item_total_value")).cast("double"), F.lit(0.0))
-            .alias("order_items_total_value"),
-            F.coalesce(F.sum(_money("freight_value")).cast("double"), F.lit(0.0))
-            .alias("order_items_total_freight"),
-            F.avg(_money("price")).cast("double").alias("average_item_price"),
-            F.avg(_money("freight_value")).cast("double").alias("average_item_freight"),
+            exact_sum("item_total_value").alias("order_items_total_value"),
+            exact_sum("freight_value").alias("order_items_total_freight"),
+            exact_avg("price").alias("average_item_price"),
+            exact_avg("freight_value").alias("average_item_freight"),
             F.max("price").alias("max_item_price"),
             F.min("price").alias("min_item_price"),
         )
@@ -71,14 +60,12 @@ def payment_rollup(payments: DataFrame) -> DataFrame:
         payments.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(
-            F.coalesce(F.sum(_money("payment_value")).cast("double"), F.lit(0.0))
-            .alias("total_payment_value"),
+            exact_sum("payment_value").alias("total_payment_value"),
             F.count(F.lit(1)).alias("payment_row_count"),
             F.size(F.collect_set("payment_type")).cast("bigint").alias("payment_method_count"),
             group_mode("payment_type").alias("dominant_payment_type"),
             F.avg("payment_installments").alias("average_payment_installments"),
-            F.avg(_money("payment_value_per_installment")).cast("double")
-            .alias("average_payment_value_per_installment"),
+            exact_avg("payment_value_per_installment").alias("average_payment_value_per_installment"),
             _sum_or_zero("is_credit_card").cast("bigint").alias("credit_card_payment_rows"),
             _sum_or_zero("is_full_payment").cast("bigint").alias("full_payment_rows"),
         )

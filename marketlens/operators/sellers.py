@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.numeric import exact_avg, exact_sum
+
 
 def seller_report(lines: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFrame:
     """Per seller: lines, distinct orders, item revenue, freight, late share and share of lines.
@@ -22,9 +24,8 @@ def seller_report(lines: DataFrame, orders: DataFrame, sellers: DataFrame) -> Da
     per_seller = rows.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.count_distinct("order_id").alias("order_count"),
-        F.coalesce(F.sum(F.col("price").try_cast("decimal(38,12)")), F.lit(0)).cast("double")
-        .alias("item_revenue"),
-        F.avg(F.col("freight_value").try_cast("decimal(38,12)")).cast("double").alias("avg_freight"),
+        exact_sum("price").alias("item_revenue"),
+        exact_avg("freight_value").alias("avg_freight"),
         F.count_if(F.col("is_delivered_clean") == 1).alias("delivered_lines"),
         F.count_if(F.col("is_late_delivery") == 1).alias("late_lines"),
     )

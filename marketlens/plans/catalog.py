@@ -9,6 +9,7 @@ the joins, and every report scans only the columns it needs.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import threading
@@ -24,8 +25,8 @@ from marketlens.sources.schemas import MASTER_INPUTS
 from marketlens.sources.tables import read_raw_table
 
 _LOCK = threading.RLock()
-_BUILT: dict[tuple[str, str, str], DataFrame] = {}
-_KEY_LOCKS: dict[tuple[str, str, str], threading.RLock] = {}
+_BUILT: dict[tuple, DataFrame] = {}
+_KEY_LOCKS: dict[tuple, threading.RLock] = {}
 _RUN_DIRS: dict[str, str] = {}
 
 
@@ -59,6 +60,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(_run_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def resumable_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The folder of a job that goes on where an earlier session stopped: the same for the same input path."""
+    return os.path.join(checkpoint_root(spark), f"marketlens-{name}-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}")
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path, on any file system, is a folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under this session's run folder and return a scan of it."""
     path = os.path.join(_run_dir(spark), name)
@@ -66,13 +78,24 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Name, size and modification time of every file of an input folder, on any file system."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def memo(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
-    """Build a derived frame of ``data_dir`` once per session and reuse it.
+    """Build a derived frame of ``data_dir`` once per session and state of its files, and reuse it.
 
     Each frame has its own lock, so different frames can be built at the same
     time from several threads.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), name)
+    key = (spark.sparkContext.applicationId, data_dir, _input_state(spark, data_dir), name)
     with _LOCK:
         lock = _KEY_LOCKS.setdefault(key, threading.RLock())
     with lock:

@@ -460,13 +460,14 @@ def stats_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _order_streams(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Bring both order streams up to date with the order extract, a single file or a folder of part files."""
+    name = RAW_TABLES["orders"][0] + ".parquet"
+    table = f"{data_dir.rstrip('/')}/{name}"
+    source = (table, "*.parquet") if catalog.is_folder(spark, table) else (data_dir, name)
     return catalog.memo_value(
         spark, data_dir, "order_streams",
         lambda: order_streams.run_order_streams(
-            spark, data_dir, catalog.run_folder(spark, "order_streams"),
-            file_glob=RAW_TABLES["orders"][0] + ".parquet",
-        ),
-    )
+            spark, source[0], catalog.resumable_folder(spark, data_dir, "order-streams"), file_glob=source[1]))
 
 
 def order_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
