@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -149,14 +149,29 @@ def top_k(df: DataFrame, measure: str, key: str, k: int) -> DataFrame:
     return df.orderBy(F.col(measure).desc(), F.col(key).asc()).limit(k)
 
 
+def below_hash_cut(df: DataFrame, hash_column: str, n: int, by: str | None = None) -> DataFrame:
+    """The rows that can be among the ``n`` with the smallest hashes, in all or per value of ``by``.
+
+    Rows are counted per leading 16 bits of their 32-bit hash; the first
+    ranges that hold ``n`` rows together stay. What remains does not grow with the
+    number of tasks. ``by`` must have few values, such as column names.
+    """
+    lead = F.shiftright(hash_column, 16)
+    keys = [by] if by else []
+    counts = df.groupBy(*keys, lead.alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("_n")
+    needed = counts.withColumn("_before", before).where(F.col("_before") < n)
+    if by is None:
+        return df.where(lead <= needed.agg(F.max("_range")).scalar())
+    cuts = needed.groupBy(by).agg(F.max("_range").alias("_cut"))
+    return df.join(F.broadcast(cuts), by).where(lead <= F.col("_cut")).drop("_cut")
+
+
 def sample_rows(df: DataFrame, n: int, keys: Sequence[str], seed: int = 42) -> DataFrame:
     """The ``n`` rows with the smallest seeded key hash, ties by the keys; adds ``sample_hash``.
 
-    A distributed top-k: each task keeps its own ``n`` best rows before the
-    final merge, and the choice does not depend on partitioning or row order.
+    Rows above the hash that ``n`` rows reach are dropped before the final
+    sort, and the choice does not depend on partitioning or row order.
     """
-    return (
-        df.withColumn("sample_hash", sample_hash(*keys, seed=seed))
-        .orderBy("sample_hash", *keys)
-        .limit(n)
-    )
+    hashed = df.withColumn("sample_hash", sample_hash(*keys, seed=seed))
+    return below_hash_cut(hashed, "sample_hash", n).orderBy("sample_hash", *keys).limit(n)

@@ -232,9 +232,9 @@ def business_overview(master: DataFrame) -> DataFrame:
         master.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(
-            F.sum(F.col("total_payment_value").try_cast("decimal(38,12)")).alias("_pay_rows"),
+            exact_sum("total_payment_value").alias("_pay_rows"),
             F.count("total_payment_value").alias("_pay_n"),
-            F.max(F.col("total_payment_value").try_cast("decimal(38,12)")).alias("_pay_once"),
+            F.max("total_payment_value").alias("_pay_once"),
             F.sum(F.col("avg_review_score").try_cast("decimal(38,12)")).alias("_score_sum"),
             F.count("avg_review_score").alias("_score_n"),
             F.sum("delivery_time_days").alias("_days_sum"),
@@ -243,9 +243,9 @@ def business_overview(master: DataFrame) -> DataFrame:
     )
     totals = per_order.agg(
         F.count(F.lit(1)).alias("total_orders"),
-        F.coalesce(F.sum("_pay_rows"), F.lit(0)).cast("double").alias("total_revenue"),
-        F.coalesce(F.sum("_pay_once"), F.lit(0)).cast("double").alias("total_revenue_orders"),
-        F.try_divide(F.sum("_pay_rows"), F.sum("_pay_n")).cast("double").alias("avg_order_value"),
+        exact_sum("_pay_rows").alias("total_revenue"),
+        exact_sum("_pay_once").alias("total_revenue_orders"),
+        F.try_divide(exact_sum("_pay_rows"), F.sum("_pay_n")).alias("avg_order_value"),
         F.try_divide(F.sum("_score_sum"), F.sum("_score_n")).cast("double").alias("avg_review_score"),
         F.try_divide(F.sum("_days_sum").cast("double"), F.sum("_days_n")).alias("avg_delivery_days"),
     )

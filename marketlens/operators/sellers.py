@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import exact_avg, exact_sum
@@ -30,7 +30,7 @@ def seller_report(lines: DataFrame, orders: DataFrame, sellers: DataFrame) -> Da
         F.count_if(F.col("is_late_delivery") == 1).alias("late_lines"),
     )
     place = sellers.select("seller_id", "seller_state", "seller_city").dropDuplicates(["seller_id"])
-    total = F.sum("line_count").over(Window.partitionBy())
+    total = per_seller.agg(F.sum("line_count")).scalar()
     return (
         per_seller.join(place, "seller_id", "left")
         .select(

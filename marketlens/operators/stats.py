@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import distributions as dist
 from marketlens.functions.numeric import sample_hash
+from marketlens.operators.basic import below_hash_cut
 from marketlens.operators.ranks import exact_quantiles, midranks
 
 KEY_MEASURES = (
@@ -384,9 +385,8 @@ def hashed_sample(
 ) -> DataFrame:
     """Per column, the ``cap`` non-null values with the smallest seeded key hash.
 
-    Ties on the hash go to the smaller keys, then the smaller value. The
-    row-number filter is planned as a per-partition group limit before the
-    shuffle, so each task sends at most ``cap`` rows per column.
+    Ties on the hash go to the smaller keys, then the smaller value. Rows above
+    the hash that ``cap`` values of their column reach are dropped before the shuffle.
     """
     h = sample_hash(*keys)
     items = F.array(
@@ -397,7 +397,7 @@ def hashed_sample(
         *keys, "_h", "_p.*"
     ).where(F.col("value").isNotNull() & ~F.isnan("value"))
     w = Window.partitionBy("column_name").orderBy("_h", *keys, "value")
-    return long.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap).select(
+    return below_hash_cut(long, "_h", cap, by="column_name").withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap).select(
         "_pos", "column_name", "value"
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import basic, dashboard, models, profiling, reports, stats
+from marketlens.operators import basic, dashboard, models, order_views, profiling, reports, stats
 from marketlens.operators.masters import ITEM_MASTER_COLUMNS, dashboard_extract as extract_columns
 from marketlens.operators.rollups import item_rollup as _item_rollup
 from marketlens.operators.rollups import payment_rollup as _payment_rollup
@@ -209,6 +209,29 @@ def state_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.state_report(_master(spark, data_dir))
 
 
+def _order_categories(spark, data_dir):
+    return order_views.order_categories(*[clean_table(spark, data_dir, t) for t in ("items", "products", "translation")])
+
+
+def category_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share and actual against estimated days per category, each order once."""
+    return order_views.category_delivery_report(clean_table(spark, data_dir, "orders"), _order_categories(spark, data_dir))
+
+
+def order_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True revenue per category, month and payment type, each order once."""
+    return order_views.order_value_report(
+        clean_table(spark, data_dir, "orders"), _order_categories(spark, data_dir),
+        payment_rollup(spark, data_dir), review_rollup(spark, data_dir),
+    )
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who of each month's new customers orders again, month by month."""
+    return order_views.cohort_retention(
+        clean_table(spark, data_dir, "orders"), clean_table(spark, data_dir, "customers"), payment_rollup(spark, data_dir))
+
+
 def category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_report(_master(spark, data_dir))
 
