@@ -14,20 +14,25 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import exact_sum, whole_days
 
-ORDER_LEVEL = (
-    "order_purchase_timestamp", "order_estimated_delivery_date", "customer_state", "order_stage",
-    "total_payment_value", "delivery_time_days", "is_delivered_clean", "is_late_delivery",
-    "dominant_payment_type", "dominant_sentiment", "avg_review_score",
+ORDER_MEASURES = (
+    "order_purchase_timestamp", "order_estimated_delivery_date", "total_payment_value", "delivery_time_days",
+    "is_delivered_clean", "is_late_delivery", "avg_review_score",
 )
+ORDER_TEXTS = ("customer_state", "order_stage", "dominant_payment_type", "dominant_sentiment")
 
 
-def per_order(bi: DataFrame, columns: Sequence[str] = ORDER_LEVEL, by: Sequence[str] = ("order_id",)) -> DataFrame:
-    """One row per order (order-level columns agree across an order's lines)."""
+def per_order(bi: DataFrame, columns: Sequence[str] = ORDER_MEASURES, by: Sequence[str] = ("order_id",)) -> DataFrame:
+    """One row per order (order-level columns agree across an order's lines).
+
+    Text columns belong in ``by``, not in ``columns``: as grouping keys they
+    are hashed, while an aggregate of text would sort all lines.
+    """
     keys = list(by)
     rest = [c for c in columns if c not in keys]
-    return bi.where(F.col("order_id").isNotNull()).groupBy(*keys).agg(
-        *[F.first(c, ignorenulls=True).alias(c) for c in rest]
-    )
+    orders = bi.where(F.col("order_id").isNotNull())
+    if not rest:
+        return orders.select(*keys).distinct()
+    return orders.groupBy(*keys).agg(*[F.first(c, ignorenulls=True).alias(c) for c in rest])
 
 
 def kpis(orders: DataFrame) -> DataFrame:
@@ -63,7 +68,7 @@ def revenue_trend(bi: DataFrame, unit: str = "day") -> DataFrame:
 
 
 def _mix(bi: DataFrame, key: str, extra=()) -> DataFrame:
-    grouped = per_order(bi).groupBy(key).agg(F.count(F.lit(1)).alias("orders"), *extra)
+    grouped = per_order(bi, by=("order_id", key)).groupBy(key).agg(F.count(F.lit(1)).alias("orders"), *extra)
     total = F.sum("orders").over(Window.partitionBy())
     return grouped.withColumn("pct_orders", F.col("orders") * 100.0 / total)
 
@@ -114,9 +119,8 @@ def dashboard_slice(
     stages: Sequence[str] = ("delivered", "shipped_not_delivered"),
 ) -> DataFrame:
     """Dashboard KPIs under a date range, the busiest states and a set of stages."""
-    orders = per_order(bi)
     states = (
-        orders.where(F.col("customer_state").isNotNull())
+        per_order(bi, columns=(), by=("order_id", "customer_state")).where(F.col("customer_state").isNotNull())
         .groupBy("customer_state").agg(F.count(F.lit(1)).alias("_n"))
         .orderBy(F.col("_n").desc(), F.col("customer_state").asc()).limit(top_states)
         .select("customer_state")
@@ -137,7 +141,7 @@ def dashboard_slice(
 def _on_orders(body: str) -> str:
     from marketlens.operators.masters import BI_TABLE_SQL
 
-    cols = ", ".join(f"max({c}) AS {c}" for c in ORDER_LEVEL)
+    cols = ", ".join(f"max({c}) AS {c}" for c in ORDER_MEASURES + ORDER_TEXTS)
     return (
         f"WITH bi AS ({BI_TABLE_SQL}),\n"
         f"orders AS (SELECT order_id, {cols} FROM bi WHERE order_id IS NOT NULL GROUP BY order_id)\n"

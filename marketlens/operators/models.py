@@ -11,11 +11,12 @@ coefficients reach the driver; scoring is a column expression.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import sample_hash
@@ -27,7 +28,7 @@ COEFFICIENT_SCHEMA = "term string, coefficient double, n_train bigint"
 
 
 def holdout_split(
-    df: DataFrame, keys: Sequence[str] = ("order_id", "order_item_id"), seed: int = 42,
+    df: DataFrame, keys: Sequence[Column | str] = ("order_id", "order_item_id"), seed: int = 42,
     test_share: float = TEST_SHARE,
 ) -> DataFrame:
     """Add ``split``: ``test`` when the seeded key hash falls in the lowest ``test_share``."""
@@ -192,6 +193,36 @@ def satisfaction_scores(scaled: DataFrame, coefficients: DataFrame) -> DataFrame
     )
 
 
+INSTALLMENT_FEATURES = ("price", "freight_value", "delivery_time_days", "payment_installments")
+
+
+def installment_models(detail: DataFrame) -> DataFrame:
+    """``(model, term, value)``: score and satisfaction explained with the number of installments.
+
+    ``detail`` is the detail master. ``linear`` predicts the review score where there is one,
+    ``logistic`` whether it is at least 4 (no score counts as not). Terms are
+    the coefficients on scaled features and the errors, or the accuracy, on the test rows. A model with
+    too few rows gives no terms.
+    """
+    rows = detail.dropna(subset=list(INSTALLMENT_FEATURES))
+    keys = ["order_id", "order_item_id", "payment_sequential", F.coalesce("review_id", F.lit(""))]
+    scored, satisfied = rows.where(F.col("review_score").isNotNull()), F.when(F.col("review_score") >= 4, 1).otherwise(0)
+    scaled = {
+        "linear": standardize(holdout_split(scored.withColumn("label", F.col("review_score").cast("double")), keys), INSTALLMENT_FEATURES),
+        "logistic": standardize(holdout_split(rows.withColumn("label", satisfied), keys), INSTALLMENT_FEATURES),
+    }
+    fits = {"linear": fit_linear(scaled["linear"], "label", INSTALLMENT_FEATURES),
+            "logistic": fit_logistic(scaled["logistic"], "label", INSTALLMENT_FEATURES)}
+    test = {m: linear_score(scaled[m].where(F.col("split") == "test"), fits[m], INSTALLMENT_FEATURES) for m in fits}
+    errors = regression_metrics(test["linear"].select(F.col("label").alias("actual"), (F.col("label") - F.col("_score")).alias("residual")))
+    right = F.avg(((F.col("_score") > 0) == (F.col("label") == 1)).cast("int"))
+    terms = [fits[m].select(F.lit(m).alias("model"), "term", F.col("coefficient").alias("value")) for m in fits]
+    terms.append(errors.select(F.lit("linear").alias("model"), F.inline(F.array(
+        *[F.struct(F.lit(c).alias("term"), F.col(c).alias("value")) for c in ("mse", "rmse", "r2")]))))
+    terms.append(test["logistic"].agg(F.lit("logistic").alias("model"), F.lit("accuracy").alias("term"), right.alias("value")).where("value is not null"))
+    return reduce(DataFrame.unionAll, terms)
+
+
 def classification_report(scores: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support per class, accuracy, macro and weighted means.
 

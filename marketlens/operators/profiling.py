@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from marketlens.operators.ranks import exact_quantiles, quantiles_from_counts, value_counts_of
+from marketlens.operators.ranks import quantiles_from_counts, value_counts_of
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -254,29 +254,26 @@ def histogram(df: DataFrame, columns: Sequence[str] | None = None, bins: int = 5
 
 
 def box_stats(df: DataFrame, value: str, by: str | None = None) -> DataFrame:
-    """Quartiles, whiskers (within 1.5 IQR, never inside the box) and outliers, per group or overall."""
+    """Quartiles, whiskers (within 1.5 IQR, never inside the box) and outliers, per group or overall.
+
+    All figures come from the rows per distinct value, so a group with very many rows costs no more.
+    """
     keys = [by] if by else []
-    cond = F.col(value).isNotNull()
-    if by:
-        cond = cond & F.col(by).isNotNull()
-    rows = df.where(cond).select(*keys, F.col(value).cast("double").alias("value")).where(
-        ~F.isnan("value")
-    )
-    q = exact_quantiles(rows, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, keys=keys)
-    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
+    counts = value_counts_of(df.where(F.col(by).isNotNull()) if by else df, value, keys)
+    q = quantiles_from_counts(counts, {"q1": 0.25, "median": 0.5, "q3": 0.75}, keys).withColumn("iqr", F.col("q3") - F.col("q1"))
+    figures = ("q1", "median", "q3", "iqr")
     if by:
-        joined = rows.join(q, by)
+        joined = counts.join(q, by)
     else:
-        joined = rows.withColumn("_q", q.select(F.struct("q1", "median", "q3", "iqr")).scalar())
-        joined = joined.select("value", *[F.col("_q")[c].alias(c) for c in ("q1", "median", "q3", "iqr")])
+        joined = counts.withColumn("_q", q.select(F.struct(*figures)).scalar()).select("_v", "_n", *[F.col("_q")[c].alias(c) for c in figures])
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
-    v = F.col("value")
-    agg = joined.groupBy(*keys, "q1", "median", "q3", "iqr").agg(
-        F.count(F.lit(1)).alias("n"),
+    v = F.col("_v")
+    agg = joined.groupBy(*keys, *figures).agg(
+        F.sum("_n").alias("n"),
         F.min(F.when(v >= lo_fence, v)).alias("_lw"),
         F.max(F.when(v <= hi_fence, v)).alias("_uw"),
-        F.count_if((v < lo_fence) | (v > hi_fence)).alias("outliers"),
+        F.coalesce(F.sum(F.when((v < lo_fence) | (v > hi_fence), F.col("_n"))), F.lit(0)).alias("outliers"),
     )
     return agg.select(
         *keys, "n", "q1", "median", "q3", "iqr",

@@ -8,7 +8,7 @@ p-value runs as a small Python function over the few aggregated rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import distributions as dist
 from marketlens.functions.numeric import sample_hash
 from marketlens.operators.basic import below_hash_cut
-from marketlens.operators.ranks import exact_quantiles, midranks
+from marketlens.operators.ranks import midranks, quantiles_from_counts
 
 KEY_MEASURES = (
     "price", "freight_value", "total_payment_value", "avg_review_score", "delivery_time_days",
@@ -116,6 +116,50 @@ def pearson_matrix(df: DataFrame, columns: Sequence[str] = KEY_MEASURES) -> Data
     return _mirror(upper, columns)
 
 
+def _co_sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sums, products and ranges of every pair of columns over the rows where both have a value."""
+    total = None
+    for frame in frames:
+        x = frame.to_numpy(dtype=float)
+        have = ~np.isnan(x)
+        there, finite = have.astype(float), np.where(np.isfinite(x), x, 0.0)
+        sums = np.stack([there.T @ there, finite.T @ there, (finite * finite).T @ there, finite.T @ finite])
+        low = np.stack([np.where(have & have[:, [j]], x, np.inf).min(axis=0, initial=np.inf) for j in range(x.shape[1])], axis=1)
+        high = np.stack([np.where(have & have[:, [j]], x, -np.inf).max(axis=0, initial=-np.inf) for j in range(x.shape[1])], axis=1)
+        total = (sums, low, high) if total is None else (total[0] + sums, np.minimum(total[1], low), np.maximum(total[2], high))
+    if total is not None:
+        i, j = np.indices(total[1].shape)
+        values = dict(zip(("n", "x", "xx", "xy"), total[0])) | {"low": total[1], "high": total[2]}
+        yield pd.DataFrame({"_i": i.ravel(), "_j": j.ravel(), **{k: v.ravel() for k, v in values.items()}})
+
+
+def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pairwise-complete Pearson r for every ordered pair of many columns.
+
+    Like :func:`pearson_matrix`, but each task multiplies whole batches of rows
+    as matrices and sends one row per pair, so the work does not multiply
+    rows by pairs. Columns are first shifted by their approximate medians, which
+    keeps the sums of squares accurate. r is null for fewer than two rows, and where one of the
+    columns is constant or infinite.
+    """
+    value = lambda c: F.col(c).cast("double")
+    middle = df.agg(F.struct(*[F.percentile_approx(F.when(~F.isnan(value(c)), value(c)), 0.5, 100).alias(f"c{i}") for i, c in enumerate(columns)])).scalar()
+    centre = lambda i: F.when(F.abs(F.col("_m")[f"c{i}"]) < float("inf"), F.col("_m")[f"c{i}"]).otherwise(0.0)
+    shifted = df.select(*columns).withColumn("_m", middle).select(*[(value(c) - centre(i)).alias(f"c{i}") for i, c in enumerate(columns)])
+    parts = shifted.mapInPandas(_co_sums, "_i int, _j int, n double, x double, xx double, xy double, low double, high double")
+    pairs = parts.groupBy("_i", "_j").agg(*[F.sum(c).alias(c) for c in ("n", "x", "xx", "xy")], F.min("low").alias("low"), F.max("high").alias("high"))
+    pairs = pairs.withColumn("varies", (F.col("low") < F.col("high")) & (F.col("low") > float("-inf")) & (F.col("high") < float("inf")))
+    other = pairs.select(F.col("_i").alias("_j"), F.col("_j").alias("_i"), F.col("x").alias("y"), F.col("xx").alias("yy"), F.col("varies").alias("y_varies"))
+    n = F.col("n")
+    r = _corr(F.col("xy") - F.col("x") * F.col("y") / n, F.col("xx") - F.col("x") ** 2 / n, F.col("yy") - F.col("y") ** 2 / n)
+    grid = df.sparkSession.range(len(columns) ** 2).select(
+        (F.col("id") / len(columns)).cast("int").alias("_i"), (F.col("id") % len(columns)).cast("int").alias("_j"))
+    names = F.array(*[F.lit(c) for c in columns])
+    return grid.join(pairs.join(other, ["_i", "_j"]), ["_i", "_j"], "left").select(
+        F.get(names, "_i").alias("col_x"), F.get(names, "_j").alias("col_y"), F.coalesce(n, F.lit(0)).cast("bigint").alias("n"),
+        F.when((n >= 2) & F.col("varies") & F.col("y_varies"), F.when(F.col("_i") == F.col("_j"), F.lit(1.0)).otherwise(r)).alias("r"))
+
+
 def spearman_matrix(df: DataFrame, columns: Sequence[str] = KEY_MEASURES) -> DataFrame:
     """Pairwise-complete Spearman r: ranks are recomputed for each pair's complete rows.
 
@@ -260,16 +304,13 @@ def keep_top_groups(df: DataFrame, col: str, k: int) -> DataFrame:
 def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
     """Counts per (row, col) value pair over every pair of values present, zero cells included.
 
-    The grid comes from a pivot (distinct column values, one aggregate) and
-    an unpivot back to long form.
+    The data are counted once; empty cells are filled in from the counts.
     """
-    rows = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
-    values = [r[0] for r in rows.select(col).distinct().orderBy(col).collect()]
-    wide = rows.groupBy(row).pivot(col, values).agg(F.count(F.lit(1)))
-    if not values:
-        return rows.select(row, col).limit(0).withColumn("row_count", F.lit(0).cast("bigint"))
-    long = wide.unpivot(row, values, col, "row_count")
-    return long.select(row, col, F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
+    counts = df.where(F.col(row).isNotNull() & F.col(col).isNotNull()).groupBy(row, col).agg(F.count(F.lit(1)).alias("_n"))
+    lines = counts.groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct(col, "_n"))).alias("_cells"))
+    values = F.array_distinct(F.flatten(F.collect_list(F.map_keys("_cells")).over(Window.partitionBy())))
+    grid = lines.select(row, "_cells", values.alias("_values")).select(row, "_cells", F.explode("_values").alias(col))
+    return grid.select(row, col, F.coalesce(F.try_element_at("_cells", F.col(col)), F.lit(0)).cast("bigint").alias("row_count"))
 
 
 def crosstab_shares(cells: DataFrame, row: str) -> DataFrame:
@@ -316,7 +357,7 @@ def mann_whitney(df: DataFrame, flag: str, value: str) -> DataFrame:
     Rows are counted per distinct value and group, pooled mid-ranks come
     from the distributed rank helper, and U, the tie correction and the
     normal approximation (continuity-corrected) follow from sums over the
-    distinct values. Medians are exact.
+    distinct values, as do the exact medians and the means.
     """
     rows = df.where(F.col(value).isNotNull() & F.col(flag).isin(0, 1)).select(
         F.col(flag).cast("int").alias("_g"), F.col(value).cast("double").alias("_v")
@@ -343,8 +384,11 @@ def mann_whitney(df: DataFrame, flag: str, value: str) -> DataFrame:
         F.when(ok, (F.abs(u - n1 * n2 / 2) - 0.5) / F.sqrt(sigma2)).alias("_z"),
     )
     test = test.withColumn("p_value", _norm_two_sided("_z"))
-    med = exact_quantiles(rows, "_v", {"median": 0.5}, keys=["_g"])
-    means = rows.groupBy("_g").agg(F.avg("_v").alias("mean"))
+    counts = per_value.select("_v", F.inline(F.array(
+        F.struct(F.lit(1).alias("_g"), F.col("_n1").alias("_n")), F.struct(F.lit(0).alias("_g"), (F.col("n") - F.col("_n1")).alias("_n")),
+    ))).where("_n > 0")
+    med = quantiles_from_counts(counts, {"median": 0.5}, keys=["_g"])
+    means = counts.groupBy("_g").agg((F.sum(F.col("_v") * F.col("_n")) / F.sum("_n")).alias("mean"))
     g = med.join(means, "_g", "full").agg(
         F.struct(
             F.max(F.when(F.col("_g") == 1, F.col("median"))).alias("median_card"),

@@ -8,10 +8,12 @@ unevaluated DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import basic, dashboard, models, order_views, profiling, reports, stats
+from marketlens.operators import audit, basic, dashboard, lanes, models, order_views, profiling, reports, stats
 from marketlens.operators.masters import ITEM_MASTER_COLUMNS, dashboard_extract as extract_columns
 from marketlens.operators.rollups import item_rollup as _item_rollup
 from marketlens.operators.rollups import payment_rollup as _payment_rollup
@@ -232,6 +234,19 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         clean_table(spark, data_dir, "orders"), clean_table(spark, data_dir, "customers"), payment_rollup(spark, data_dir))
 
 
+def shipping_lane_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery days, lateness, freight and distance from each seller state to each customer state."""
+    return lanes.shipping_lane_report(*[
+        clean_table(spark, data_dir, t) for t in ("orders", "items", "customers", "sellers", "geolocation")])
+
+
+def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures per check of the cleaned tables; the failing rows' keys are written to a quarantine table."""
+    tables = catalog.clean_tables(spark, data_dir, RAW_TABLES)
+    failures = catalog.materialize(spark, audit.failing_rows(tables), f"quarantine-{uuid.uuid4().hex}")
+    return audit.audit_counts(tables, failures)
+
+
 def category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_report(_master(spark, data_dir))
 
@@ -341,6 +356,12 @@ def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.spearman_matrix(_master(spark, data_dir))
 
 
+def numeric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlations among all numeric columns of the item master."""
+    master = _master(spark, data_dir)
+    return stats.correlations(master, profiling.numeric_columns(master))
+
+
 def strong_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.strong_pairs(pearson_matrix(spark, data_dir))
 
@@ -446,6 +467,11 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.classification_report(satisfaction_scores(spark, data_dir))
 
 
+def installment_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review score and satisfaction explained with the number of installments."""
+    return models.installment_models(detail_master_table(spark, data_dir))
+
+
 def probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = satisfaction_scores(spark, data_dir).select(
         "label", F.col("probability").alias("value")
