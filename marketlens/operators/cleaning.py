@@ -58,10 +58,6 @@ def _prepare(df: DataFrame, table: str) -> DataFrame:
     return df
 
 
-def _col_or_null(df: DataFrame, name: str, dtype: str):
-    return F.col(name) if name in df.columns else F.lit(None).cast(dtype)
-
-
 def _replace(df: DataFrame, new: dict) -> DataFrame:
     """Replace existing columns in place and append new ones, in one projection."""
     cols = [new[c].alias(c) if c in new else F.col(c) for c in df.columns]
@@ -96,15 +92,18 @@ def clean_order_lines(items: DataFrame) -> DataFrame:
     non-null prices over all input rows (repeats included), interpolated
     linearly; the threshold is a scalar subquery evaluated once.
     """
+    return quantile_flag(line_features(items), "price", EXPENSIVE_QUANTILE, "is_expensive_item").dropDuplicates()
+
+
+def line_features(items: DataFrame) -> DataFrame:
+    """The row-by-row part of :func:`clean_order_lines`, also usable on streams."""
     df = _prepare(items, "items")
     new = {"price": nan_to_null("price"), "freight_value": nan_to_null("freight_value")}
     if "shipping_limit_date" in df.columns:
         new["shipping_limit_date"] = parse_timestamp("shipping_limit_date")
     if "order_item_id" in df.columns:
         new["order_item_id"] = F.col("order_item_id").try_cast("bigint")
-    df = item_total(_replace(df, new))
-    df = quantile_flag(df, "price", EXPENSIVE_QUANTILE, "is_expensive_item")
-    return df.dropDuplicates()
+    return item_total(_replace(df, new))
 
 
 def clean_products(products: DataFrame) -> DataFrame:
@@ -158,6 +157,11 @@ def clean_payments(payments: DataFrame) -> DataFrame:
     null. ``is_credit_card`` tests the normalized type; ``is_full_payment``
     tests for exactly one installment.
     """
+    return payment_features(payments).dropDuplicates()
+
+
+def payment_features(payments: DataFrame) -> DataFrame:
+    """The row-by-row part of :func:`clean_payments`, also usable on streams."""
     df = _prepare(payments, "payments")
     df = _replace(
         df,
@@ -167,7 +171,7 @@ def clean_payments(payments: DataFrame) -> DataFrame:
             "payment_type": normalize_text("payment_type"),
         },
     )
-    return payment_flags(installment_value(df)).dropDuplicates()
+    return payment_flags(installment_value(df))
 
 
 def clean_reviews(reviews: DataFrame) -> DataFrame:
@@ -176,6 +180,11 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
     A score of 4 or more is positive, 3 neutral, anything else (null
     included) negative; ``is_negative_review`` needs a score of at most 2.
     """
+    return review_features(reviews).dropDuplicates()
+
+
+def review_features(reviews: DataFrame) -> DataFrame:
+    """The row-by-row part of :func:`clean_reviews`, also usable on streams."""
     df = _prepare(reviews, "reviews")
     new = {"review_score": parse_decimal("review_score")}
     for c in ("review_creation_date", "review_answer_timestamp"):
@@ -187,7 +196,7 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
         new["review_comment_message"] = F.coalesce(
             F.col("review_comment_message"), F.lit("no_comment")
         )
-    return review_sentiment(_replace(df, new)).dropDuplicates()
+    return review_sentiment(_replace(df, new))
 
 
 def clean_translation(translation: DataFrame) -> DataFrame:

@@ -78,6 +78,11 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in a fresh folder of its own."""
+    return materialize(df.sparkSession, df, f"{name}-{uuid.uuid4().hex}")
+
+
 def _input_state(spark: SparkSession, data_dir: str) -> tuple:
     """Name, size and modification time of every file of an input folder, on any file system."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(data_dir)

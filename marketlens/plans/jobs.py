@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import audit, basic, dashboard, lanes, models, order_views, profiling, reports, stats
+from marketlens.operators import audit, basic, cleaning, comments, dashboard, lanes, models, order_views, profiling, reports, stats
 from marketlens.operators.masters import ITEM_MASTER_COLUMNS, dashboard_extract as extract_columns
 from marketlens.operators.rollups import item_rollup as _item_rollup
 from marketlens.operators.rollups import payment_rollup as _payment_rollup
@@ -234,6 +234,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         clean_table(spark, data_dir, "orders"), clean_table(spark, data_dir, "customers"), payment_rollup(spark, data_dir))
 
 
+def comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How satisfied every written review comment sounds."""
+    written = read_raw_table(spark, data_dir, "reviews").where(F.col("review_comment_message").isNotNull())
+    return comments.comment_sentiment(cleaning.clean_reviews(written))
+
+
 def shipping_lane_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery days, lateness, freight and distance from each seller state to each customer state."""
     return lanes.shipping_lane_report(*[

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from marketlens.operators import models, profiling, reports, stats
 from marketlens.operators.cleaning import CLEANERS
 from marketlens.operators.findings import findings_summary
-from marketlens.operators.masters import ITEM_MASTER_COLUMNS, item_master, sort_master
+from marketlens.operators.masters import ITEM_MASTER_COLUMNS, bi_table, item_master, sort_master
+from marketlens.plans.catalog import written
+from marketlens.sources.csv import read_csv_table, write_csv, written_fields
 from marketlens.sources.tables import read_raw_tables
 
 TABLE_NAMES = (
@@ -34,17 +36,36 @@ def etl_run(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     """
     raw = read_raw_tables(spark, raw_dir, TABLE_NAMES)
     clean = {name: CLEANERS[name](df) for name, df in raw.items()}
-    written: dict[str, DataFrame] = {}
+    tables: dict[str, DataFrame] = {}
     for name in TABLE_NAMES:
         path = os.path.join(out_dir, name)
         clean[name].write.mode("overwrite").parquet(path)
-        written[name] = spark.read.parquet(path)
+        tables[name] = spark.read.parquet(path)
     master_path = os.path.join(out_dir, "master")
-    sort_master(item_master({n: written[n] for n in TABLE_NAMES})).write.mode("overwrite").parquet(
+    sort_master(item_master({n: tables[n] for n in TABLE_NAMES})).write.mode("overwrite").parquet(
         master_path
     )
-    written["master"] = spark.read.parquet(master_path)
-    return profiling.table_summary(written)
+    tables["master"] = spark.read.parquet(master_path)
+    return profiling.table_summary(tables)
+
+
+def csv_etl_run(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """The cleaning run from CSV extracts to CSV outputs; the manifest counts the written files.
+
+    All nine extracts are checked before anything is written. Besides the
+    cleaned tables and the sorted item master, the BI table is written with its
+    numbers in their narrowest types. Joins read the cleaned tables from Parquet, so
+    no CSV is parsed twice.
+    """
+    raw = {name: read_csv_table(spark, csv_dir, name) for name in TABLE_NAMES}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        frames = pool.map(lambda n: written(CLEANERS[n](raw[n]), f"clean-{n}"), TABLE_NAMES)
+        clean = dict(zip(TABLE_NAMES, frames))
+        master = written(item_master(clean), "item-master")
+        bi = bi_table(master)
+        outputs = clean | {"master": sort_master(master), "bi_table": profiling.apply_narrow_types(bi, profiling.narrow_types(bi))}
+        list(pool.map(lambda n: write_csv(outputs[n], os.path.join(out_dir, n)), outputs))
+    return profiling.table_summary({n: written_fields(spark, os.path.join(out_dir, n)) for n in (*TABLE_NAMES, "master")})
 
 
 def _write_all(
@@ -64,13 +85,13 @@ def _write_all(
         return name, path
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        written = list(pool.map(write, results.items()))
+        paths = list(pool.map(write, results.items()))
     rows = [
         spark.read.parquet(path).agg(
             F.lit(name).alias("result_name"), F.count(F.lit(1)).alias("row_count"),
             F.lit(path).alias("path"),
         )
-        for name, path in written
+        for name, path in paths
     ]
     out = rows[0]
     for r in rows[1:]:
