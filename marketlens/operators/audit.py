@@ -70,3 +70,29 @@ def audit_counts(tables: Mapping[str, DataFrame], failures: DataFrame, tolerance
     failed = failures.groupBy("check_name").agg(F.count(F.lit(1)).alias("rows_failed"))
     return checked.join(failed, "check_name", "left").select(
         "check_name", "rows_checked", F.coalesce("rows_failed", F.lit(0)).cast("bigint").alias("rows_failed"))
+
+
+def _audit_sql() -> str:
+    from marketlens.operators import cleaning
+    from marketlens.operators.rollups import ITEM_ROLLUP_SQL, PAYMENT_ROLLUP_SQL
+
+    tables = {
+        "orders": cleaning.CLEAN_ORDERS_SQL, "items": cleaning.CLEAN_ORDER_LINES_SQL, "products": cleaning.CLEAN_PRODUCTS_SQL,
+        "customers": cleaning.CLEAN_CUSTOMERS_SQL, "payments": cleaning.CLEAN_PAYMENTS_SQL, "reviews": cleaning.CLEAN_REVIEWS_SQL,
+        "translation": cleaning.CLEAN_TRANSLATION_SQL, "sellers": cleaning.CLEAN_SELLERS_SQL, "geolocation": cleaning.CLEAN_GEOLOCATION_SQL,
+        "line_sums": ITEM_ROLLUP_SQL.format(source="items"), "payment_sums": PAYMENT_ROLLUP_SQL.format(source="payments"),
+    }
+    checks = [
+        f"SELECT '{name}' AS check_name, count(*) AS rows_checked, count(*) FILTER (WHERE NOT EXISTS "
+        f"(SELECT 1 FROM {other} o WHERE o.{key} = t.{column})) AS rows_failed FROM {table} t"
+        for name, (table, column, other, key) in REFERENCES.items()]
+    return "WITH " + ", ".join(f"{name} AS MATERIALIZED ({sql})" for name, sql in tables.items()) + " UNION ALL ".join(["\n" + c for c in checks]) + """
+UNION ALL SELECT 'delivery_time', count(*), count(*) FILTER (WHERE order_delivered_customer_date < order_purchase_timestamp)
+FROM orders WHERE order_purchase_timestamp IS NOT NULL AND order_delivered_customer_date IS NOT NULL
+UNION ALL SELECT 'payment_total', count(*), count(*) FILTER (WHERE abs(total_payment_value - order_items_total_value) > 0.005)
+FROM orders JOIN line_sums USING (order_id) JOIN payment_sums USING (order_id)
+"""
+
+
+#: Reference SQL (DuckDB) of the audit's counts.
+AUDIT_SQL = _audit_sql()

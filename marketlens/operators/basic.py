@@ -15,7 +15,7 @@ from pyspark.sql.types import NumericType, StringType
 from marketlens.functions.numeric import flag, sample_hash
 from marketlens.functions.parse import coerce_double, parse_timestamp
 from marketlens.functions.text import normalize_text, strip_edges
-from marketlens.operators.ranks import exact_quantiles
+from marketlens.operators.ranks import quantiles_of_few
 
 
 def select_existing(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -93,7 +93,7 @@ def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(c).alias("_m"), F.col(c).alias("_x")) for c in cols]))
         .alias("_kv")
     ).select("_kv._m", "_kv._x")
-    medians = exact_quantiles(long, "_x", {"_median": 0.5}, keys=["_m"])
+    medians = quantiles_of_few(long, "_x", {"_median": 0.5}, keys=["_m"])
     row = medians.agg(
         F.struct(*[F.max(F.when(F.col("_m") == c, F.col("_median"))).alias(c) for c in cols])
     ).scalar()
@@ -107,7 +107,7 @@ def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def quantile_flag(df: DataFrame, column: str, q: float, name: str) -> DataFrame:
     """Add 0/1 ``name``: ``column`` strictly above its interpolated global ``q`` quantile."""
-    threshold = exact_quantiles(df, column, {"_threshold": q}).scalar()
+    threshold = quantiles_of_few(df, column, {"_threshold": q}).scalar()
     return df.withColumn(name, flag(F.col(column) > threshold))
 
 

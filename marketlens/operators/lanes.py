@@ -57,3 +57,32 @@ def shipping_lane_report(
         n.alias("shipments"), (F.count_if(F.col("is_late_delivery") == 1) * 100.0 / n).alias("pct_late"),
         exact_avg("freight").alias("avg_freight"), F.avg("km").alias("avg_distance_km"),
     ).join(days, lane, "left").select(*lane, "shipments", "pct_late", "median_days", "p90_days", "avg_freight", "avg_distance_km")
+
+
+def _shipping_lanes_sql() -> str:
+    from marketlens.operators import cleaning
+
+    return f"""
+WITH places AS (
+  SELECT geolocation_zip_code_prefix AS zip, radians(median(geolocation_lat)) AS lat, radians(median(geolocation_lng)) AS lng,
+         [cos(lat) * cos(lng), cos(lat) * sin(lng), sin(lat)] AS place
+  FROM ({cleaning.CLEAN_GEOLOCATION_SQL}) WHERE abs(geolocation_lat) <= 90 AND abs(geolocation_lng) <= 180 GROUP BY 1
+), shipments AS (
+  SELECT order_id, seller_id, sum(coalesce(freight_value, 0)) AS freight FROM ({cleaning.CLEAN_ORDER_LINES_SQL}) GROUP BY ALL
+)
+SELECT seller_state, customer_state, count(*) AS shipments, 100.0 * count(*) FILTER (WHERE is_late_delivery = 1) / count(*) AS pct_late,
+       quantile_cont(delivery_time_days, 0.5) AS median_days, quantile_cont(delivery_time_days, 0.9) AS p90_days, avg(freight) AS avg_freight,
+       avg(2 * 6371 * asin(least(1, list_distance(a.place, b.place) / 2)))
+         FILTER (WHERE a.lat IS NOT NULL AND b.lat IS NOT NULL) AS avg_distance_km
+FROM shipments
+JOIN (SELECT DISTINCT ON (order_id) * FROM ({cleaning.CLEAN_ORDERS_SQL}) WHERE is_delivered_clean = 1) USING (order_id)
+JOIN (SELECT DISTINCT ON (customer_id) * FROM ({cleaning.CLEAN_CUSTOMERS_SQL})) USING (customer_id)
+JOIN (SELECT DISTINCT ON (seller_id) * FROM ({cleaning.CLEAN_SELLERS_SQL})) USING (seller_id)
+LEFT JOIN places a ON a.zip = seller_zip_code_prefix
+LEFT JOIN places b ON b.zip = customer_zip_code_prefix
+GROUP BY seller_state, customer_state
+"""
+
+
+#: Reference SQL (DuckDB) of the lane report; distances from the straight line through the sphere.
+SHIPPING_LANES_SQL = _shipping_lanes_sql()

@@ -197,18 +197,17 @@ def dashboard_extract(detail: DataFrame) -> DataFrame:
     return detail.select(*[c for c in DASHBOARD_EXTRACT_COLUMNS if c in detail.columns])
 
 
-def bi_table(master: DataFrame) -> DataFrame:
+def bi_table(master: DataFrame, complete_ids: bool = False) -> DataFrame:
     """The 72-column BI table: item master with fills, 11 derived features and stripped text.
 
     Fills: zero for missing delivery, review and payment measures,
     ``no_review`` for the dominant sentiment, ``unknown`` for every other
-    missing text. Rows missing an order, customer or product id are left out.
+    missing text, ids included, so every row of the master stays. With
+    ``complete_ids`` rows missing an order, customer or product id are left out instead.
     """
-    df = strip_text(bi_features(fill_policy(master)))
-    return df.where(
-        F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()
-        & F.col("product_id").isNotNull()
-    )
+    if complete_ids:
+        master = master.dropna(subset=["order_id", "customer_id", "product_id"])
+    return strip_text(bi_features(fill_policy(master)))
 
 
 def _with_clean_tables_sql() -> str:

@@ -1,9 +1,8 @@
 """Data-quality profiles and distribution summaries.
 
-Wide profiles run over a (column, value) long form: one pass counts rows
-per column and distinct value, and both the moments and the exact
-quantiles of :mod:`marketlens.operators.ranks` are computed from those
-counts, so repeated values cost nothing and generated code stays small.
+Wide profiles run over a (column, value) long form, so generated code stays
+small: moments are one aggregate per column, and exact quantiles come from
+:mod:`marketlens.operators.ranks`, which shuffles counts and not the values.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from marketlens.operators.ranks import quantiles_from_counts, value_counts_of
+from marketlens.operators.ranks import quantiles_from_counts, quantiles_of_few, value_counts_of
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -120,43 +119,16 @@ def null_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def _column_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows per (column_name, distinct value): the one pass over the wide table."""
-    return value_counts_of(long_values(df, columns), "value", ["column_name"])
+def _moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count, mean, sample std, min, max, skewness and excess kurtosis per column.
 
-
-def _moments(df: DataFrame, columns: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
-    """Count, mean, sample std, min, max, skewness and kurtosis per column.
-
-    Computed from the per-(column, value) counts as exact two-pass central
-    moments: per-column means first (one small row per column, attached by a
-    broadcast join), then weighted sums of powers of the deviations. Columns
-    without values keep a row with count 0.
+    One aggregate with a group per column, combined before its shuffle.
+    Columns without values keep a row with count 0.
     """
-    counts = counts if counts is not None else _column_counts(df, columns)
-    n, v = F.col("_n"), F.col("_v")
-    first = counts.groupBy("column_name").agg(
-        F.sum("_n").alias("count"),
-        (F.sum(n * v) / F.sum("_n")).alias("mean"),
-        F.min("_v").alias("min"),
-        F.max("_v").alias("max"),
-    )
-    d = v - F.col("mean")
-    central = counts.join(F.broadcast(first.select("column_name", "mean")), "column_name").groupBy(
-        "column_name"
-    ).agg(
-        F.sum(n * d * d).alias("_m2"),
-        F.sum(n * d * d * d).alias("_m3"),
-        F.sum(n * d * d * d * d).alias("_m4"),
-    )
-    stats = first.join(central, "column_name")
-    cnt, m2, m3, m4 = F.col("count"), F.col("_m2"), F.col("_m3"), F.col("_m4")
-    stats = stats.select(
-        "column_name", "count", "mean", "min", "max",
-        F.when(cnt >= 2, F.sqrt(m2 / (cnt - 1))).alias("std"),
-        F.when(m2 > 0, F.sqrt(cnt) * m3 / F.pow(m2, 1.5)).alias("skewness"),
-        F.when(m2 > 0, cnt * m4 / (m2 * m2) - 3).alias("kurtosis"),
-    )
+    v = F.col("value")
+    stats = long_values(df, columns).groupBy("column_name").agg(
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max"),
+        F.stddev_samp(v).alias("std"), F.skewness(v).alias("skewness"), F.kurtosis(v).alias("kurtosis"))
     names = df.sparkSession.createDataFrame(
         [(c, i) for i, c in enumerate(columns)], "column_name string, _pos int"
     )
@@ -175,9 +147,8 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max per numeric column."""
     cols = list(columns) if columns is not None else numeric_columns(df)
-    counts = _column_counts(df, cols)
-    mom = _moments(df, cols, counts)
-    q = quantiles_from_counts(counts, QUARTILES, keys=["column_name"])
+    mom = _moments(df, cols)
+    q = quantiles_of_few(long_values(df, cols), "value", QUARTILES, ["column_name"])
     return (
         mom.join(q, "column_name", "left")
         .orderBy("_pos")
@@ -192,9 +163,8 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
 def shape_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Population skewness, excess kurtosis, exact IQR and coefficient of variation."""
     cols = list(columns) if columns is not None else numeric_columns(df)
-    counts = _column_counts(df, cols)
-    mom = _moments(df, cols, counts)
-    q = quantiles_from_counts(counts, {"p25": 0.25, "p75": 0.75}, ["column_name"])
+    mom = _moments(df, cols)
+    q = quantiles_of_few(long_values(df, cols), "value", {"p25": 0.25, "p75": 0.75}, ["column_name"])
     mean = F.col("mean")
     return (
         mom.join(q, "column_name", "left")

@@ -13,6 +13,7 @@ number of non-empty buckets, not by the number of rows.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -100,6 +101,30 @@ def exact_quantiles(
     return quantiles_from_counts(value_counts_of(df, value, keys), probs, keys)
 
 
+def quantiles_of_few(
+    df: DataFrame, value: str, probs: Mapping[str, float], keys: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`exact_quantiles` for a fixed, small number of groups, such as the columns of a table.
+
+    A first pass counts rows per bucket; a second one reads only the values of
+    the buckets that hold a wanted position. Those buckets, at most two per
+    quantile and group, are broadcast, so the values themselves are never shuffled as a whole.
+    """
+    keys = list(keys)
+    v = F.col(value).cast("double")
+    rows = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v")).withColumn("_bucket", order_bucket(F.col("_v")))
+    group = Window.partitionBy(*keys)
+    upto = F.sum("_n").over(group.orderBy("_bucket"))
+    buckets = rows.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n")).select(
+        *keys, "_bucket", (upto - F.col("_n")).alias("_offset"), upto.alias("_end"), F.sum("_n").over(group).alias("group_rows"))
+    ends = [side(F.lit(float(q)) * (F.col("group_rows") - 1)) for q in probs.values() for side in (F.floor, F.ceil)]
+    holds = reduce(Column.__or__, [(F.col("_offset") <= at) & (at < F.col("_end")) for at in ends])
+    counts = rows.join(F.broadcast(buckets.where(holds).drop("_end")), [*keys, "_bucket"]).groupBy(
+        *keys, "_bucket", "_offset", "group_rows", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    within = F.sum("_n").over(Window.partitionBy(*keys, "_bucket").orderBy("_v"))
+    return _at_positions(counts.withColumn("below", F.col("_offset") + within - F.col("_n")), probs, keys)
+
+
 def value_counts_of(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
     """Rows per distinct non-null, non-NaN ``value`` (as double ``_v``) and group, in ``_n``."""
     keys = list(keys)
@@ -112,8 +137,11 @@ def quantiles_from_counts(
     counts: DataFrame, probs: Mapping[str, float], keys: Sequence[str] = ()
 ) -> DataFrame:
     """:func:`exact_quantiles` over a table from :func:`value_counts_of`."""
-    keys = list(keys)
-    pos = value_positions(counts, keys, "_v", "_n")
+    return _at_positions(value_positions(counts, keys, "_v", "_n"), probs, keys)
+
+
+def _at_positions(pos: DataFrame, probs: Mapping[str, float], keys: Sequence[str]) -> DataFrame:
+    """Quantiles from values ``_v`` with their rows ``_n``, the rows ``below`` them and ``group_rows``."""
     aggs = []
     for name, q in probs.items():
         p = F.lit(float(q)) * (F.col("group_rows") - 1)

@@ -11,7 +11,7 @@ from marketlens.operators.cleaning import (
     CLEAN_SELLERS_SQL,
     CLEAN_TRANSLATION_SQL,
 )
-from marketlens.operators import cleaning, dashboard, models, profiling, reports, rollups, stats
+from marketlens.operators import audit, lanes, cleaning, dashboard, models, profiling, reports, rollups, stats
 from marketlens.operators.cleaning import CLEAN_ORDERS_SQL, CLEAN_PRODUCTS_SQL, CLEAN_REVIEWS_SQL
 from marketlens.operators.masters import (
     BI_TABLE_SQL,
@@ -87,6 +87,8 @@ CASES = {
     "standardize_features": models.STANDARDIZE_FEATURES_SQL,
     "sample_rows": SAMPLE_ROWS_SQL,
     "leaders": reports.LEADERS_SQL,
+    "shipping_lane_report": lanes.SHIPPING_LANES_SQL,
+    "data_quality_audit": audit.AUDIT_SQL,
 }
 
 
