@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,22 +17,26 @@ def line_windows(documents: DataFrame, lines: int = 3, long_line: int = 50) -> D
     """Hashed windows ``(doc_id, at, size, h1, h2)`` of every text.
 
     A window is ``lines`` consecutive lines, white space at their ends aside;
-    windows of blank lines only are left out. A line of ``long_line`` or more
-    words is a passage of its own and also makes a window alone. Two hashes
-    together (96 bits) stand for the text, so that windows that differ do not
-    meet even in a very large corpus.
+    windows of blank lines only are left out. Fewer lines make a window too if
+    they hold ``long_line`` or more words together. Two hashes together (96
+    bits) stand for the text, so that windows that differ do not meet even in
+    a very large corpus.
     """
     rows = documents.select("doc_id", F.transform(F.split("text", "\n", -1), lambda x: F.trim(F.regexp_replace(x, r"[\r\t]+$", ""))).alias("own"))
     shifted = [F.slice("own", k + 1, F.greatest(F.size("own") - k, F.lit(0))).alias(f"l{k}") for k in range(lines)]
     spread = rows.select("doc_id", F.posexplode(F.arrays_zip(*shifted)).alias("at", "w"))
     texts = [F.col(f"w.l{k}") for k in range(lines)]
     whole = texts[-1].isNotNull() & (F.concat(*texts) != "")
-    single = (F.length(texts[0]) >= 2 * long_line - 1) & (F.regexp_count(texts[0], F.lit(_WORDS)) >= long_line)
+
+    def wordy(parts: list[Column]) -> Column:
+        chars, words = (reduce(add, map(f, parts)) for f in (F.length, lambda x: F.regexp_count(x, F.lit(_WORDS))))
+        return (chars >= 2 * long_line - len(parts)) & (words >= long_line)
 
     def window(parts: list[Column], size: int) -> Column:
         return F.struct(F.lit(size).alias("size"), F.xxhash64(*parts).alias("h1"), F.hash(F.lit(size), *parts).alias("h2"))
 
-    made = F.array_compact(F.array(F.when(whole, window(texts, lines)), F.when(single, window(texts[:1], 1))))
+    fewer = [F.when(wordy(texts[:n]), window(texts[:n], n)) for n in range(1, lines)]
+    made = F.array_compact(F.array(F.when(whole, window(texts, lines)), *fewer))
     return spread.select("doc_id", "at", F.explode(made).alias("m")).select("doc_id", "at", "m.*")
 
 
