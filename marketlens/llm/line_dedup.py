@@ -8,13 +8,13 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import written
+from marketlens.llm.tables import in_order, numbered, written
 
 _WORDS = r"[^\x20\x09-\x0D]+"
 
 
 def line_windows(documents: DataFrame, lines: int = 3, long_line: int = 50) -> DataFrame:
-    """Hashed windows ``(doc_id, at, size, h1, h2)`` of every text.
+    """Hashed windows ``(row, doc_id, at, size, h1, h2)`` of every text; ``documents`` has ``row``, ``doc_id`` and ``text``.
 
     A window is ``lines`` consecutive lines, white space at their ends aside;
     windows of blank lines only are left out. Fewer lines make a window too if
@@ -22,9 +22,9 @@ def line_windows(documents: DataFrame, lines: int = 3, long_line: int = 50) -> D
     bits) stand for the text, so that windows that differ do not meet even in
     a very large corpus.
     """
-    rows = documents.select("doc_id", F.transform(F.split("text", "\n", -1), lambda x: F.trim(F.regexp_replace(x, r"[\r\t]+$", ""))).alias("own"))
+    rows = documents.select("row", "doc_id", F.transform(F.split("text", "\n", -1), lambda x: F.trim(F.regexp_replace(x, r"[\r\t]+$", ""))).alias("own"))
     shifted = [F.slice("own", k + 1, F.greatest(F.size("own") - k, F.lit(0))).alias(f"l{k}") for k in range(lines)]
-    spread = rows.select("doc_id", F.posexplode(F.arrays_zip(*shifted)).alias("at", "w"))
+    spread = rows.select("row", "doc_id", F.posexplode(F.arrays_zip(*shifted)).alias("at", "w"))
     texts = [F.col(f"w.l{k}") for k in range(lines)]
     whole = texts[-1].isNotNull() & (F.concat(*texts) != "")
 
@@ -37,27 +37,28 @@ def line_windows(documents: DataFrame, lines: int = 3, long_line: int = 50) -> D
 
     fewer = [F.when(wordy(texts[:n]), window(texts[:n], n)) for n in range(1, lines)]
     made = F.array_compact(F.array(F.when(whole, window(texts, lines)), *fewer))
-    return spread.select("doc_id", "at", F.explode(made).alias("m")).select("doc_id", "at", "m.*")
+    return spread.select("row", "doc_id", "at", F.explode(made).alias("m")).select("row", "doc_id", "at", "m.*")
 
 
 def repeated_lines(documents: DataFrame, lines: int = 3, long_line: int = 50) -> DataFrame:
-    """``(doc_id, covered)``: positions of the lines that later occurrences of repeated windows cover.
+    """``(row, covered)``: positions of the lines that later occurrences of repeated windows cover.
 
-    The first occurrence, by ``doc_id`` and position, stays. A later one that
-    overlaps the first in the same text covers only the lines after it.
+    ``documents`` has ``row``, a different number in each row, ``doc_id`` and
+    ``text``. The first occurrence, by ``doc_id``, ``row`` and position, stays;
+    rows without an id come last. A later one that overlaps the first in the
+    same text covers only the lines after it.
     The first occurrences come from an aggregate that is combined before the
     shuffle; the join back is skewed only on the side that adaptive execution
     can split.
     """
     windows = written(line_windows(documents, lines, long_line), "line-windows")
     key = ["h1", "h2", "size"]
-    first = windows.groupBy(*key).agg(
-        F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    later = windows.join(first, key).filter(
-        (F.col("first.doc_id") != F.col("doc_id")) | (F.col("first.at") != F.col("at")))
-    start = F.when(F.col("first.doc_id") == F.col("doc_id"), F.greatest("at", F.col("first.at") + F.col("size"))).otherwise(F.col("at"))
-    spans = later.select("doc_id", start.alias("a"), (F.col("at") + F.col("size") - 1).alias("b")).filter("a <= b")
-    return spans.select("doc_id", F.explode(F.sequence("a", "b")).alias("line")).groupBy("doc_id").agg(
+    first = windows.groupBy(*key).agg(F.min(in_order("at")).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    same = F.col("first.row") == F.col("row")
+    later = windows.join(first, key).filter(~same | (F.col("first.at") != F.col("at")))
+    start = F.when(same, F.greatest("at", F.col("first.at") + F.col("size"))).otherwise(F.col("at"))
+    spans = later.select("row", start.alias("a"), (F.col("at") + F.col("size") - 1).alias("b")).filter("a <= b")
+    return spans.select("row", F.explode(F.sequence("a", "b")).alias("line")).groupBy("row").agg(
         F.collect_set("line").alias("covered"))
 
 
@@ -65,13 +66,13 @@ def without_repeated_lines(documents: DataFrame, lines: int = 3, long_line: int
     """``(doc, text, n_lines, n_removed)``: each whole input row and its text without repeated passages.
 
     Every different line of the corpus stays somewhere: its first occurrence
-    is never covered. Null and empty texts, texts too short for a window and
-    rows without ``doc_id`` come back as they are. Rows that repeat an id count
-    as one text: what is covered in one of them is removed from each.
+    is never covered. Null and empty texts and texts too short for a window
+    come back as they are. Each row is a text of its own, also where ids
+    repeat or are null.
     """
-    covered = repeated_lines(documents.filter("doc_id is not null"), lines, long_line)
-    rows = documents.select(F.struct("*").alias("doc"))
-    joined = rows.join(covered, F.col("doc.doc_id") == covered["doc_id"], "left").select("doc", "covered")
+    rows = numbered(documents)
+    covered = repeated_lines(rows.select("row", "doc.doc_id", "doc.text"), lines, long_line)
+    joined = rows.join(covered, "row", "left").select("doc", "covered")
     own = F.split("doc.text", "\n", -1)
     places = joined.select(
         "doc", F.size(own).alias("n_lines"), F.coalesce(F.size("covered"), F.lit(0)).alias("n_removed"),

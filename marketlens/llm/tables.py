@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.plans.catalog import run_folder
 
@@ -22,3 +23,13 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(documents: DataFrame) -> DataFrame:
+    """``(row, doc)``: each whole input row with a number of its own, written so that every later read sees the same one."""
+    return written(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "documents")
+
+
+def in_order(*more: str) -> Column:
+    """What rows with ``doc_id`` and ``row`` are compared by: the id, rows without one last, then the row number and ``more``."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", *more)
