@@ -14,30 +14,32 @@ _WORDS = r"[^\x20\x09-\x0D]+"
 
 
 def line_windows(documents: DataFrame, lines: int = 3, long_line: int = 50) -> DataFrame:
-    """Hashed windows ``(row, doc_id, at, size, h1, h2)`` of every text; ``documents`` has ``row``, ``doc_id`` and ``text``.
-
-    A window is ``lines`` consecutive lines, white space at their ends aside;
-    windows of blank lines only are left out. Fewer lines make a window too if
-    they hold ``long_line`` or more words together. Two hashes together (96
-    bits) stand for the text, so that windows that differ do not meet even in
-    a very large corpus.
+    """Hashed windows ``(row, doc_id, at, end, h1, h2)`` of every text; ``documents`` has ``row``, ``doc_id`` and ``text``.
+
+    A window is ``lines`` consecutive lines, white space at their ends and
+    blank lines between them aside; ``at`` and ``end`` are the positions of its
+    first and last line in the text. Fewer lines make a window too if they
+    hold ``long_line`` or more words together. Two hashes together (96 bits)
+    stand for the text, so that windows that differ do not meet even in a very
+    large corpus.
     """
-    rows = documents.select("row", "doc_id", F.transform(F.split("text", "\n", -1), lambda x: F.trim(F.regexp_replace(x, r"[\r\t]+$", ""))).alias("own"))
+    own = F.transform(F.split("text", "\n", -1), lambda x, i: F.struct(F.btrim(x, F.lit(" \t\r\x0b\x0c")).alias("line"), i.alias("at")))
+    rows = documents.select("row", "doc_id", F.filter(own, lambda x: x["line"] != "").alias("own"))
     shifted = [F.slice("own", k + 1, F.greatest(F.size("own") - k, F.lit(0))).alias(f"l{k}") for k in range(lines)]
-    spread = rows.select("row", "doc_id", F.posexplode(F.arrays_zip(*shifted)).alias("at", "w"))
-    texts = [F.col(f"w.l{k}") for k in range(lines)]
-    whole = texts[-1].isNotNull() & (F.concat(*texts) != "")
+    spread = rows.select("row", "doc_id", F.explode(F.arrays_zip(*shifted)).alias("w"))
+    texts = [F.col(f"w.l{k}.line") for k in range(lines)]
 
     def wordy(parts: list[Column]) -> Column:
         chars, words = (reduce(add, map(f, parts)) for f in (F.length, lambda x: F.regexp_count(x, F.lit(_WORDS))))
         return (chars >= 2 * long_line - len(parts)) & (words >= long_line)
 
-    def window(parts: list[Column], size: int) -> Column:
-        return F.struct(F.lit(size).alias("size"), F.xxhash64(*parts).alias("h1"), F.hash(F.lit(size), *parts).alias("h2"))
+    def window(n: int) -> Column:
+        parts = texts[:n]
+        return F.struct(F.col(f"w.l{n - 1}.at").alias("end"), F.xxhash64(*parts).alias("h1"), F.hash(F.lit(n), *parts).alias("h2"))
 
-    fewer = [F.when(wordy(texts[:n]), window(texts[:n], n)) for n in range(1, lines)]
-    made = F.array_compact(F.array(F.when(whole, window(texts, lines)), *fewer))
-    return spread.select("row", "doc_id", "at", F.explode(made).alias("m")).select("row", "doc_id", "at", "m.*")
+    fewer = [F.when(wordy(texts[:n]), window(n)) for n in range(1, lines)]
+    made = F.array_compact(F.array(F.when(texts[-1].isNotNull(), window(lines)), *fewer))
+    return spread.select("row", "doc_id", F.col("w.l0.at").alias("at"), F.explode(made).alias("m")).select("row", "doc_id", "at", "m.*")
 
 
 def repeated_lines(documents: DataFrame, lines: int = 3, long_line: int = 50) -> DataFrame:
@@ -46,18 +48,19 @@ def repeated_lines(documents: DataFrame, lines: int = 3, long_line: int = 50) ->
     ``documents`` has ``row``, a different number in each row, ``doc_id`` and
     ``text``. The first occurrence, by ``doc_id``, ``row`` and position, stays;
     rows without an id come last. A later one that overlaps the first in the
-    same text covers only the lines after it.
+    same text covers only the lines after it. Blank lines inside a covered
+    passage are covered too.
     The first occurrences come from an aggregate that is combined before the
     shuffle; the join back is skewed only on the side that adaptive execution
     can split.
     """
     windows = written(line_windows(documents, lines, long_line), "line-windows")
-    key = ["h1", "h2", "size"]
-    first = windows.groupBy(*key).agg(F.min(in_order("at")).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    key = ["h1", "h2"]
+    first = windows.groupBy(*key).agg(F.min(in_order("at", "end")).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
     same = F.col("first.row") == F.col("row")
     later = windows.join(first, key).filter(~same | (F.col("first.at") != F.col("at")))
-    start = F.when(same, F.greatest("at", F.col("first.at") + F.col("size"))).otherwise(F.col("at"))
-    spans = later.select("row", start.alias("a"), (F.col("at") + F.col("size") - 1).alias("b")).filter("a <= b")
+    start = F.when(same, F.greatest("at", F.col("first.end") + 1)).otherwise(F.col("at"))
+    spans = later.select("row", start.alias("a"), F.col("end").alias("b")).filter("a <= b")
     return spans.select("row", F.explode(F.sequence("a", "b")).alias("line")).groupBy("row").agg(
         F.collect_set("line").alias("covered"))
 
@@ -86,6 +89,6 @@ def without_repeated_lines(documents: DataFrame, lines: int = 3, long_line: int
 
 
 def drop_repeated_lines(documents: DataFrame, lines: int = 3, long_line: int = 50) -> DataFrame:
-    """``documents`` with their remaining text; those of which no line remains go."""
-    found = without_repeated_lines(documents, lines, long_line).filter("n_removed = 0 OR n_removed < n_lines")
+    """``documents`` with their remaining text; those of which only blank lines remain go."""
+    found = without_repeated_lines(documents, lines, long_line).filter((F.col("n_removed") == 0) | F.col("text").rlike(_WORDS))
     return found.select(*[(F.col("text") if c == "text" else F.col("doc")[c]).alias(c) for c in documents.columns])
