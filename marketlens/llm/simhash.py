@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
-from marketlens.llm.tables import written
+from marketlens.llm.tables import in_order, numbered, written
 
 BITS = 64
 #: Shingles whose bits are counted at once; bounds the memory for very long texts.
@@ -98,6 +98,14 @@ def close_pairs(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     return plain.join(flipped, ["i", "a", "b"]).filter(viable).select("u", "v")
 
 
+def _linked(prints: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """``(fingerprint, first, root)`` for each different fingerprint: an aggregate of its rows, and its group."""
+    nodes = written(prints.groupBy("fingerprint").agg(first.alias("first")), "nodes")
+    roots = connected_components(close_pairs(nodes, max_bits))
+    return nodes.join(roots, nodes.fingerprint == roots.node, "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``documents``.
 
@@ -110,21 +118,19 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -
     """
     prints = written(
         documents.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
-    nodes = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "nodes")
-    roots = connected_components(close_pairs(nodes, max_bits))
-    placed = nodes.join(roots, nodes.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    names = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    placed = _linked(prints, F.min("doc_id"), max_bits)
+    names = placed.groupBy("root").agg(F.min("first").alias("component_id"))
     classes = placed.join(names, "root").select("fingerprint", "component_id")
     return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_each(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """``documents`` without near-duplicates: of each group the smallest ``doc_id`` stays.
+    """``documents`` without near-duplicates: of each group one row stays.
 
-    Rows that repeat an id are one document and stay or go together. Rows
-    without an id stay if no document with an id is in the group of one of them.
+    It is the one with the smallest ``doc_id``; rows that repeat an id or have
+    none are told apart by a row number, and those without an id come last.
     """
-    found = near_duplicates(documents, shingle, max_bits)
-    kept = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    rows = numbered(documents)
+    prints = written(rows.select("row", "doc.doc_id", fingerprint(F.col("doc.text"), shingle).alias("fingerprint")), "fingerprints")
+    groups = _linked(prints, F.min(in_order()), max_bits).groupBy("root").agg(F.min("first").alias("first"))
+    return rows.join(groups.select("first.row"), "row", "left_semi").select("doc.*")
