@@ -21,6 +21,12 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: What may be an identifier of unknown form: digits, perhaps with capitals and dashes.
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9])[A-Z]{0,4}[0-9][0-9A-Z-]{4,30}[0-9](?![A-Za-z0-9])")
 _NOT_DIGIT = re.compile(r"[^0-9]")
+_SPACE = "\x20\t\n\v\f\r"
+_SPACES = re.compile(r"[\x20\x09-\x0D]+")
+#: Where, inside a lower-case word, an identifier may start right after its label.
+_LABEL_END = r"(?<=[^a-z0-9])(?=[a-z0-9+._%-])|(?<=[^0-9])(?=[0-9])|(?<!^)(?=\+[0-9])"
+#: Characters of the longest word or label that can announce an identifier.
+_LONGEST = 60
 
 
 def luhn(digits: str) -> bool:
@@ -64,9 +70,22 @@ def find_fixed_forms(text: str) -> list[tuple[int, int, int]]:
 
 
 def _word_before(text: str, start: int) -> str | None:
-    """The word before a span; None at the text's start and after words of over 60 characters."""
-    near = text[max(0, start - 64):start].split()
-    return near[-1] if near and len(near[-1]) <= 60 else None
+    """The word before a span, or its start if the span stands in the same word.
+
+    None at the text's start and after more than 60 characters.
+    """
+    while start and text[start - 1] in _SPACE:
+        start -= 1
+    word = _SPACES.split(text[max(0, start - _LONGEST - 1):start])[-1]
+    return word if 0 < len(word) <= _LONGEST else None
+
+
+def _announcing(word: Column) -> Column:
+    """All that :func:`_word_before` may find in a lower-case word: the word, and labels with something attached."""
+    near = F.substring(word, 1, _LONGEST + 2)
+    parts = F.split(F.regexp_replace(near, _LABEL_END, "\n"), "\n")
+    labels = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, 1, n), ""))
+    return F.when(near.rlike(_LABEL_END), F.concat(F.array(word), labels)).otherwise(F.array(word))
 
 
 _SPAN = "struct<start:int,kind:int,end:int>"
@@ -104,14 +123,15 @@ def confident_patterns(instances: DataFrame, documents: DataFrame, rounds: int =
     ``instances`` has a row for each identifier: ``pattern``, ``value`` and
     whether it is ``known``. Known values have score 1. A pattern's confidence is
     the summed score of what follows it over all places where the word
-    stands in the corpus; an unknown value's score is the chance that at least one
+    stands in the corpus, alone or as a label with something attached; an unknown value's score is the chance that at least one
     of its patterns is right. Scores and confidences feed each other for
     ``rounds`` rounds. Patterns need ``least_support`` different good values.
     """
     edges = written(
         instances.groupBy("pattern", "value").agg(F.count("*").alias("n"), F.max("known").alias("known")), "graph")
     often = written(edges.groupBy("pattern").agg(F.count("*").alias("values")).filter(F.col("values") >= least_support).select("pattern"), "frequent")
-    words = documents.select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("pattern"))
+    words = documents.select(F.explode(F.split(F.lower("text"), _SPACES.pattern)).alias("word")).select(
+        F.explode(_announcing(F.col("word"))).alias("pattern"))
     places = written(words.join(often, "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("places")), "places")
     edges = edges.join(places, "pattern")
     scored = edges.withColumn("score", F.col("known").cast("double"))
