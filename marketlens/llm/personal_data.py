@@ -19,7 +19,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: What may be an identifier of unknown form: digits, perhaps with capitals and dashes.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9])[A-Z]{0,4}[0-9][0-9A-Z-]{4,30}[0-9](?![A-Za-z0-9])")
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9])[A-Z]{0,4}[0-9][0-9A-Z-]{4,30}[0-9A-Z](?![A-Za-z0-9])")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 _SPACE = "\x20\t\n\v\f\r"
 _SPACES = re.compile(r"[\x20\x09-\x0D]+")
