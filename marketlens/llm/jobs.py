@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.alignment import align_tokenizers
 from marketlens.llm.decontaminate import contamination
 from marketlens.llm.katz import score_documents
 from marketlens.llm.line_dedup import without_repeated_lines
 from marketlens.llm.mixing import mixed_sizes
+from marketlens.llm.packing import pack
 from marketlens.llm.personal_data import scan_personal_data
 from marketlens.llm.quality import rank_quality
 from marketlens.llm.secret_scan import scan_secrets
@@ -71,3 +73,17 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a model of the documents outside the held-out fifth."""
     return score_documents(read_table(spark, data_dir, "documents"), _fold(5))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document's tokens lie in training sequences of 2,048, and a checksum of the ids of each piece."""
+    pieces = pack(read_table(spark, data_dir, "documents"), capacity=2048)
+    length = (F.octet_length("ids") / 4).cast("long")
+    return pieces.select("doc_id", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and a digest of the matching groups."""
+    aligned = align_tokenizers(read_table(spark, data_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
