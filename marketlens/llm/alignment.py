@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from marketlens.llm.tables import written
 from marketlens.llm.tokens import byte_bpe, byte_tokens, piece_bpe, piece_tokens, tokenizer_folder
 
-#: Bytes of text that are aligned together; a longer document is aligned by itself.
-BLOCK_BYTES = 4 << 20
+#: Characters of text that are aligned together; a longer document is aligned by itself.
+BLOCK_CHARS = 1 << 20
 #: A tokens in a stretch: longer documents are merged from several places at once.
 STRETCH = 512
 #: What a link advances: the A token ends, the B token ends, or both, which cuts the document there.
@@ -77,17 +77,21 @@ def align_texts(texts: list[str | None], folder: str) -> dict[str, np.ndarray]:
 
 
 def _blocks(folder: str):
+    """One row per block; Spark only carries the long lists of links, so they are packed."""
+    import zstandard
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            block = np.cumsum([len(text or "") for text in texts]) // BLOCK_BYTES
+            block = np.cumsum([len(text or "") for text in texts]) // BLOCK_CHARS
             cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(texts)]
             for start, end in zip(cuts[:-1], cuts[1:]):
                 if start < end:
-                    columns = {"doc_ids": batch.column("doc_id").slice(start, end - start),
-                               **{name: pa.array(v) for name, v in align_texts(texts[start:end], folder).items()}}
-                    yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c)
-                                                      for c in columns.values()], names=list(columns))
+                    found = align_texts(texts[start:end], folder)
+                    packed = {name: pa.array([zstandard.compress(found.pop(name).tobytes())]) for name in ("links", "moves")}
+                    lists = {"doc_ids": batch.column("doc_id").slice(start, end - start), **{name: pa.array(v) for name, v in found.items()}}
+                    yield pa.RecordBatch.from_pydict(packed | {
+                        name: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for name, v in lists.items()})
 
     return blocks
 
@@ -114,8 +118,11 @@ def _notation(a: np.ndarray, b: np.ndarray, moves: np.ndarray, ends: np.ndarray)
 
 def _describe(block: pa.Table, counts: pa.Table) -> pa.Table:
     """One row per document of a block, with the corpus-wide counts of its pairs."""
-    of = {name: block.column(name).combine_chunks().flatten() for name in block.column_names if name != "block"}
-    sizes, links, moves, pairs = (of[name].to_numpy() for name in ("sizes", "links", "moves", "pairs"))
+    import zstandard
+
+    unpacked = lambda name, kind: np.frombuffer(zstandard.decompress(block.column(name)[0].as_py()), dtype=kind)
+    doc_ids, sizes, pairs = (block.column(name).combine_chunks().flatten() for name in ("doc_ids", "sizes", "pairs"))
+    links, moves, sizes, pairs = unpacked("links", np.int32), unpacked("moves", np.int8), sizes.to_numpy(), pairs.to_numpy()
     n, best = np.zeros(len(pairs), dtype=np.int64), np.zeros(len(pairs), dtype=bool)
     place = counts.column("place").to_numpy()
     n[place], best[place] = counts.column("n").to_numpy(), counts.column("best").to_numpy()
@@ -123,7 +130,7 @@ def _describe(block: pa.Table, counts: pa.Table) -> pa.Table:
     total = lambda values: np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[np.append(0, ends)])
     keys = pairs[links]
     return pa.table({
-        "doc_id": of["doc_ids"], "n_a": total(moves & _A > 0), "n_b": total(moves & _B > 0), "n_groups": total(moves == _CUT),
+        "doc_id": doc_ids, "n_a": total(moves & _A > 0), "n_b": total(moves & _B > 0), "n_groups": total(moves == _CUT),
         "n_links": sizes, "n_best": total(best[links]), "count_sum": total(n[links]),
         "groups": _notation(keys >> 32, keys & 0xFFFFFFFF, moves, ends)})
 
@@ -143,14 +150,14 @@ def align_tokenizers(documents: DataFrame, tokenizers: str | None = None) -> Dat
     tokens: zeros and an empty text. Rows that repeat an id or have none are
     documents of their own. An empty table gives no rows.
 
-    Documents are aligned in blocks of some megabytes. A block asks for the
+    Documents are aligned in blocks of about a megabyte. A block asks for the
     corpus-wide counts of its different pairs, so far fewer rows are shuffled than there
     are links.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     aligned = documents.select("doc_id", "text").mapInArrow(
         _blocks(tokenizer_folder(tokenizers)),
-        f"doc_ids array<{kind}>, sizes array<long>, links array<int>, moves array<tinyint>, pairs array<long>, documents array<int>")
+        f"links binary, moves binary, doc_ids array<{kind}>, sizes array<long>, pairs array<long>, documents array<int>")
     blocks = written(aligned.withColumn("block", F.monotonically_increasing_id()), "alignments")
     asked = blocks.select(F.col("block").alias("asker"), F.posexplode(F.arrays_zip("pairs", "documents")).alias("place", "of")).select("asker", "place", "of.*")
     of_a = Window.partitionBy(F.shiftright("pairs", 32))  # never more rows than B has ids
