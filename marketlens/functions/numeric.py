@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Money and means are summed as decimals so the total does not depend on the
-# order in which partitions are combined; the result is turned back to double.
-_EXACT = "decimal(38,12)"
+# Values are summed as whole millionths, so the total does not depend on the
+# order in which partitions are combined. What that leaves of a value (tiny
+# amounts, values beyond the limit) is summed as a double beside it.
+_UNITS, _LIMIT = 1e6, 1e12
 
 
 def _col(c: Column | str) -> Column:
@@ -19,28 +20,18 @@ def round2(col: Column | str) -> Column:
     return F.rint(_col(col) * 100) / 100
 
 
-def _beyond_exact(value: Column) -> Column:
-    """The value as a double if the decimal cannot hold it (1e26 and more, infinite), else null."""
-    return F.when(value.try_cast(_EXACT).isNull() & ~F.isnan(value.cast("double")), value.cast("double"))
-
-
 def exact_sum(col: Column | str) -> Column:
-    """Sum of non-null, non-NaN values, 0 when there are none.
-
-    Values that fit go through a decimal accumulator; the rest, if any, is
-    summed as doubles and added.
-    """
-    value = _col(col)
-    fitting = F.coalesce(F.sum(value.try_cast(_EXACT)).cast("double"), F.lit(0.0))
-    return fitting + F.coalesce(F.sum(_beyond_exact(value)), F.lit(0.0))
+    """Sum of non-null, non-NaN values, 0 when there are none."""
+    value = _col(col).cast("double")
+    units = F.when(F.abs(value) < _LIMIT, F.rint(value * _UNITS).cast("bigint"))
+    rest = F.when(~F.isnan(value), value - F.coalesce(units / _UNITS, F.lit(0.0)))
+    whole = F.sum(units.cast("decimal(28,0)")).cast("double") / _UNITS
+    return F.coalesce(whole, F.lit(0.0)) + F.coalesce(F.sum(rest), F.lit(0.0))
 
 
 def exact_avg(col: Column | str) -> Column:
     """Mean of non-null, non-NaN values, summed as in :func:`exact_sum`; null when there are none."""
-    value = _col(col)
-    beyond = F.count(_beyond_exact(value))
-    mean = exact_sum(value) / (F.count(value.try_cast(_EXACT)) + beyond)
-    return F.when(beyond > 0, mean).otherwise(F.avg(value.try_cast(_EXACT)).cast("double"))
+    return F.try_divide(exact_sum(col), F.count(F.nullif(_col(col).cast("double"), F.lit(float("nan")))))
 
 
 def flag(cond: Column) -> Column:

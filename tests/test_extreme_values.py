@@ -21,6 +21,20 @@ def test_sums_and_means_keep_very_large_and_infinite_values(spark):
     assert got == {"a": (1e27 + 2, (1e27 + 2) / 2), "b": (INF, INF), "c": (0.3, 0.15), "d": (0.0, None)}
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_sums_cover_the_whole_range_of_doubles(spark, partitions):
+    values = {"large": [9e25] * 20, "tiny": [4e-13] * 4, "cents": [0.01] * 1000 + [1e11] * 3, "both ways": [1e300, 5.0, -1e300],
+              "thirds": [1 / 3] * 300}
+    rows = [(k, v) for k, vs in values.items() for v in vs]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(partitions)
+    got = {r.k: r.s for r in df.groupBy("k").agg(exact_sum("v").alias("s")).collect()}
+    assert got["large"] == pytest.approx(1.8e27, rel=1e-14)
+    assert got["tiny"] == pytest.approx(1.6e-12, rel=1e-14)
+    assert got["cents"] == 3e11 + 10
+    assert got["both ways"] in (0.0, 5.0)
+    assert got["thirds"] == pytest.approx(100, rel=1e-15)
+
+
 def test_quantiles_with_infinities(spark):
     df = spark.createDataFrame([(x,) for x in (-INF, 1.0, 3.0, 5.0, INF)], "v double")
     row = exact_quantiles(df, "v", {"low": 0.0, "q1": 0.25, "mid": 0.5, "high": 1.0}).first()
