@@ -17,15 +17,15 @@ _NONE = np.iinfo(np.int64).min
 
 
 def whole_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
-    """``(vec_id, x)``: components times ``scale``, rounded down, as whole numbers.
+    """``(row, vec_id, x)``: a row number, the id, and the components times ``scale``, rounded down, as whole numbers.
 
     Vectors that are null or hold null, NaN or infinite components are left
-    out, as are rows without an id. Of rows that repeat an id, the smallest vector counts.
+    out, as are rows without an id.
     """
     good = F.col("embedding").isNotNull() & F.forall(
         "embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     whole = F.transform("embedding", lambda v: F.floor(v.cast("double") * scale).cast("long"))
-    return vectors.filter(good & F.col("vec_id").isNotNull()).groupBy("vec_id").agg(F.min(whole).alias("x"))
+    return vectors.filter(good & F.col("vec_id").isNotNull()).select(F.monotonically_increasing_id().alias("row"), "vec_id", whole.alias("x"))
 
 
 def _matrix(rows: pd.Series, width: int) -> np.ndarray:
@@ -81,7 +81,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) ->
     """``(query_id, rank, vec_id, score)``: for each query row its ``k`` best other rows.
 
     ``vectors`` has ``vec_id`` and ``embedding``. The score is the inner
-    product of the scaled, rounded vectors, as a 64-bit number; ties go to the smaller id. The stated
+    product of the scaled, rounded vectors, as a 64-bit number; ties go to the smaller id. Rows that
+    repeat an id are vectors of their own: each is found, and each one that is a query has its own ranks.
+    An empty table gives no rows. The stated
     queries, in groups of a fixed size, meet every range of vectors of a fixed
     size once; a task holds one group and one range. Only ``k`` rows per query
     and range are shuffled for the final ranking.
@@ -90,21 +92,24 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) ->
     queries = whole.filter(is_query)
     n_ranges = max(1, math.ceil(whole.count() / RANGE_ROWS))
     n_groups = max(1, math.ceil(queries.count() / QUERY_ROWS))
-    part = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    part = lambda n: F.pmod(F.xxhash64("row"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    docs = whole.select("vec_id", "x", part(n_ranges).alias("range"), every(n_groups).alias("group"))
-    asked = queries.select("vec_id", "x", part(n_groups).alias("group"), every(n_ranges).alias("range"))
+    docs = whole.select("row", "vec_id", "x", part(n_ranges).alias("range"), every(n_groups).alias("group"))
+    asked = queries.select("row", "vec_id", "x", part(n_groups).alias("group"), every(n_ranges).alias("range"))
 
     def search(query_rows: pd.DataFrame, doc_rows: pd.DataFrame) -> pd.DataFrame:
         if not len(query_rows) or not len(doc_rows):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+            return pd.DataFrame({c: [] for c in ("query_row", "query_id", "row", "vec_id", "score")}, dtype="int64")
         width = max(map(len, [*query_rows["x"], *doc_rows["x"]]))
-        query_ids = query_rows["vec_id"].to_numpy()
-        scores, ids = search_range(_matrix(query_rows["x"], width), query_ids, _matrix(doc_rows["x"], width), doc_rows["vec_id"].to_numpy(), k)
-        found = pd.DataFrame({"query_id": np.repeat(query_ids, k), "vec_id": ids.ravel(), "score": scores.ravel()})
-        return found[found["score"] != _NONE]
+        doc_rows = doc_rows.sort_values(["vec_id", "row"])  # so that places break ties as ids do
+        own = pd.Index(doc_rows["row"]).get_indexer(query_rows["row"])
+        scores, at = search_range(_matrix(query_rows["x"], width), own, _matrix(doc_rows["x"], width), np.arange(len(doc_rows)), k)
+        query, nth = np.nonzero(scores != _NONE)
+        best = doc_rows[["row", "vec_id"]].iloc[at[query, nth]]
+        return pd.DataFrame({"query_row": query_rows["row"].to_numpy()[query], "query_id": query_rows["vec_id"].to_numpy()[query],
+                             "row": best["row"].to_numpy(), "vec_id": best["vec_id"].to_numpy(), "score": scores[query, nth]})
 
     found = asked.groupBy("range", "group").cogroup(docs.groupBy("range", "group")).applyInPandas(
-        search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        search, "query_row long, query_id long, row long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id", "row"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
