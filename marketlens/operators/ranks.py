@@ -88,6 +88,23 @@ def midranks(counts: DataFrame, keys: Sequence[str], value: str, count: str = "n
     return pos.withColumn("midrank", F.col("below") + (F.col(count) + 1) / 2.0)
 
 
+def centred_midranks(counts: DataFrame, keys: Sequence[str], value: str, subsets: Sequence[str]) -> DataFrame:
+    """Replace each count in ``subsets`` by a struct of ``n``, the count, and ``d``, the mid-rank less the mean rank.
+
+    Each names a part of the group's rows in which the values are ranked by themselves.
+    """
+    bucketed = counts.withColumn("_bucket", order_bucket(F.col(value)))
+    group, before = Window.partitionBy(*keys), (Window.unboundedPreceding, -1)
+    totals = bucketed.groupBy(*keys, "_bucket").agg(*[F.sum(c).alias(c) for c in subsets])
+    offsets = totals.select(*keys, "_bucket", *[
+        (F.coalesce(F.sum(c).over(group.orderBy("_bucket").rowsBetween(*before)), F.lit(0)) - F.sum(c).over(group) / 2).alias(f"_{c}")
+        for c in subsets])
+    within = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(*before)
+    return bucketed.join(offsets, [*keys, "_bucket"]).select(*keys, value, *[
+        F.struct(F.col(c).alias("n"), (F.col(f"_{c}") + F.coalesce(F.sum(c).over(within), F.lit(0)) + F.col(c) / 2).alias("d")).alias(c)
+        for c in subsets])
+
+
 def exact_quantiles(
     df: DataFrame, value: str, probs: Mapping[str, float], keys: Sequence[str] = ()
 ) -> DataFrame:

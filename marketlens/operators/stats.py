@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from marketlens.functions import distributions as dist
 from marketlens.functions.numeric import sample_hash
 from marketlens.operators.basic import below_hash_cut
-from marketlens.operators.ranks import midranks, quantiles_from_counts
+from marketlens.operators.ranks import centred_midranks, midranks, quantiles_from_counts
+from marketlens.plans.catalog import written
 
 KEY_MEASURES = (
     "price", "freight_value", "total_payment_value", "avg_review_score", "delivery_time_days",
@@ -163,68 +164,35 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def spearman_matrix(df: DataFrame, columns: Sequence[str] = KEY_MEASURES) -> DataFrame:
     """Pairwise-complete Spearman r: ranks are recomputed for each pair's complete rows.
 
-    Rows become (pair, x, y) and are first counted per distinct (pair, x, y),
-    so repeated values collapse before any join. Mid-ranks of x and of y
-    within each pair come from the distributed rank helper; r is the
-    Pearson correlation of the ranks, centred on the exact mean rank.
+    A value's rank for a pair depends on how many rows with each smaller value
+    also have the other column. So one table counts, per column and distinct
+    value, the rows in which each other column has a value, and gives the value's
+    rank for every pair. Rows look their ranks up column by column; tables of few
+    distinct values are broadcast by adaptive execution.
     """
-    pairs = _pairs(columns)
-    # A column against itself needs no ranks: r is 1 when it varies.
-    off = [k for k, (i, j) in enumerate(pairs) if i != j]
-    items = F.array(
-        *[F.struct(F.lit(k).alias("pair"), F.col(columns[pairs[k][0]]).cast("double").alias("x"),
-                   F.col(columns[pairs[k][1]]).cast("double").alias("y"))
-          for k in off]
-    )
-    long = (
-        df.select(F.explode(items).alias("_p")).select("_p.*")
-        .where(F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y"))
-    )
-    cells = long.groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("c"))
-    # Both sides of every pair are ranked in one pass, keyed by (pair, side).
-    sides = cells.select("pair", F.lit(0).alias("side"), F.col("x").alias("v"), "c").unionByName(
-        cells.select("pair", F.lit(1).alias("side"), F.col("y").alias("v"), "c")
-    )
-    ranks = midranks(
-        sides.groupBy("pair", "side", "v").agg(F.sum("c").alias("n")), ["pair", "side"], "v"
-    )
-    rx = ranks.where(F.col("side") == 0).select("pair", F.col("v").alias("x"), F.col("midrank").alias("rx"))
-    ry = ranks.where(F.col("side") == 1).select("pair", F.col("v").alias("y"), F.col("midrank").alias("ry"))
-    ranked = cells.join(rx, ["pair", "x"]).join(ry, ["pair", "y"])
-    totals = cells.groupBy("pair").agg(F.sum("c").alias("_n"))
-    ranked = ranked.join(F.broadcast(totals), "pair")
-    mean = (F.col("_n") + 1) / 2.0
-    dx, dy, c = F.col("rx") - mean, F.col("ry") - mean, F.col("c")
-    stats = ranked.groupBy("pair").agg(
-        F.first("_n").alias("n"),
-        F.sum(c * dx * dy).alias("sxy"),
-        F.sum(c * dx * dx).alias("sxx"),
-        F.sum(c * dy * dy).alias("syy"),
-    )
-    diag_stats = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        x = F.when(~F.isnan(x), x)
-        diag_stats += [F.count(x).alias(f"n_{i}"), (F.min(x) < F.max(x)).alias(f"v_{i}")]
-    diag_row = df.agg(*diag_stats)
-    diagonal = diag_row.select(
-        F.explode(
-            F.array(
-                *[F.struct(F.lit(i).alias("_i"), F.lit(i).alias("_j"), F.col(f"n_{i}").alias("n"),
-                           F.when((F.col(f"n_{i}") >= 2) & F.col(f"v_{i}"), F.lit(1.0)).alias("r"))
-                  for i in range(len(columns))]
-            )
-        ).alias("_d")
-    ).select("_d.*")
-    index = df.sparkSession.createDataFrame(
-        [(k, pairs[k][0], pairs[k][1]) for k in off], "pair int, _i int, _j int"
-    )
-    upper = index.join(stats, "pair", "left").select(
-        "_i", "_j",
-        F.coalesce(F.col("n"), F.lit(0)).alias("n"),
-        F.when(F.col("n") >= 2, _corr(F.col("sxy"), F.col("sxx"), F.col("syy"))).alias("r"),
-    )
-    return _mirror(upper.unionByName(diagonal.select("_i", "_j", "n", "r")), columns)
+    n = len(columns)
+    number = lambda c: F.nullif(F.col(c).cast("double"), F.lit(float("nan")))
+    rows = df.select(*[number(c).alias(f"c{i}") for i, c in enumerate(columns)])
+    present = [F.col(f"c{j}").isNotNull().cast("bigint").alias(f"n{j}") for j in range(n)]
+    values = F.explode(F.array(*[F.struct(F.lit(i).alias("_i"), F.col(f"c{i}").alias("v")) for i in range(n)])).alias("_of")
+    counts = rows.select(*present, values).where(F.col("_of.v").isNotNull()).groupBy("_of._i", "_of.v").agg(
+        *[F.sum(f"n{j}").alias(f"n{j}") for j in range(n)])
+    ranks = written(centred_midranks(counts, ["_i"], "v", [f"n{j}" for j in range(n)]), "ranks")
+
+    one = ranks.select("_i", F.posexplode(F.array(*[f"n{j}" for j in range(n)])).alias("_j", "of")).groupBy("_i", "_j").agg(
+        F.sum("of.n").alias("n"), F.sum(F.col("of.n") * F.col("of.d") ** 2).alias("spread"))
+    for i in range(n):
+        of = ranks.where(F.col("_i") == i).select(F.col("v").alias(f"c{i}"), F.struct(*[F.col(f"n{j}.d").alias(f"d{j}") for j in range(n)]).alias(f"r{i}"))
+        rows = rows.join(of, f"c{i}", "left")
+    products = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_i"), F.lit(j).alias("_j"), (F.col(f"r{i}.d{j}") * F.col(f"r{j}.d{i}")).alias("xy"))
+        for i, j in _pairs(columns)])).alias("_p")
+    both = rows.select(products).select("_p.*").groupBy("_i", "_j").agg(F.sum("xy").alias("sxy"))
+    other = one.select(F.col("_i").alias("_j"), F.col("_j").alias("_i"), F.col("spread").alias("other_spread"))
+    index = df.sparkSession.createDataFrame(_pairs(columns), "_i int, _j int")
+    upper = index.join(one, ["_i", "_j"], "left").join(other, ["_i", "_j"], "left").join(both, ["_i", "_j"], "left")
+    r = _corr(F.col("sxy"), F.col("spread"), F.col("other_spread"))
+    return _mirror(upper.select("_i", "_j", F.coalesce("n", F.lit(0)).alias("n"), F.when(F.col("n") >= 2, r).alias("r")), columns)
 
 
 def strong_pairs(matrix: DataFrame, columns: Sequence[str] = KEY_MEASURES, cutoff: float = 0.5) -> DataFrame:
