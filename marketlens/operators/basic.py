@@ -175,3 +175,23 @@ def sample_rows(df: DataFrame, n: int, keys: Sequence[str], seed: int = 42) -> D
     """
     hashed = df.withColumn("sample_hash", sample_hash(*keys, seed=seed))
     return below_hash_cut(hashed, "sample_hash", n).orderBy("sample_hash", *keys).limit(n)
+
+
+def sample_groups(df: DataFrame, n: int, by: Sequence[str], keys: Sequence[str], seed: int = 42) -> DataFrame:
+    """The ``n`` rows of each group with the smallest seeded key hash, ties by the keys; adds ``sample_hash``.
+
+    Groups may be many and of any size. Those of at most ``n`` rows stay
+    whole. The rows of a larger one are counted in hash ranges of about ``n / 16`` rows
+    each, and only the first ranges, which hold ``n`` rows together, are sorted. Rows
+    without a group are left out.
+    """
+    hashed = df.dropna(subset=list(by)).withColumn("sample_hash", sample_hash(*keys, seed=seed))
+    large = hashed.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > n)
+    known = hashed.join(large, list(by), "left").withColumn(
+        "_range", F.floor(F.col("sample_hash") / 2**32 * F.col("_rows") * 16 / n))
+    counts = known.where(F.col("_rows").isNotNull()).groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(*by).orderBy("_range")) - F.col("_n")
+    cuts = counts.withColumn("_before", before).where(F.col("_before") < n).groupBy(*by).agg(F.max("_range").alias("_cut"))
+    near = known.join(cuts, list(by), "left").where(F.col("_cut").isNull() | (F.col("_range") <= F.col("_cut")))
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy("sample_hash", *keys))
+    return near.withColumn("_rank", rank).where(F.col("_rank") <= n).select(*df.columns, "sample_hash")

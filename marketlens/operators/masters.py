@@ -75,6 +75,9 @@ REVIEW_COLUMNS = (
     "review_creation_date", "review_answer_timestamp", "sentiment", "is_negative_review",
 )
 
+#: Into how many shares rows without a join key are dealt where they match each other.
+NULL_SHARES = 64
+
 ITEM_MASTER_COLUMNS = (
     ORDER_COLUMNS + CUSTOMER_COLUMNS + ITEM_COLUMNS + PRODUCT_COLUMNS
     + ("product_category_name_english",) + ITEM_ROLLUP_COLUMNS
@@ -105,9 +108,24 @@ def _distinct_lookup(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def join_items(orders: DataFrame, items: DataFrame) -> DataFrame:
+def match(left: DataFrame, right: DataFrame, key: str, how: str, nulls_match: bool = False) -> DataFrame:
+    """Inner or left join on one key; with ``nulls_match``, rows without a key match each other.
+
+    Each left row without a key goes to one of ``NULL_SHARES`` shares, and the
+    right ones to all of them, so no task gets all rows without a key.
+    """
+    if not nulls_match:
+        return left.join(right, key, how)
+    share = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*left.columns), F.lit(NULL_SHARES))).otherwise(0)
+    shares = F.when(F.col(key).isNull(), F.sequence(F.lit(0), F.lit(NULL_SHARES - 1))).otherwise(F.array(F.lit(0)))
+    dealt = right.withColumn("_of", F.explode(shares)).withColumnRenamed(key, "_key")
+    found = left.withColumn("_share", share).join(dealt, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_share") == F.col("_of")), how)
+    return found.select(key, *[c for c in found.columns if c not in (key, "_key", "_share", "_of")])
+
+
+def join_items(orders: DataFrame, items: DataFrame, nulls_match: bool = False) -> DataFrame:
     """Orders with their lines (inner): orders without lines drop out; clashing names get ``_item``."""
-    return orders.join(_suffix_clashes(orders, items, "order_id", "_item"), "order_id", "inner")
+    return match(orders, _suffix_clashes(orders, items, "order_id", "_item"), "order_id", "inner", nulls_match)
 
 
 def attach_rollups(df: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -117,15 +135,15 @@ def attach_rollups(df: DataFrame, items: DataFrame, payments: DataFrame, reviews
     return df.join(review_rollup(reviews), "order_id", "left")
 
 
-def join_customers(df: DataFrame, customers: DataFrame) -> DataFrame:
+def join_customers(df: DataFrame, customers: DataFrame, nulls_match: bool = False) -> DataFrame:
     """Left join of the order's customer; clashing names get ``_customer``."""
     customers = _distinct_lookup(customers)
-    return df.join(_suffix_clashes(df, customers, "customer_id", "_customer"), "customer_id", "left")
+    return match(df, _suffix_clashes(df, customers, "customer_id", "_customer"), "customer_id", "left", nulls_match)
 
 
-def join_products(df: DataFrame, products: DataFrame) -> DataFrame:
+def join_products(df: DataFrame, products: DataFrame, nulls_match: bool = False) -> DataFrame:
     """Left join of the line's product; clashing names get ``_product``."""
-    return df.join(_suffix_clashes(df, products, "product_id", "_product"), "product_id", "left")
+    return match(df, _suffix_clashes(df, products, "product_id", "_product"), "product_id", "left", nulls_match)
 
 
 def translate_categories(df: DataFrame, lookup: DataFrame, missing: str | None = "unknown") -> DataFrame:
@@ -137,7 +155,7 @@ def translate_categories(df: DataFrame, lookup: DataFrame, missing: str | None =
     return df.withColumn("product_category_name_english", english)
 
 
-def item_master(t: Mapping[str, DataFrame]) -> DataFrame:
+def item_master(t: Mapping[str, DataFrame], nulls_match: bool = False) -> DataFrame:
     """The 61-column item master: one row per order line of an order.
 
     ``t`` maps ``orders``, ``items``, ``products``, ``customers``,
@@ -147,12 +165,13 @@ def item_master(t: Mapping[str, DataFrame]) -> DataFrame:
     per-order line, payment and review rollups, which repeat on every line of
     the order. Adds floored ``delivery_delay_vs_estimate_days`` (delivered
     minus estimated) and ``actual_delivery_days`` (delivered minus purchase),
-    negatives kept. Null join keys match nothing.
+    negatives kept. Null join keys match nothing, or with ``nulls_match``
+    those of lines, customers and products match each other.
     """
-    df = join_items(t["orders"], t["items"])
+    df = join_items(t["orders"], t["items"], nulls_match)
     df = attach_rollups(df, t["items"], t["payments"], t["reviews"])
-    df = join_customers(df, t["customers"])
-    df = join_products(df, t["products"])
+    df = join_customers(df, t["customers"], nulls_match)
+    df = join_products(df, t["products"], nulls_match)
     df = translate_categories(df, t["translation"])
     df = late_flag(delivery_delay(df))
     extra = [c for c in df.columns if c not in ITEM_MASTER_COLUMNS]

@@ -46,12 +46,14 @@ def regression_rows(master: DataFrame) -> DataFrame:
     return master.where(cond)
 
 
-def satisfaction_rows(master: DataFrame) -> DataFrame:
+def satisfaction_rows(master: DataFrame, reviewed_only: bool = False) -> DataFrame:
     """Rows for the satisfaction model; the label is set before any row is dropped.
 
     ``label`` = 1 when the average score is at least 4, else 0, so rows
-    without reviews count as unsatisfied.
+    without reviews count as unsatisfied; ``reviewed_only`` leaves them out.
     """
+    if reviewed_only:
+        master = master.where(F.col("avg_review_score").isNotNull())
     labelled = master.withColumn(
         "label", F.when(F.col("avg_review_score") >= 4, 1).otherwise(0).cast("int")
     )

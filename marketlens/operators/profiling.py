@@ -100,8 +100,14 @@ def schema_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def null_profile(df: DataFrame) -> DataFrame:
-    """Null count and percentage per column, highest first (ties by name)."""
+def type_counts(df: DataFrame) -> DataFrame:
+    """Number of columns of each type, most frequent first (ties by name)."""
+    kinds = df.sparkSession.createDataFrame([(kind,) for _, kind in df.dtypes], "column_type string")
+    return kinds.groupBy("column_type").agg(F.count(F.lit(1)).alias("columns")).orderBy(F.desc("columns"), "column_type")
+
+
+def null_profile(df: DataFrame, affected_only: bool = False) -> DataFrame:
+    """Null count and percentage per column, or only of those with nulls, highest first (ties by name)."""
     cols = df.columns
     row = df.agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -115,6 +121,7 @@ def null_profile(df: DataFrame) -> DataFrame:
             "null_count",
             F.try_divide(F.col("null_count") * 100.0, total).alias("null_percent"),
         )
+        .where((F.col("null_count") > 0) | F.lit(not affected_only))
         .orderBy(F.col("null_count").desc(), F.col("column_name").asc())
     )
 
@@ -332,8 +339,15 @@ def narrow_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
 
 def apply_narrow_types(df: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Cast columns to the types chosen by :func:`narrow_types` (collects one row per column)."""
+    """Cast columns to the types chosen by :func:`narrow_types` (collects one row per column).
+
+    Columns of whole numbers that a ``bigint`` cannot hold, infinite ones included, keep their type.
+    """
     chosen = {r["column_name"]: r["to_type"] for r in decisions.collect()}
+    whole = [c for c, kind in df.dtypes if kind in ("double", "float") and chosen.get(c) == "bigint"]
+    if whole:
+        fits = df.agg(*[F.bool_and(F.abs(c) < 2.0**63).alias(f"c{i}") for i, c in enumerate(whole)]).first()
+        chosen = {c: kind for c, kind in chosen.items() if c not in whole or fits[whole.index(c)]}
     return df.select(
         *[F.col(c).cast(chosen[c]).alias(c) if c in chosen else F.col(c) for c in df.columns]
     )

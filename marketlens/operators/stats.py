@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import distributions as dist
 from marketlens.functions.numeric import sample_hash
-from marketlens.operators.basic import below_hash_cut
+from marketlens.operators.basic import below_hash_cut, sample_groups, sample_rows
 from marketlens.operators.ranks import centred_midranks, midranks, quantiles_from_counts
 from marketlens.plans.catalog import written
 
@@ -319,17 +319,23 @@ def chi_square(cells: DataFrame, row: str, col: str) -> DataFrame:
     return out.withColumn("significant", F.col("p_value") < 0.05)
 
 
-def mann_whitney(df: DataFrame, flag: str, value: str) -> DataFrame:
+def mann_whitney(
+    df: DataFrame, flag: str, value: str, cap: int | None = None, keys: Sequence[str] = ("order_id",)
+) -> DataFrame:
     """Two-sided Mann-Whitney U test of group ``flag = 1`` against ``flag = 0`` on all rows.
 
+    With ``cap``, each group is a repeatable sample of at most so many values,
+    drawn by a hash of ``keys``.
+
     Rows are counted per distinct value and group, pooled mid-ranks come
     from the distributed rank helper, and U, the tie correction and the
     normal approximation (continuity-corrected) follow from sums over the
     distinct values, as do the exact medians and the means.
     """
-    rows = df.where(F.col(value).isNotNull() & F.col(flag).isin(0, 1)).select(
-        F.col(flag).cast("int").alias("_g"), F.col(value).cast("double").alias("_v")
-    ).where(~F.isnan("_v"))
+    valued = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")) & F.col(flag).isin(0, 1))
+    if cap is not None:
+        valued = sample_groups(valued, cap, [flag], [*keys, value])
+    rows = valued.select(F.col(flag).cast("int").alias("_g"), F.col(value).cast("double").alias("_v"))
     per_value = rows.groupBy("_v").agg(
         F.count_if(F.col("_g") == 1).alias("_n1"), F.count(F.lit(1)).alias("n")
     )
@@ -373,8 +379,15 @@ def mann_whitney(df: DataFrame, flag: str, value: str) -> DataFrame:
     )
 
 
-def trend_line(df: DataFrame, x: str, y: str) -> DataFrame:
-    """Least-squares line ``y = intercept + slope * x`` over complete rows."""
+def trend_line(
+    df: DataFrame, x: str, y: str, cap: int | None = None, keys: Sequence[str] = ("order_id", "order_item_id")
+) -> DataFrame:
+    """Least-squares line ``y = intercept + slope * x`` over complete rows.
+
+    With ``cap``, over a repeatable sample of at most so many of them, drawn by a hash of ``keys``.
+    """
+    if cap is not None:
+        df = sample_rows(df.where(F.col(x).isNotNull() & F.col(y).isNotNull()), cap, keys)
     xx, yy = F.col(x).cast("double"), F.col(y).cast("double")
     row = df.agg(
         F.regr_count(yy, xx).alias("n"),
@@ -414,35 +427,33 @@ def hashed_sample(
     )
 
 
-def _screen(pdf: pd.DataFrame) -> pd.DataFrame:
-    n = len(pdf)
-    w, p = dist.shapiro_wilk(pdf["value"].to_numpy())
-    return pd.DataFrame(
-        {
-            "_pos": [int(pdf["_pos"].iloc[0])],
-            "column_name": [pdf["column_name"].iloc[0]],
-            "n": [n],
-            "w_stat": [w],
-            "p_value": [p],
-            "normal": [None if p is None else bool(p > 0.05)],
-        }
-    )
+def _screen(key: tuple, values: pd.DataFrame) -> pd.DataFrame:
+    w, p = dist.shapiro_wilk(values["value"].to_numpy())
+    return pd.DataFrame([[*key, len(values), w, p, None if p is None else bool(p > 0.05)]])
 
 
-def normality_screen(df: DataFrame, columns: Sequence[str] = SCREEN_MEASURES, cap: int = 5000) -> DataFrame:
+def normality_screen(
+    df: DataFrame, columns: Sequence[str] = SCREEN_MEASURES, cap: int = 5000, by: Sequence[str] = ()
+) -> DataFrame:
     """Shapiro-Wilk W and p-value (Royston 1995) per column on a hashed sample of at most ``cap``.
 
-    The sample is bounded, so each column's test runs as one grouped pandas
-    task on at most ``cap`` values.
+    With ``by``, per group and column, for any number of groups in one job.
+    Fewer than three values are not tested. A task holds one bounded sample at a time.
     """
-    sample = hashed_sample(df, columns, cap)
-    counts = sample.groupBy("column_name").agg(F.count(F.lit(1)).alias("_n"))
-    sample = sample.join(F.broadcast(counts.where(F.col("_n") >= 3)), "column_name", "left_semi")
-    out = sample.groupBy("column_name").applyInPandas(
-        _screen,
-        "_pos int, column_name string, n bigint, w_stat double, p_value double, normal boolean",
-    )
-    return out.orderBy("_pos").drop("_pos")
+    if by:
+        keys = ["order_id", "order_item_id"]
+        values = F.explode(F.array(*[F.struct(F.lit(i).alias("_pos"), F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
+                                     for i, c in enumerate(columns)])).alias("_of")
+        long = df.select(*by, *keys, values).select(*by, *keys, "_of.*").where(F.col("value").isNotNull() & ~F.isnan("value"))
+        sample = sample_groups(long, cap, [*by, "_pos", "column_name"], [*keys, "value"])
+    else:
+        sample = hashed_sample(df, columns, cap)
+    group = [*by, "_pos", "column_name"]
+    tested = sample.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 3)
+    names = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in by)
+    out = sample.join(tested, group, "left_semi").groupBy(*group).applyInPandas(
+        _screen, f"{names}{', ' if by else ''}_pos int, column_name string, n bigint, w_stat double, p_value double, normal boolean")
+    return out.orderBy(*by, "_pos").drop("_pos")
 
 
 def _qq(pdf: pd.DataFrame) -> pd.DataFrame:

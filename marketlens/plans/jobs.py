@@ -409,6 +409,11 @@ def normality_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.normality_screen(_master(spark, data_dir))
 
 
+def seller_normality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each seller's prices and freight charges are normally distributed."""
+    return stats.normality_screen(_master(spark, data_dir), ["price", "freight_value"], by=["seller_id"])
+
+
 def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.qq_points(_master(spark, data_dir))
 

@@ -10,7 +10,7 @@ import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import models, profiling, reports, stats
@@ -27,26 +27,29 @@ TABLE_NAMES = (
 )
 
 
+def _publish(df: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write a table, counting its rows and null cells on the way; the written table and both counts."""
+    seen = Observation()
+    nulls = sum((F.count_if(F.col(c).isNull()) for c in df.columns), F.lit(0))
+    df.observe(seen, F.count(F.lit(1)).alias("row_count"), nulls.alias("null_cells")).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), seen.get
+
+
 def etl_run(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     """Read, validate and clean the nine extracts, build the item master, write all ten tables.
 
     Every table is checked for its required columns before anything is
     written. The master is written sorted by purchase time, then order id,
-    nulls last. Returns rows, columns and null cells of each written table.
+    nulls last. Returns rows, columns and null cells of each written table,
+    counted while they were written.
     """
     raw = read_raw_tables(spark, raw_dir, TABLE_NAMES)
     clean = {name: CLEANERS[name](df) for name, df in raw.items()}
-    tables: dict[str, DataFrame] = {}
-    for name in TABLE_NAMES:
-        path = os.path.join(out_dir, name)
-        clean[name].write.mode("overwrite").parquet(path)
-        tables[name] = spark.read.parquet(path)
-    master_path = os.path.join(out_dir, "master")
-    sort_master(item_master({n: tables[n] for n in TABLE_NAMES})).write.mode("overwrite").parquet(
-        master_path
-    )
-    tables["master"] = spark.read.parquet(master_path)
-    return profiling.table_summary(tables)
+    published = {name: _publish(df, os.path.join(out_dir, name)) for name, df in clean.items()}
+    master = sort_master(item_master({name: df for name, (df, _) in published.items()}))
+    published["master"] = _publish(master, os.path.join(out_dir, "master"))
+    rows = [(name, counts["row_count"], len(df.columns), counts["null_cells"]) for name, (df, counts) in published.items()]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int, null_cells bigint")
 
 
 def csv_etl_run(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators.masters import DASHBOARD_EXTRACT_COLUMNS
-from marketlens.plans import jobs, runs
+from marketlens.operators.profiling import table_summary
+from marketlens.plans import catalog, jobs, runs
 from marketlens.sources.schemas import RAW_TABLES
 from marketlens.sources.tables import MissingColumnsError
 
@@ -37,6 +38,18 @@ def test_etl_run_writes_ten_tables_and_sorted_master(spark, data_root):
     assert manifest["master"].column_count == 61
     master = spark.read.parquet(os.path.join(out, "master"))
     assert master.count() == manifest["master"].row_count
+    rows = master.select("order_purchase_timestamp", "order_id").withColumn("at", F.monotonically_increasing_id())
+    found = [tuple(r)[:2] for r in rows.orderBy("at").collect()]
+    assert found == sorted(found, key=lambda r: (r[0] is None, r[0], r[1]))
+
+
+def test_a_second_etl_run_replaces_what_a_stopped_one_left(spark, data_root, tmp_path):
+    raw, out = os.path.join(data_root, "sf0.001"), str(tmp_path / "out")
+    spark.range(5).write.parquet(os.path.join(out, "orders"))  # left by a run that stopped midway
+    first = sorted(map(tuple, runs.etl_run(spark, raw, out).collect()))
+    assert sorted(map(tuple, runs.etl_run(spark, raw, out).collect())) == first
+    written = {name: spark.read.parquet(os.path.join(out, name)) for name in sorted(os.listdir(out))}
+    assert sorted(map(tuple, table_summary(written).collect())) == first
 
 
 def test_dashboard_extract_csv_folder(spark, data_root):
@@ -54,3 +67,15 @@ def test_dashboard_extract_csv_folder(spark, data_root):
     assert back.columns == list(DASHBOARD_EXTRACT_COLUMNS)
     assert back.count() == extract.count()
     assert back.where(F.col("order_id").isNull()).count() == 0
+
+
+def test_analysis_runs_write_what_their_operators_return(spark, data_root, tmp_path):
+    data = os.path.join(data_root, "sf0.001")
+    master = catalog.item_master_table(spark, data)
+    for run, some in ((runs.eda_run, {"state_report": jobs.state_report, "null_profile": jobs.null_profile}),
+                      (runs.stats_run, {"strong_pairs": jobs.strong_pairs, "regression_metrics": jobs.regression_metrics})):
+        manifest = {r.result_name: r for r in run(spark, master, str(tmp_path / run.__name__)).collect()}
+        assert len(manifest) >= 15
+        for name, job in some.items():
+            rows = spark.read.parquet(manifest[name].path).collect()
+            assert len(rows) == manifest[name].row_count and sorted(map(str, rows)) == sorted(map(str, job(spark, data).collect()))
