@@ -102,11 +102,16 @@ def mixed_sizes(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mo
         "doc_id", "size", "source_size", "target", (F.col("size") * _copies()).alias("taken"))
 
 
-def take_mixture(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3.0,
-                 copies_column: str = "mix_copies") -> DataFrame:
-    """The documents that the mix takes, each once, with how often it is taken in ``copies_column``."""
+def take_mixture(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3.0) -> DataFrame:
+    """The documents that the mix takes, each once, with how often it is taken in a last column ``mix_copies``.
+
+    If they have a column of that name, it stays and the new one is called ``mix_copies_1``. An empty table gives no rows.
+    """
+    name = "mix_copies"
+    while name in documents.columns:
+        name += "_1"
     _, cuts = mixture(documents, weights, most)
     cuts = cuts.select(F.col("source").alias("s"), "copies", "cut")
     rows = documents.select(F.struct("*").alias("doc"), F.col("source").alias("own"), _place(F.col("text")).alias("place"))
     taken = rows.join(cuts, F.col("own").eqNullSafe(F.col("s"))).select("doc", _copies().alias("n")).filter("n > 0")
-    return taken.select(*[F.col("doc")[c].alias(c) for c in documents.columns if c != copies_column], F.col("n").alias(copies_column))
+    return taken.select("doc.*", F.col("n").alias(name))

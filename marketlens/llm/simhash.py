@@ -69,41 +69,73 @@ def _chain_masks(parts: list[tuple[int, int]], length: int) -> list[str]:
     return masks
 
 
-def close_pairs(prints: DataFrame, max_bits: int = 4) -> DataFrame:
-    """Pairs ``u < v`` of distinct fingerprints (column ``fingerprint``) differing in 1 to ``max_bits`` bits.
+def _by_segments(prints: DataFrame, max_bits: int) -> tuple[DataFrame, DataFrame, str]:
+    """``prints`` under the keys at which close fingerprints meet, for both sides of a join, and the condition on a pair.
 
     The 64 bits form a ring of ``max_bits + 1`` segments. If two fingerprints
     differ in at most ``max_bits`` bits, some segment starts a chain in which
     the first k segments together differ in at most ``k * max_bits /
     (max_bits + 1)`` bits, rounded down: k - 1. So the first segment is equal
-    and the second differs in at most one bit; both go into the join key, one
-    side of the join listing every such change. Longer chains are checked
-    before the full distance. No pair is missed and no key holds more than the
-    fingerprints that agree on two whole segments.
+    and the second differs in at most one bit; both go into the key, one
+    side of the join listing every such change. The condition checks longer chains
+    before the full distance. No pair is missed.
     """
-    if max_bits < 1:
-        return prints.select(F.col("fingerprint").alias("u"), F.col("fingerprint").alias("v")).limit(0)
     parts = _segments(max_bits)
     ring = len(parts)
     segment = [f"shiftrightunsigned(fingerprint, {offset}) & {(1 << width) - 1}L" for offset, width in parts]
     chains = F.expr("inline(array({}))".format(", ".join(
         f"struct({i} AS i, {segment[i]} AS a, {segment[(i + 1) % ring]} AS b)" for i in range(ring))))
     flips = ", ".join(f"{flip}L" for flip in [0, *(1 << bit for bit in range(max(width for _, width in parts)))])
-    plain = prints.select(F.col("fingerprint").alias("u"), chains)
-    flipped = prints.select(F.col("fingerprint").alias("v"), chains).select(
-        "v", "i", "a", "b", F.expr(f"explode(array({flips}))").alias("flip")).select("v", "i", "a", F.expr("b ^ flip").alias("b"))
-    viable = " AND ".join(["u < v", *(
+    rest = [c for c in prints.columns if c != "fingerprint"]
+    plain = prints.select(F.col("fingerprint").alias("u"), *[F.col(c).alias(f"u_{c}") for c in rest], chains)
+    flipped = prints.select(F.col("fingerprint").alias("v"), *[F.col(c).alias(f"v_{c}") for c in rest], chains)
+    flipped = flipped.withColumn("flip", F.expr(f"explode(array({flips}))")).withColumn("b", F.expr("b ^ flip")).drop("flip")
+    near = " AND ".join([*(
         f"bit_count((u ^ v) & element_at(array({', '.join(_chain_masks(parts, length))}), i + 1)) < {length}"
         for length in range(3, ring)), f"bit_count(u ^ v) <= {max_bits}"])
-    return plain.join(flipped, ["i", "a", "b"]).filter(viable).select("u", "v")
+    return plain, flipped, near
+
+
+_KEY = ["i", "a", "b"]
+
+
+def groups(prints: DataFrame, max_bits: int = 4) -> DataFrame:
+    """``(fingerprint, root)``: distinct fingerprints, and the smallest one that links of up to ``max_bits`` bits lead to.
+
+    A family of n similar fingerprints has up to n * n / 2 links, but n - 1
+    of them hold it together. So each fingerprint is first compared with the smallest one
+    under each key. That joins nearly all families. What may be missing
+    are links between different groups. To find them, the largest group under a key is
+    not compared with itself, only with the others, and these with each other.
+    """
+    if max_bits < 1:
+        return prints.select("fingerprint", F.col("fingerprint").alias("root"))
+    plain, flipped, near = _by_segments(prints, max_bits)
+    first = plain.groupBy(*_KEY).agg(F.min("u").alias("u"))
+    placed = written(_rooted(prints, first.join(flipped, _KEY).filter(f"u != v AND {near}").select("u", "v")), "groups")
+
+    plain, flipped, near = _by_segments(placed, max_bits)
+    sizes = plain.groupBy(*_KEY, F.col("u_root").alias("root")).agg(F.count("*").alias("n"))
+    largest = sizes.groupBy(*_KEY).agg(F.max_by("root", F.struct("n", "root")).alias("largest"))
+    plain, flipped = plain.join(largest, _KEY), flipped.join(largest, _KEY).withColumnRenamed("largest", "v_largest")
+    others = plain.filter("u_root != largest").join(flipped, _KEY).unionByName(
+        plain.filter("u_root = largest").join(flipped.filter("v_root != v_largest"), _KEY))
+    between = others.filter(f"u_root != v_root AND {near}").select(F.col("u_root").alias("u"), F.col("v_root").alias("v"))
+    roots = _rooted(placed.select(F.col("root").alias("fingerprint")).distinct(), between)
+    return placed.join(roots.select(F.col("fingerprint").alias("root"), F.col("root").alias("last")), "root").select(
+        "fingerprint", F.col("last").alias("root"))
+
+
+def _rooted(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``(fingerprint, root)`` of all nodes under some links."""
+    roots = connected_components(links)
+    return nodes.join(roots, nodes.fingerprint == roots.node, "left").select("fingerprint", F.coalesce("root", "fingerprint").alias("root"))
 
 
 def _linked(prints: DataFrame, first: Column, max_bits: int) -> DataFrame:
     """``(fingerprint, first, root)`` for each different fingerprint: an aggregate of its rows, and its group."""
     nodes = written(prints.groupBy("fingerprint").agg(first.alias("first")), "nodes")
-    roots = connected_components(close_pairs(nodes, max_bits))
-    return nodes.join(roots, nodes.fingerprint == roots.node, "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    return nodes.join(groups(nodes.select("fingerprint"), max_bits), "fingerprint")
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
