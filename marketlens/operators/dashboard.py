@@ -127,10 +127,12 @@ def dashboard_slice(
     )
     # Date and stage are order-level (equal on every line of an order), so
     # filtering lines before the per-order reduction keeps the same orders
-    # and lets the filters reach the scan.
-    day = F.to_date("order_purchase_timestamp")
+    # and lets the filters reach the scan. Times are compared as they are stored, so
+    # that a table kept by purchase time is read only where the range lies.
+    at = F.col("order_purchase_timestamp")
+    first, last = (F.lit(day).cast("date") for day in (start, end))
     lines = bi.where(
-        (day >= F.lit(start).cast("date")) & (day <= F.lit(end).cast("date"))
+        (at >= first.cast("timestamp_ntz")) & (at < F.date_add(last, 1).cast("timestamp_ntz"))
         & F.col("order_stage").isin(*stages)
     ).join(F.broadcast(states), "customer_state", "left_semi")
     return kpis(per_order(lines))

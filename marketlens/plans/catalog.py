@@ -160,10 +160,14 @@ def detail_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bi_table_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The BI table of ``data_dir``, written once per session."""
+    """The BI table of ``data_dir``, written once per session.
+
+    It is stored by purchase time: each file covers a short span, so a date filter reads few of them.
+    """
+    by_time = lambda master: master.repartitionByRange("order_purchase_timestamp").sortWithinPartitions("order_purchase_timestamp")
     return memo(
         spark, data_dir, "bi_table",
         lambda: materialize(
-            spark, bi_table(item_master_table(spark, data_dir)), f"bi_table-{uuid.uuid4().hex}"
+            spark, bi_table(by_time(item_master_table(spark, data_dir))), f"bi_table-{uuid.uuid4().hex}"
         ),
     )

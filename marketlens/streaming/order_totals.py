@@ -4,7 +4,8 @@ Two queries work one after the other. The first cleans the rows of all four
 extracts, drops those that came before, and appends the rest to one narrow
 table. The second reads that table and keeps a few sums per order in its
 state, so lines that arrive before their order wait there; each batch writes
-only the orders it changed. Checkpoints make both go on where they stopped.
+only the orders it changed, and every so often all orders, so that readers need no
+older batches. Checkpoints make both go on where they stopped.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.numeric import exact_sum
 from marketlens.operators.cleaning import line_features, order_features, payment_features, review_features
 from marketlens.sources.schemas import RAW_TABLES
+from marketlens.streaming.orders import FILES_PER_BATCH
 
 _ARRIVAL = "order_id string, kind string, digest string, order_stage string, is_late_delivery int, amount double, counted int"
 #: Per extract: its row-by-row cleaner, the amount of a row, and what makes it count.
@@ -60,29 +62,51 @@ def order_totals(arrivals: DataFrame) -> DataFrame:
         some("reviews", F.sum(of("reviews", "counted"))).alias("review_row_count"))
 
 
-def load_arrived(spark: SparkSession, inbox: Mapping[str, str], root: str) -> None:
+def _latest(rows: DataFrame) -> DataFrame:
+    """Each order as its latest batch left it."""
+    latest = F.row_number().over(Window.partitionBy("order_id").orderBy(F.desc("batch")))
+    return rows.withColumn("_n", latest).where("_n = 1").drop("_n")
+
+
+def _versions(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """What the last batch that wrote all orders and those after it have written; ``before`` leaves out that batch and later ones."""
+    rows = spark.read.parquet(os.path.join(root, "orders"))
+    if before is not None:
+        rows = rows.where(F.col("batch") < before)
+    whole = rows.where("whole = 1").agg(F.max("batch")).first()[0]
+    return rows if whole is None else rows.where(F.col("batch") >= whole)
+
+
+def load_arrived(
+    spark: SparkSession, inbox: Mapping[str, str], root: str, files_per_batch: int = FILES_PER_BATCH, merge_every: int = 20
+) -> None:
     """Bring the table under ``root`` up to date with all files that have arrived.
 
     ``inbox`` names the folder where each of ``orders``, ``items``,
     ``payments`` and ``reviews`` arrives as Parquet files. Files loaded before are
-    not read again, and a batch that was interrupted is repeated as a whole.
+    not read again, and a batch that was interrupted is repeated as a whole. A
+    batch takes at most ``files_per_batch`` files of each folder, and one in
+    ``merge_every`` writes all orders and not only those that changed.
     """
     table = os.path.join(root, "arrivals")
-    streams = [_arrivals(spark.readStream.schema(RAW_TABLES[kind][1]).parquet(inbox[kind]), kind) for kind in _KINDS]
+    arriving = lambda schema: spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    streams = [_arrivals(arriving(RAW_TABLES[kind][1]).parquet(inbox[kind]), kind) for kind in _KINDS]
     new = reduce(DataFrame.unionAll, streams).dropDuplicates(["order_id", "kind", "digest"])
     new.writeStream.option("checkpointLocation", os.path.join(root, "_checkpoints", "arrivals")).trigger(availableNow=True).start(
         table, format="parquet", outputMode="append").awaitTermination()
 
     def write_changed(changed: DataFrame, batch: int) -> None:
-        changed.write.mode("overwrite").parquet(os.path.join(root, "orders", f"batch={batch}"))
+        whole = batch > 0 and batch % merge_every == 0
+        if whole:
+            earlier = _versions(spark, root, before=batch).drop("whole")
+            changed = _latest(earlier.unionByName(changed.withColumn("batch", F.lit(batch)))).drop("batch")
+        changed.write.mode("overwrite").parquet(os.path.join(root, "orders", f"whole={int(whole)}", f"batch={batch}"))
 
-    totals = order_totals(spark.readStream.schema(_ARRIVAL).parquet(table))
+    totals = order_totals(arriving(_ARRIVAL).parquet(table))
     totals.writeStream.outputMode("update").option("checkpointLocation", os.path.join(root, "_checkpoints", "orders")).foreachBatch(
         write_changed).trigger(availableNow=True).start().awaitTermination()
 
 
 def current_orders(spark: SparkSession, root: str) -> DataFrame:
     """The orders that have arrived, each as its latest batch left it."""
-    rows = spark.read.parquet(os.path.join(root, "orders"))
-    latest = F.row_number().over(Window.partitionBy("order_id").orderBy(F.desc("batch")))
-    return rows.withColumn("_n", latest).where("_n = 1 AND is_order").drop("_n", "is_order", "batch")
+    return _latest(_versions(spark, root)).where("is_order").drop("is_order", "batch", "whole")

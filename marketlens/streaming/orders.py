@@ -33,14 +33,16 @@ CLEAN_ORDER_SCHEMA = (
 )
 
 
+#: Files that a batch takes at most, so that a long history is loaded in many batches.
+FILES_PER_BATCH = 1000
+
+
 def order_stream(
-    spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A stream of raw order rows from Parquet files arriving in ``source_dir``."""
-    reader = spark.readStream.schema(ORDERS).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return spark.readStream.schema(ORDERS).option("pathGlobFilter", file_glob).option(
+        "maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
 
 
 def cleaned_unique_orders(raw: DataFrame) -> DataFrame:
@@ -104,7 +106,9 @@ def stream_paths(root: str) -> dict[str, str]:
     }
 
 
-def run_order_streams(spark: SparkSession, source_dir: str, root: str, file_glob: str = "*.parquet") -> dict[str, str]:
+def run_order_streams(
+    spark: SparkSession, source_dir: str, root: str, file_glob: str = "*.parquet", files_per_batch: int = FILES_PER_BATCH
+) -> dict[str, str]:
     """Run both queries until the files present have been processed; return their paths.
 
     Calling it again with the same ``root`` resumes from the checkpoints and
@@ -112,7 +116,7 @@ def run_order_streams(spark: SparkSession, source_dir: str, root: str, file_glob
     """
     paths = stream_paths(root)
     ingest_orders(
-        order_stream(spark, source_dir, file_glob), paths["orders"], paths["orders_checkpoint"]
+        order_stream(spark, source_dir, file_glob, files_per_batch), paths["orders"], paths["orders_checkpoint"]
     ).awaitTermination()
     maintain_daily_counts(
         spark, paths["orders"], paths["daily"], paths["daily_checkpoint"]

@@ -8,6 +8,7 @@ import pytest
 
 from marketlens.operators import audit, cleaning, lanes, stats
 from marketlens.operators.comments import comment_sentiment
+from marketlens.plans import jobs
 from marketlens.sources.csv import read_csv_table
 from marketlens.sources.tables import MissingColumnsError
 
@@ -76,3 +77,8 @@ def test_csv_tables_are_read_by_header(spark, tmp_path):
         read_csv_table(spark, str(tmp_path), "orders")
     with pytest.raises(Exception, match="shop_products.csv"):
         read_csv_table(spark, str(tmp_path), "products")
+
+
+def test_dashboard_dates_reach_the_scan(spark, data_root, capsys):
+    jobs.dashboard_slice(spark, f"{data_root}/sf0.001").explain("formatted")
+    assert "GreaterThanOrEqual(order_purchase_timestamp" in capsys.readouterr().out

@@ -33,3 +33,18 @@ def test_lines_wait_for_their_order_and_repeats_count_once(spark, tmp_path):
     assert second["a"][2:] == (2, 24.0, 24.0, 4.0, 2)
     load_arrived(spark, inbox, root)
     assert state(spark, root) == second
+
+
+def test_a_long_history_is_loaded_in_batches_and_merged(spark, tmp_path):
+    inbox = {name: str(tmp_path / name) for name in ("orders", "items", "payments", "reviews")}
+    root = str(tmp_path / "table")
+    for n in range(5):
+        deliver(spark, inbox, orders=[{"order_id": f"o{n}"}], items=[{"order_id": "o0", "order_item_id": n, "price": 1.0, "freight_value": 1.0}])
+    load_arrived(spark, inbox, root, files_per_batch=1, merge_every=2)
+    written = spark.read.parquet(f"{root}/orders")
+    assert written.agg({"batch": "max"}).first()[0] >= 4
+    last = written.where("whole = 1").agg({"batch": "max"}).first()[0]
+    whole = written.where(f"batch = {last}")
+    assert whole.count() == whole.select("order_id").distinct().count()
+    got = state(spark, root)
+    assert set(got) == {f"o{n}" for n in range(5)} and got["o0"][2:4] == (5, 10.0)

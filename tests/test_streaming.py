@@ -17,7 +17,7 @@ def test_stream_over_several_arrivals_equals_batch_cleaning(spark, data_root):
     first, second = raw.randomSplit([0.6, 0.4], seed=5)
     for part in (first, second, first.limit(20)):
         part.write.mode("append").parquet(src)
-        paths = run_order_streams(spark, src, root)
+        paths = run_order_streams(spark, src, root, files_per_batch=2)
     expected = clean_orders(raw)
     got = spark.read.parquet(paths["orders"])
     assert got.count() == expected.count()
