@@ -165,7 +165,7 @@ def _scanner(sent: Broadcast):
     return scan.asNondeterministic()
 
 
-def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10, most_words: int = 1_000_000) -> DataFrame:
+def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10, most_words: int = 300_000) -> DataFrame:
     """``documents`` as column ``doc`` with ``n_words``, ``ranges``, ``items``, ``longest`` and ``cut``.
 
     ``ranges`` are the first and last-plus-one word of every covered stretch,
