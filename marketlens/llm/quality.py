@@ -119,9 +119,8 @@ def rank_quality(documents: DataFrame, labels: DataFrame, held_out: Column, samp
 def keep_good(documents: DataFrame, labels: DataFrame, sample: int = 2000) -> DataFrame:
     """``documents`` without those that the ranker, fitted on all ``labels``, scores below 0.5.
 
-    Each text is measured once, on its way into a table that the filter reads.
-    Rows that repeat an id or have none are kept or dropped by their own text.
+    Texts are measured twice, to fit and to filter: that costs less disk than a
+    second copy of the corpus. Rows that repeat an id or have none are kept or dropped by their own text.
     """
-    measured = written(documents.select(F.struct("*").alias("doc"), _feature_column(F.col("text")).alias("features")), "measured")
-    ranker = fit_ranker(measured.select("doc.doc_id", "features"), labels, sample)
-    return measured.filter(ranker.score(F.col("features")) >= 0.5).select("doc.*")
+    ranker = fit_ranker(measure(documents), labels, sample)
+    return documents.filter(ranker.score(_feature_column(F.col("text"))) >= 0.5)
