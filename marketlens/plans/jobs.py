@@ -13,7 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import audit, basic, cleaning, comments, dashboard, lanes, models, order_views, profiling, reports, stats
+from marketlens.operators import (
+    audit, basic, baskets, cities, cleaning, comments, dashboard, drilldown, lanes, models, order_views, predictions, profiling, reports, stats,
+)
 from marketlens.operators.masters import ITEM_MASTER_COLUMNS, dashboard_extract as extract_columns
 from marketlens.operators.rollups import item_rollup as _item_rollup
 from marketlens.operators.rollups import payment_rollup as _payment_rollup
@@ -503,6 +505,39 @@ def stats_findings(screen: DataFrame, pairs: DataFrame, metrics: DataFrame) -> D
     return _findings(screen, pairs, metrics)
 
 
+# --- customers, products and shipments -----------------------------------------------
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that are ordered together, and how much more often than chance."""
+    return baskets.bought_together(catalog.written(baskets.baskets(clean_order_lines(spark, data_dir)), "baskets"))
+
+
+def dashboard_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard figures with all subtotals of purchase time, customer place and order stage."""
+    t = catalog.clean_tables(spark, data_dir, ("orders", "items", "customers", "payments"))
+    return drilldown.dashboard_drilldown(t["orders"], t["items"], t["customers"], _payment_rollup(t["payments"]))
+
+
+def customer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every person's chance of placing no order in the next 180 days."""
+    t = catalog.clean_tables(spark, data_dir, ("orders", "customers", "payments", "reviews"))
+    histories = predictions.customer_histories(t["orders"], t["customers"], _payment_rollup(t["payments"]), t["reviews"])
+    return predictions.customer_churn(catalog.written(histories, "histories"))
+
+
+def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every shipment still under way is to arrive late."""
+    t = catalog.clean_tables(spark, data_dir, ("orders", "items", "customers", "sellers"))
+    sent = predictions.shipments(t["orders"], t["items"], t["customers"], t["sellers"])
+    return predictions.late_delivery_risk(catalog.written(sent, "shipments"))
+
+
+def standard_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a city with its standard name; also writes the tables with that name added."""
+    return runs.standard_cities_run(catalog.clean_tables(spark, data_dir, tuple(cities.PLACES)), catalog.run_folder(spark, "cities"))
+
+
 # --- whole runs and streams ------------------------------------------------------
 
 

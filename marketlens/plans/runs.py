@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import models, profiling, reports, stats
+from marketlens.operators import cities, models, profiling, reports, stats
 from marketlens.operators.cleaning import CLEANERS
 from marketlens.operators.findings import findings_summary
 from marketlens.operators.masters import ITEM_MASTER_COLUMNS, bi_table, item_master, sort_master
@@ -71,6 +71,14 @@ def csv_etl_run(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
     return profiling.table_summary({n: written_fields(spark, os.path.join(out_dir, n)) for n in (*TABLE_NAMES, "master")})
 
 
+def standard_cities_run(tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write ``cities`` and the cleaned customers, sellers and geolocation with standard city names; the cities."""
+    names, _ = _publish(cities.standard_cities(tables), os.path.join(out_dir, "cities"))
+    for name, side in cities.PLACES.items():
+        cities.with_standard_city(tables[name], side, names).write.mode("overwrite").parquet(os.path.join(out_dir, name))
+    return names
+
+
 def _write_all(
     spark: SparkSession, results: Mapping[str, Callable[[], DataFrame]], out_dir: str,
     parallel: int = 4,

@@ -11,7 +11,7 @@ from marketlens.operators.cleaning import (
     CLEAN_SELLERS_SQL,
     CLEAN_TRANSLATION_SQL,
 )
-from marketlens.operators import audit, lanes, cleaning, dashboard, models, profiling, reports, rollups, stats
+from marketlens.operators import audit, baskets, cities, cleaning, dashboard, drilldown, lanes, models, profiling, reports, rollups, stats
 from marketlens.operators.cleaning import CLEAN_ORDERS_SQL, CLEAN_PRODUCTS_SQL, CLEAN_REVIEWS_SQL
 from marketlens.operators.masters import (
     BI_TABLE_SQL,
@@ -89,6 +89,9 @@ CASES = {
     "leaders": reports.LEADERS_SQL,
     "shipping_lane_report": lanes.SHIPPING_LANES_SQL,
     "data_quality_audit": audit.AUDIT_SQL,
+    "bought_together": baskets.BOUGHT_TOGETHER_SQL,
+    "dashboard_drilldown": drilldown.DASHBOARD_DRILLDOWN_SQL,
+    "standard_cities": cities.STANDARD_CITIES_SQL,
 }
 
 
