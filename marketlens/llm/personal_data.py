@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -19,14 +20,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: What may be an identifier of unknown form: digits, perhaps with capitals and dashes.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9])[A-Z]{0,4}[0-9][0-9A-Z-]{4,30}[0-9A-Z](?![A-Za-z0-9])")
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9])[A-Z]{0,4}[0-9][0-9A-Z-]{4,}[0-9A-Z](?![A-Za-z0-9])")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 _SPACE = "\x20\t\n\v\f\r"
-_SPACES = re.compile(r"[\x20\x09-\x0D]+")
-#: Where, inside a lower-case word, an identifier may start right after its label.
-_LABEL_END = r"(?<=[^a-z0-9])(?=[a-z0-9+._%-])|(?<=[^0-9])(?=[0-9])|(?<!^)(?=\+[0-9])"
-#: Characters of the longest word or label that can announce an identifier.
-_LONGEST = 60
+#: Where, inside a word, an identifier may start right after its label.
+_LABEL_END = re.compile(r"(?<=[^A-Za-z0-9])(?=[A-Za-z0-9+._%-])|(?<=[^0-9])(?=[0-9])|(?!^)(?=\+[0-9])")
 
 
 def luhn(digits: str) -> bool:
@@ -69,27 +67,48 @@ def find_fixed_forms(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def _word_before(text: str, start: int) -> str | None:
-    """The word before a span, or its start if the span stands in the same word.
+def _key(state) -> int:
+    return int.from_bytes(state.digest(), "big", signed=True)
 
-    None at the text's start and after more than 60 characters.
-    """
-    while start and text[start - 1] in _SPACE:
-        start -= 1
-    word = _SPACES.split(text[max(0, start - _LONGEST - 1):start])[-1]
-    return word if 0 < len(word) <= _LONGEST else None
 
+def words_before(text: str, starts: list[int]) -> Iterator[int | None]:
+    """For each of the ascending ``starts`` a hash of the word before it, or of its own word's beginning.
 
-def _announcing(word: Column) -> Column:
-    """All that :func:`_word_before` may find in a lower-case word: the word, and labels with something attached."""
-    near = F.substring(word, 1, _LONGEST + 2)
-    parts = F.split(F.regexp_replace(near, _LABEL_END, "\n"), "\n")
-    labels = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, 1, n), ""))
-    return F.when(near.rlike(_LABEL_END), F.concat(F.array(word), labels)).otherwise(F.array(word))
+    Case is ignored; there is none at the text's start. Hashes go on from one
+    start to the next, so a very long word with many identifiers takes no more
+    time than its length.
+    """
+    import xxhash
+
+    begin = done = 0
+    state = xxhash.xxh64()
+    for start in starts:
+        end = start
+        while end > done and text[end - 1] in _SPACE:
+            end -= 1
+        space = max(text.rfind(c, done, end) for c in _SPACE)
+        if space >= 0:
+            begin = done = space + 1
+            state = xxhash.xxh64()
+        state.update(text[done:end].casefold().encode("utf-8", "surrogatepass"))
+        done = end
+        yield _key(state) if end > begin else None
+
+
+def announcing(word: str) -> list[int]:
+    """The hashes of all that :func:`words_before` may find in a word: itself, and labels with something attached."""
+    import xxhash
+
+    state, done, keys = xxhash.xxh64(), 0, []
+    for end in [*(m.start() for m in _LABEL_END.finditer(word)), len(word)]:
+        state.update(word[done:end].casefold().encode("utf-8", "surrogatepass"))
+        done = end
+        keys.append(_key(state))
+    return keys
 
 
 _SPAN = "struct<start:int,kind:int,end:int>"
-_INSTANCE = "struct<start:int,end:int,pattern:string,value:string,known:boolean>"
+_INSTANCE = "struct<start:int,end:int,pattern:long,value:string,known:boolean>"
 
 
 def _instances(documents: DataFrame) -> DataFrame:
@@ -101,15 +120,18 @@ def _instances(documents: DataFrame) -> DataFrame:
         for text in texts:
             text = text or ""
             spans = find_fixed_forms(text)
-            found = [(a, b, _word_before(text, a), text[a:b], True) for a, _, b in spans]
             taken, k = sorted((a, b) for a, _, b in spans), 0
+            found = [(a, b, True) for a, b in taken]
             for m in _CANDIDATE.finditer(text):
                 while k < len(taken) and taken[k][1] <= m.start():
                     k += 1
                 if k == len(taken) or taken[k][0] >= m.end():
-                    found.append((m.start(), m.end(), _word_before(text, m.start()), m[0], False))
+                    found.append((m.start(), m.end(), False))
+            found.sort()
+            before = words_before(text, [a for a, _, _ in found])
             rows.append(([dict(zip(("start", "kind", "end"), s)) for s in spans],
-                         [dict(zip(("start", "end", "pattern", "value", "known"), i)) for i in found if i[2]]))
+                         [{"start": a, "end": b, "pattern": word, "value": text[a:b], "known": known}
+                          for (a, b, known), word in zip(found, before) if word is not None]))
         return pd.DataFrame(rows, columns=["spans", "instances"])
 
     found = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", scan("text").alias("f"))
@@ -120,7 +142,7 @@ def confident_patterns(instances: DataFrame, documents: DataFrame, rounds: int =
                        least_confidence: float = 0.5) -> DataFrame:
     """``(pattern, confidence)`` of the words that mostly stand before personal data.
 
-    ``instances`` has a row for each identifier: ``pattern``, ``value`` and
+    ``instances`` has a row for each identifier: ``pattern`` (the hash of the word before it), ``value`` and
     whether it is ``known``. Known values have score 1. A pattern's confidence is
     the summed score of what follows it over all places where the word
     stands in the corpus, alone or as a label with something attached; an unknown value's score is the chance that at least one
@@ -130,9 +152,15 @@ def confident_patterns(instances: DataFrame, documents: DataFrame, rounds: int =
     edges = written(
         instances.groupBy("pattern", "value").agg(F.count("*").alias("n"), F.max("known").alias("known")), "graph")
     often = written(edges.groupBy("pattern").agg(F.count("*").alias("values")).filter(F.col("values") >= least_support).select("pattern"), "frequent")
-    words = documents.select(F.explode(F.split(F.lower("text"), _SPACES.pattern)).alias("word")).select(
-        F.explode(_announcing(F.col("word"))).alias("pattern"))
-    places = written(words.join(often, "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("places")), "places")
+
+
+    @F.pandas_udf("array<long>")
+    def patterns_in(words: pd.Series) -> pd.Series:
+        return words.map(announcing)
+
+    words = documents.select(F.explode(F.split("text", f"[{_SPACE}]+")).alias("word")).where("word <> ''").groupBy("word").agg(F.count("*").alias("n"))
+    places = words.select("n", F.explode(patterns_in("word")).alias("pattern")).join(often, "pattern", "left_semi")
+    places = written(places.groupBy("pattern").agg(F.sum("n").alias("places")), "places")
     edges = edges.join(places, "pattern")
     scored = edges.withColumn("score", F.col("known").cast("double"))
     patterns = None
