@@ -239,7 +239,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How satisfied every written review comment sounds."""
     written = read_raw_table(spark, data_dir, "reviews").where(F.col("review_comment_message").isNotNull())
-    return comments.comment_sentiment(cleaning.clean_reviews(written))
+    return comments.comment_sentiment(catalog.written(cleaning.clean_reviews(written), "comments"))
 
 
 def shipping_lane_report(spark: SparkSession, data_dir: str) -> DataFrame:
