@@ -99,6 +99,15 @@ def _by_segments(prints: DataFrame, max_bits: int) -> tuple[DataFrame, DataFrame
 _KEY = ["i", "a", "b"]
 
 
+def _under_keys(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join what lies under the same keys, always by sorting.
+
+    The planner takes the listed keys for as small as the table they are made from,
+    and would send many millions of rows through the driver to every worker.
+    """
+    return left.join(right.hint("merge"), _KEY)
+
+
 def groups(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     """``(fingerprint, root)``: distinct fingerprints, and the smallest one that links of up to ``max_bits`` bits lead to.
 
@@ -112,14 +121,14 @@ def groups(prints: DataFrame, max_bits: int = 4) -> DataFrame:
         return prints.select("fingerprint", F.col("fingerprint").alias("root"))
     plain, flipped, near = _by_segments(prints, max_bits)
     first = plain.groupBy(*_KEY).agg(F.min("u").alias("u"))
-    placed = written(_rooted(prints, first.join(flipped, _KEY).filter(f"u != v AND {near}").select("u", "v")), "groups")
+    placed = written(_rooted(prints, _under_keys(first, flipped).filter(f"u != v AND {near}").select("u", "v")), "groups")
 
     plain, flipped, near = _by_segments(placed, max_bits)
     sizes = plain.groupBy(*_KEY, F.col("u_root").alias("root")).agg(F.count("*").alias("n"))
     largest = sizes.groupBy(*_KEY).agg(F.max_by("root", F.struct("n", "root")).alias("largest"))
-    plain, flipped = plain.join(largest, _KEY), flipped.join(largest, _KEY).withColumnRenamed("largest", "v_largest")
-    others = plain.filter("u_root != largest").join(flipped, _KEY).unionByName(
-        plain.filter("u_root = largest").join(flipped.filter("v_root != v_largest"), _KEY))
+    plain, flipped = _under_keys(plain, largest), _under_keys(flipped, largest).withColumnRenamed("largest", "v_largest")
+    others = _under_keys(plain.filter("u_root != largest"), flipped).unionByName(
+        _under_keys(plain.filter("u_root = largest"), flipped.filter("v_root != v_largest")))
     between = others.filter(f"u_root != v_root AND {near}").select(F.col("u_root").alias("u"), F.col("v_root").alias("v"))
     roots = _rooted(placed.select(F.col("root").alias("fingerprint")).distinct(), between)
     return placed.join(roots.select(F.col("fingerprint").alias("root"), F.col("root").alias("last")), "root").select(
