@@ -8,6 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.plans.catalog import written_model
+
 
 def comment_words(message: Column) -> Column:
     """The different words of a message: runs of letters and combining marks, lower-cased."""
@@ -33,7 +35,7 @@ def comment_sentiment(reviews: DataFrame) -> DataFrame:
     if not n_words:
         return rows.select(*columns, F.lit(seen["good"] / seen["n"]).alias("satisfaction"))
     words = CountVectorizer(inputCol="_words", outputCol="_vector", binary=True, vocabSize=n_words).fit(train)
-    model = LogisticRegression(
+    model = written_model(LogisticRegression(
         featuresCol="_vector", regParam=1.0 / seen["n"], elasticNetParam=0.0, standardization=False, maxIter=1000, tol=1e-12,
-    ).fit(words.transform(train))
+    ).fit(words.transform(train)))
     return model.transform(words.transform(rows)).select(*columns, F.get(vector_to_array("probability"), F.lit(1)).alias("satisfaction"))

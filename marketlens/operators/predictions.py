@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import exact_sum, flag
 from marketlens.functions.text import normalize_text
+from marketlens.plans.catalog import written_model
 
 HISTORY = ("orders", "days_since_last", "paid", "late", "complaints")
 TRAITS = ("seller_id", "lane", "month", "promised_days")
@@ -74,7 +75,7 @@ def customer_churn(histories: DataFrame) -> DataFrame:
     if not seen["n"] or seen["left"] in (0, seen["n"]):
         return histories.select(*columns, F.lit(None).cast("double").alias("churn_probability"))
     scaled = lambda at: array_to_vector(F.array(*[(F.col(at)[h] - seen[f"mean_{h}"]) / (seen[f"std_{h}"] or 1.0) for h in HISTORY]))
-    model = _logistic(seen["n"]).fit(train.select("label", scaled("past").alias("features")))
+    model = written_model(_logistic(seen["n"]).fit(train.select("label", scaled("past").alias("features"))))
     return model.transform(histories.withColumn("features", scaled("now"))).select(*columns, _chance().alias("churn_probability"))
 
 
@@ -112,10 +113,10 @@ def late_delivery_risk(sent: DataFrame) -> DataFrame:
     if not seen["n"] or seen["late"] in (0, seen["n"]):
         return open_.select("order_id", "seller_id", F.lit(None).cast("double").alias("late_probability"))
     numbers, flags = [f"{t}_number" for t in TRAITS], [f"{t}_flags" for t in TRAITS]
-    model = Pipeline(stages=[
+    model = written_model(Pipeline(stages=[
         StringIndexer(inputCols=list(TRAITS), outputCols=numbers, handleInvalid="keep"),
         OneHotEncoder(inputCols=numbers, outputCols=flags, dropLast=False),
         VectorAssembler(inputCols=flags, outputCol="features"),
         _logistic(seen["n"], weightCol="weight"),
-    ]).fit(known)
+    ]).fit(known))
     return model.transform(open_).select("order_id", "seller_id", _chance().alias("late_probability"))

@@ -4,8 +4,11 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from marketlens.operators import predictions
+from marketlens.operators.comments import comment_sentiment
 
 ORDERS = ("order_id string, customer_id string, order_purchase_timestamp timestamp_ntz, order_delivered_customer_date timestamp_ntz, "
           "order_estimated_delivery_date timestamp_ntz, is_delivered_clean int, is_late_delivery int, order_status string")
@@ -91,3 +94,17 @@ def test_lateness_matches_a_plain_solution_and_unseen_values_weigh_nothing(spark
     expected = {(r.order_id, r.seller_id): 1 / (1 + np.exp(-b[0] - code(r) @ b[1:])) for r in rows if r.status == "shipped"}
     got = {(r[0], r[1]): r[2] for r in predictions.late_delivery_risk(sent).collect()}
     assert len(got) == 11 and got == pytest.approx(expected, abs=1e-6)
+
+
+def test_models_work_once_a_table_was_observed(spark):
+    counted = Observation()
+    spark.range(3).observe(counted, F.count("id").alias("n")).collect()
+    assert counted.get == {"n": 3}
+    orders = [order("1", "a", 400), order("2", "a", 10), order("3", "b", 300), order("4", "c", 0)]
+    assert all(0 < r.churn_probability < 1 for r in predictions.customer_churn(histories(spark, orders)).collect())
+    sent = [("1", "s", "x>y", "1", "9", 1, 1, "delivered"), ("2", "s", "x>y", "1", "9", 1, 0, "delivered"), ("3", "s", "x>y", "1", "9", 0, 0, "shipped")]
+    frame = spark.createDataFrame(sent, "order_id string, seller_id string, lane string, month string, promised_days string, "
+                                        "is_delivered_clean int, is_late_delivery int, status string")
+    assert [round(r.late_probability, 6) for r in predictions.late_delivery_risk(frame).collect()] == [0.5]
+    reviews = spark.createDataFrame([("1", "1", 5, "bom"), ("2", "2", 1, "ruim")], "review_id string, order_id string, review_score int, review_comment_message string")
+    assert {r.review_id: r.satisfaction > 0.5 for r in comment_sentiment(reviews).collect()} == {"1": True, "2": False}
