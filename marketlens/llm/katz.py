@@ -219,7 +219,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", held_out.alias("held"), "text").mapInArrow(_blocks, f"doc_ids array<{kind}>, {_BLOCK}")
-    blocks = written(texts.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    blocks = written(texts.withColumn("block", F.monotonically_increasing_id()), "blocks", large_rows=True)
     learned = F.aggregate(F.arrays_zip("held", "sizes"), F.lit(0).cast("long"), lambda s, x: s + F.when(x["held"], 0).otherwise(x["sizes"]))
     n_words, n_all, n_learned = blocks.agg(*[
         F.coalesce(F.sum(c), F.lit(0)) for c in (F.size("words"), F.size("tokens"), learned)]).first()
@@ -239,7 +239,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
 
     counts = words.withColumn("pair", F.lit(False)).unionByName(pairs.withColumn("pair", F.lit(True)))
     scored = written(blocks.select("block", "sizes", "tokens", "words").groupBy("block").cogroup(counts.groupBy("block")).applyInPandas(
-        _score(discounts(seen_pairs), total), _SCORED), "scores")
+        _score(discounts(seen_pairs), total), _SCORED), "scores", large_rows=True)
     weights = scored.select("block", "words", "n", "mass", "lower").mapInPandas(
         _ask_weights(word_ranges), "block long, part int, keys array<long>, n array<long>, mass array<double>, lower array<double>",
     ).groupBy("part").applyInPandas(_weigh, "block long, part int, weights array<double>")

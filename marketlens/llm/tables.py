@@ -12,16 +12,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
     """``df`` as a Parquet table in the cluster's shared folder.
 
     Later reads start from the table, so a lost executor costs a read of its
     part and not the work behind it. The planner knows the table's size, so a
     join broadcasts it only below ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Tasks hold a whole row group of a file in memory, and Parquet puts at least 100
+    rows into one. With ``large_rows``, for rows of many megabytes, each row is a group.
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
-    df.write.parquet(path)
+    df.write.options(**{"parquet.block.row.count.limit": 1} if large_rows else {}).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
