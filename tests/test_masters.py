@@ -1,3 +1,5 @@
+import re
+
 from marketlens.operators import cleaning, reports
 from marketlens.operators.masters import (
     BI_FEATURE_COLUMNS,
@@ -6,6 +8,7 @@ from marketlens.operators.masters import (
     detail_master,
     item_master,
 )
+from marketlens.operators.rollups import item_rollup
 from marketlens.sources.schemas import (
     CUSTOMERS,
     ITEMS,
@@ -84,3 +87,20 @@ def test_seller_report(spark):
     r = seller_report(t["items"], t["orders"], sellers).first()
     assert (r.seller_id, r.line_count, r.order_count, r.item_revenue) == ("s1", 2, 1, 150.0)
     assert (r.seller_state, r.pct_late, r.line_share) == ("rj", 0.0, 100.0)
+
+
+def test_wide_rows_are_not_shuffled(spark, tmp_path):
+    tables = {}
+    for name, df in _tables(spark).items():
+        df.write.parquet(f"{tmp_path}/{name}")
+        tables[name] = spark.read.parquet(f"{tmp_path}/{name}")
+    found = lambda df, what: re.findall(what, df._jdf.queryExecution().executedPlan().toString())
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert found(item_rollup(tables["items"]), r"Exchange hashpartitioning\((\w+)#") == ["order_id"]
+        for master, last in ((item_master(tables), 4), (detail_master(tables), 3)):
+            joins = found(master, r"SortMergeJoin \[(\w+)#")  # from the last join to the first
+            assert joins[:last] == ["order_id"] * last and sorted(joins[last:]) == ["customer_id", "product_category_name", "product_id"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
