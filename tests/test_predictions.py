@@ -96,6 +96,21 @@ def test_lateness_matches_a_plain_solution_and_unseen_values_weigh_nothing(spark
     assert len(got) == 11 and got == pytest.approx(expected, abs=1e-6)
 
 
+def test_lateness_takes_few_passes_with_many_sellers(spark):
+    rng = np.random.default_rng(7)
+    sent = [(str(i), f"s{i % 300}", f"{i % 300 % 5}>{rng.integers(5)}", str(rng.integers(1, 13)), str(rng.integers(5, 40)), 1,
+             int(rng.random() < 0.05 + 0.1 * (i % 5)), "delivered") for i in range(6000)]
+    frame = spark.createDataFrame(sent + [(f"open {r[0]}", *r[1:5], 0, 0, "shipped") for r in sent], "order_id string, seller_id string, lane string, "
+                                  "month string, promised_days string, is_delivered_clean int, is_late_delivery int, status string")
+    spark.sparkContext.setJobGroup("lateness", "lateness")
+    try:
+        chances = predictions.late_delivery_risk(frame).agg(F.avg("late_probability")).first()[0]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert chances == pytest.approx(sum(r[6] for r in sent) / len(sent), abs=1e-9)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("lateness")) < 60
+
+
 def test_models_work_once_a_table_was_observed(spark):
     counted = Observation()
     spark.range(3).observe(counted, F.count("id").alias("n")).collect()
